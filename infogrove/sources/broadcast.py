@@ -23,3 +23,9 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS)
         return df
     local = df.sparkSession.createDataFrame(rows, df.schema)
     return F.broadcast(local)
+
+
+def local_table(spark, rows: list, schema, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """A small table built on the driver, broadcast when its row count is within bound."""
+    df = spark.createDataFrame(rows, schema)
+    return F.broadcast(df) if len(rows) <= max_rows else df
