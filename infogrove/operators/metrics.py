@@ -63,11 +63,20 @@ def current_predictions(predictions: DataFrame) -> DataFrame:
                     F.col("c.scored_at").alias("scored_at")))
 
 
+def labeled_current_predictions_from(current: DataFrame, points: DataFrame,
+                                     extra: tuple[str, ...] = ()) -> DataFrame:
+    """Current predictions joined to their points' target (and ``extra`` point columns).
+
+    Predictions whose point is absent are dropped.
+    """
+    labels = distinct_points(points).select("point_id", "target", *extra)
+    return current.join(labels, "point_id")
+
+
 def labeled_current_predictions(predictions: DataFrame, points: DataFrame,
                                 extra: tuple[str, ...] = ()) -> DataFrame:
-    """Current predictions joined to their points' target (and ``extra`` point columns)."""
-    labels = distinct_points(points).select("point_id", "target", *extra)
-    return current_predictions(predictions).join(labels, "point_id")
+    """The current predictions of ``predictions``, labeled from ``points``."""
+    return labeled_current_predictions_from(current_predictions(predictions), points, extra)
 
 
 ALIGN_PREDICTIONS_SQL = """
@@ -90,7 +99,7 @@ PRECISION_RECALL_SQL = ("WITH c AS (" + CONFUSION_COUNTS_SQL + ")\nSELECT model_
                         + _RATIOS + " FROM c")
 
 MERGE_PREDICTIONS_SQL = """
-SELECT point_id, model_id, arg_max(prediction, scored_at) AS prediction, max(scored_at) AS scored_at
+SELECT point_id, model_id, arg_max_null(prediction, scored_at) AS prediction, max(scored_at) AS scored_at
 FROM predictions GROUP BY 1, 2"""
 
 _CURRENT_LABELED = """
