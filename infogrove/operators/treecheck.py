@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import sys
+
 import json
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from infogrove.operators.routing import node_depth
 
+# Functions of this module run inside Python workers; ship them by value so
+# that executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 TREE_DEFECTS = ("repeated_node", "missing_root", "split_and_value", "empty_node",
                 "bad_threshold", "missing_child", "orphan", "feature_out_of_range")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,14 +32,19 @@ def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs write their intermediate and output tables below it, so that a lost
-    executor never takes data with it.  The setting must be present: on a
-    cluster it names shared storage, and only tests set their own.
+    executor never takes data with it.  On a cluster the setting must be
+    present and name shared storage; only a local session gets a private
+    folder of its own when it is unset.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
     if not folder:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        # A single-machine session has no shared storage to name: use a private folder.
+        folder = tempfile.mkdtemp(prefix="infogrove-")
+        spark.conf.set("spark.checkpoint.dir", folder)
     return folder.rstrip("/")
 
 
