@@ -100,12 +100,11 @@ def tree_json(trees: DataFrame, defects: DataFrame, max_depth: int) -> DataFrame
             text = F.when(F.col("feature_index").isNull(), leaf_text)
             level = level.withColumn("json", text)
         else:
-            kids = below.select("tree_id", F.col("node_id").alias("_kid"), F.col("json").alias("_kj"))
-            lk = kids.withColumnRenamed("_kid", "_lid").withColumnRenamed("_kj", "_lj")
-            rk = kids.withColumnRenamed("_kid", "_rid").withColumnRenamed("_kj", "_rj")
-            level = (level.withColumn("_lid", 2 * F.col("node_id"))
-                     .withColumn("_rid", 2 * F.col("node_id") + 1)
-                     .join(lk, ["tree_id", "_lid"], "left").join(rk, ["tree_id", "_rid"], "left"))
+            is_right = (F.col("node_id") % 2) == 1
+            kids = (below.groupBy("tree_id", F.expr("node_id div 2").alias("node_id"))
+                    .agg(F.max(F.when(~is_right, F.col("json"))).alias("_lj"),
+                         F.max(F.when(is_right, F.col("json"))).alias("_rj")))
+            level = level.join(kids, ["tree_id", "node_id"], "left")
             split_text = F.concat(
                 F.lit('{\n  "feature_index":'), F.col("feature_index").cast("string"),
                 F.lit(',\n  "feature_threshold":'), F.col("thr_text"),

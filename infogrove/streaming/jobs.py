@@ -8,6 +8,9 @@ batch overwrites with identical content, so nothing is lost or counted twice.
 
 ``run`` processes everything available and stops (``availableNow``); a
 service would start the same query with a processing-time trigger instead.
+Static reference tables (the whole points table for dataset widths and
+labels, the stored trees) come from ``folder``; the stream itself reads
+``stream_folder`` when given, else the same folder.
 
 Replayed copies of a point are identical, so de-duplication keys on
 ``point_id`` alone and keeps that key in the state store for the life of the
@@ -73,10 +76,11 @@ def run(writer, checkpoint: str) -> None:
         raise RuntimeError(f"streaming query failed: {error}")
 
 
-def _clean_stream(spark: SparkSession, folder: str, max_files: int | None) -> DataFrame:
+def _clean_stream(spark: SparkSession, folder: str, max_files: int | None,
+                  stream_folder: str | None) -> DataFrame:
     """Clean points from the stream, each point_id once; widths come from the whole table."""
     widths = bounded_broadcast(pts.dataset_widths(read_table(spark, folder, "points")))
-    stream = open_stream(spark, folder, "points", max_files)
+    stream = open_stream(spark, stream_folder or folder, "points", max_files)
     return (stream.join(widths, "dataset", "left")
             .where(pts.failed_rule(F.col("width")).isNull())
             .dropDuplicates(["point_id"]))
@@ -89,12 +93,13 @@ def _overwrite_each_batch(path: str):
 
 
 def streaming_score_points(spark: SparkSession, folder: str, out: str | None = None,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
+                           max_files_per_trigger: int | None = None,
+                           stream_folder: str | None = None) -> DataFrame:
     """Score arriving points with the stored trees; append predictions exactly once."""
     out = out or run_folder(spark, "streaming_score_points")
     trees = read_table(spark, folder, "trees")
     steps = routing.tree_depth(trees) + 1
-    points = (open_stream(spark, folder, "points", max_files_per_trigger)
+    points = (open_stream(spark, stream_folder or folder, "points", max_files_per_trigger)
               .dropDuplicates(["point_id"]).select("point_id", "dataset", "features"))
     scored = routing.predict_with_trees(points, trees, steps=steps).select(
         "point_id", "tree_id", "prediction")
@@ -104,10 +109,11 @@ def streaming_score_points(spark: SparkSession, folder: str, out: str | None = N
 
 
 def streaming_class_weights(spark: SparkSession, folder: str, out: str | None = None,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
+                            max_files_per_trigger: int | None = None,
+                            stream_folder: str | None = None) -> DataFrame:
     """Class weights per (dataset, target) over clean points, kept current as points arrive."""
     out = out or run_folder(spark, "streaming_class_weights")
-    weights = (_clean_stream(spark, folder, max_files_per_trigger)
+    weights = (_clean_stream(spark, folder, max_files_per_trigger, stream_folder)
                .groupBy("dataset", "target")
                .agg(F.sum("weight").alias("class_weight"), F.count("*").alias("n_rows")))
     run(weights.writeStream.outputMode("complete")
@@ -116,11 +122,12 @@ def streaming_class_weights(spark: SparkSession, folder: str, out: str | None =
 
 
 def streaming_entropy(spark: SparkSession, folder: str, out: str | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None,
+                      stream_folder: str | None = None) -> DataFrame:
     """Target entropy per dataset over clean points, kept current as points arrive."""
     out = out or run_folder(spark, "streaming_entropy")
     target, weight = F.col("target"), F.col("weight")
-    sums = (_clean_stream(spark, folder, max_files_per_trigger).groupBy("dataset")
+    sums = (_clean_stream(spark, folder, max_files_per_trigger, stream_folder).groupBy("dataset")
             .agg(F.sum(F.when(target == 0, weight).otherwise(F.lit(0.0))).alias("zeros"),
                  F.sum(F.when(target == 1, weight).otherwise(F.lit(0.0))).alias("ones")))
     total = F.col("zeros") + F.col("ones")
@@ -133,14 +140,16 @@ def streaming_entropy(spark: SparkSession, folder: str, out: str | None = None,
 
 
 def streaming_load_labeled_text(spark: SparkSession, folder: str, out: str | None = None,
-                                max_files_per_trigger: int | None = None) -> DataFrame:
+                                max_files_per_trigger: int | None = None,
+                                stream_folder: str | None = None) -> DataFrame:
     """Parse arriving feed lines; append good lines to a points table, bad ones to a quarantine.
 
     Each micro-batch writes into its own ``batch_id=<n>`` folder with
     overwrite, so a batch replayed after a failure replaces its own output.
     """
     out = out or run_folder(spark, "streaming_load_labeled_text")
-    parsed = text.parse_fields(open_stream(spark, folder, "tsv_lines", max_files_per_trigger))
+    parsed = text.parse_fields(open_stream(spark, stream_folder or folder, "tsv_lines",
+                                           max_files_per_trigger))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -209,7 +218,8 @@ def _cell(target, prediction, t: int, p: int):
 
 
 def streaming_confusion_counts(spark: SparkSession, folder: str, out: str | None = None,
-                               max_files_per_trigger: int | None = None) -> DataFrame:
+                               max_files_per_trigger: int | None = None,
+                               stream_folder: str | None = None) -> DataFrame:
     """Per-model confusion counts of the current predictions, kept current as they stream in.
 
     A state store keeps the latest scoring per (point_id, model_id).  When a
@@ -222,7 +232,7 @@ def streaming_confusion_counts(spark: SparkSession, folder: str, out: str | None
     if not _is_folder(spark, labels_path):
         (pts.distinct_points(read_table(spark, folder, "points")).select("point_id", "target")
          .write.mode("overwrite").parquet(labels_path))
-    preds = (open_stream(spark, folder, "predictions", max_files_per_trigger)
+    preds = (open_stream(spark, stream_folder or folder, "predictions", max_files_per_trigger)
              .select("point_id", "model_id", "prediction",
                      F.unix_micros("scored_at").alias("scored_us")))
     changes = preds.groupBy("point_id", "model_id").applyInPandasWithState(
