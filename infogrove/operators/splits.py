@@ -32,7 +32,7 @@ from infogrove.functions.columns import (
 )
 from infogrove.operators.impurity import class_sums
 from infogrove.operators.points import CLEAN_POINTS_CTE
-from infogrove.sources.broadcast import bounded_broadcast
+from infogrove.sources.broadcast import bounded_broadcast, rows_within
 
 # Target number of distinct values per running-sum window partition.
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
@@ -59,15 +59,21 @@ def exploded_features(rows: DataFrame, keys: list[str], excluded: str | None = N
 
 
 def feature_distribution(rows: DataFrame, keys: list[str] | None = None,
-                         excluded: str | None = None) -> DataFrame:
-    """Class weights and row count per (``keys``, feature_index, distinct value)."""
+                         excluded: str | None = None, with_positives: bool = False) -> DataFrame:
+    """Class weights and row count per (``keys``, feature_index, distinct value).
+
+    ``with_positives`` adds ``n_positive``, the rows with target 1 at the value.
+    """
     keys = keys or ["dataset"]
     target, weight = F.col("target"), F.col("weight")
+    aggs = [F.sum(F.when(target == 0, weight).otherwise(F.lit(0.0))).alias("zeros_weight"),
+            F.sum(F.when(target == 1, weight).otherwise(F.lit(0.0))).alias("ones_weight"),
+            F.count("*").alias("n_rows")]
+    if with_positives:
+        aggs.append(F.count_if(target == 1).alias("n_positive"))
     return (exploded_features(rows, keys, excluded)
             .groupBy(*keys, "feature_index", F.col("value").alias("threshold"))
-            .agg(F.sum(F.when(target == 0, weight).otherwise(F.lit(0.0))).alias("zeros_weight"),
-                 F.sum(F.when(target == 1, weight).otherwise(F.lit(0.0))).alias("ones_weight"),
-                 F.count("*").alias("n_rows")))
+            .agg(*aggs))
 
 
 def buckets_for(max_group_rows: int, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> int:
@@ -92,34 +98,41 @@ def bucket_bounds(rows: DataFrame, keys: list[str], buckets: int,
             .agg(F.array_distinct(F.percentile_approx("value", probs, 10_000)).alias("bounds")))
 
 
+# Additive columns of a value distribution and the names of their sums.
+_SUMMED = {"zeros_weight": "zeros", "ones_weight": "ones", "n_rows": "rows", "n_positive": "pos"}
+
+
+def _summed(df: DataFrame) -> list[tuple[str, str]]:
+    return [(c, n) for c, n in _SUMMED.items() if c in df.columns]
+
+
 def _running(df: DataFrame, part: list[str], order: str) -> DataFrame:
     w = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding,
                                                              Window.currentRow)
-    return (df.withColumn("run_zeros", F.sum("zeros_weight").over(w))
-            .withColumn("run_ones", F.sum("ones_weight").over(w))
-            .withColumn("run_rows", F.sum("n_rows").over(w)))
+    for col, name in _summed(df):
+        df = df.withColumn(f"run_{name}", F.sum(col).over(w))
+    return df
 
 
 def running_class_weights(dist: DataFrame, keys: list[str], bounds: DataFrame | None = None
                           ) -> DataFrame:
     """Running class weights at or below each value, plus the group totals.
 
-    Returns ``keys, feature_index, threshold, left_zeros, left_ones, left_rows,
-    total_zeros, total_ones, total_rows``.  With ``bounds`` (from
-    ``bucket_bounds``) the running sum is split into ordered buckets; without,
-    one window covers each (group, feature).
+    Returns ``keys, feature_index, threshold`` with ``left_<x>`` and
+    ``total_<x>`` for each summed column (``zeros``, ``ones``, ``rows`` and,
+    when present, ``pos``).  With ``bounds`` (from ``bucket_bounds``) the
+    running sum is split into ordered buckets; without, one window covers
+    each (group, feature).
     """
     grp = [*keys, "feature_index"]
+    summed = _summed(dist)
     if bounds is None:
         whole = Window.partitionBy(*grp)
         ran = _running(dist, grp, "threshold")
         return ran.select(
             *grp, "threshold",
-            F.col("run_zeros").alias("left_zeros"), F.col("run_ones").alias("left_ones"),
-            F.col("run_rows").alias("left_rows"),
-            F.sum("zeros_weight").over(whole).alias("total_zeros"),
-            F.sum("ones_weight").over(whole).alias("total_ones"),
-            F.sum("n_rows").over(whole).alias("total_rows"))
+            *[F.col(f"run_{n}").alias(f"left_{n}") for _, n in summed],
+            *[F.sum(c).over(whole).alias(f"total_{n}") for c, n in summed])
 
     value = F.col("threshold")
     placed = (dist.join(bounds, grp, "left")
@@ -127,44 +140,45 @@ def running_class_weights(dist: DataFrame, keys: list[str], bounds: DataFrame |
                   F.size(F.filter("bounds", lambda b: b < value)), F.lit(0)))
               .drop("bounds"))
     per_bucket = placed.groupBy(*grp, "bucket").agg(
-        F.sum("zeros_weight").alias("b_zeros"), F.sum("ones_weight").alias("b_ones"),
-        F.sum("n_rows").alias("b_rows"))
+        *[F.sum(c).alias(f"b_{n}") for c, n in summed])
     before = Window.partitionBy(*grp).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*grp)
     offsets = per_bucket.select(
         *grp, "bucket",
-        F.coalesce(F.sum("b_zeros").over(before), F.lit(0.0)).alias("off_zeros"),
-        F.coalesce(F.sum("b_ones").over(before), F.lit(0.0)).alias("off_ones"),
-        F.coalesce(F.sum("b_rows").over(before), F.lit(0)).alias("off_rows"),
-        F.sum("b_zeros").over(whole).alias("total_zeros"),
-        F.sum("b_ones").over(whole).alias("total_ones"),
-        F.sum("b_rows").over(whole).alias("total_rows"))
+        *[F.coalesce(F.sum(f"b_{n}").over(before), F.lit(0).cast(per_bucket.schema[f"b_{n}"]
+                                                                   .dataType))
+          .alias(f"off_{n}") for _, n in summed],
+        *[F.sum(f"b_{n}").over(whole).alias(f"total_{n}") for _, n in summed])
     ran = _running(placed, [*grp, "bucket"], "threshold")
     return (ran.join(offsets, [*grp, "bucket"])
             .select(*grp, "threshold",
-                    (F.col("off_zeros") + F.col("run_zeros")).alias("left_zeros"),
-                    (F.col("off_ones") + F.col("run_ones")).alias("left_ones"),
-                    (F.col("off_rows") + F.col("run_rows")).alias("left_rows"),
-                    "total_zeros", "total_ones", "total_rows"))
+                    *[(F.col(f"off_{n}") + F.col(f"run_{n}")).alias(f"left_{n}")
+                      for _, n in summed],
+                    *[f"total_{n}" for _, n in summed]))
 
 
 def with_right_side(running: DataFrame) -> DataFrame:
-    """Add ``right_zeros``, ``right_ones`` and ``right_rows``: the totals minus the left side."""
-    return (running
-            .withColumn("right_zeros", F.greatest(F.col("total_zeros") - F.col("left_zeros"),
-                                                  F.lit(0.0)))
-            .withColumn("right_ones", F.greatest(F.col("total_ones") - F.col("left_ones"),
+    """Add ``right_<x>``: the totals minus the left side (weights clamped at 0)."""
+    out = (running
+           .withColumn("right_zeros", F.greatest(F.col("total_zeros") - F.col("left_zeros"),
                                                  F.lit(0.0)))
-            .withColumn("right_rows", F.col("total_rows") - F.col("left_rows")))
+           .withColumn("right_ones", F.greatest(F.col("total_ones") - F.col("left_ones"),
+                                                F.lit(0.0)))
+           .withColumn("right_rows", F.col("total_rows") - F.col("left_rows")))
+    if "left_pos" in running.columns:
+        out = out.withColumn("right_pos", F.col("total_pos") - F.col("left_pos"))
+    return out
 
 
 def candidate_table(rows: DataFrame, keys: list[str], excluded: str | None = None,
-                    buckets: int = 1, max_group_rows: int = 0) -> DataFrame:
+                    buckets: int = 1, max_group_rows: int = 0,
+                    with_positives: bool = False) -> DataFrame:
     """Distribution plus running sums: the full candidate table of a threshold search."""
-    dist = feature_distribution(rows, keys, excluded)
+    dist = feature_distribution(rows, keys, excluded, with_positives)
     bounds = None
     if buckets > 1:
-        bounds = bounded_broadcast(bucket_bounds(rows, keys, buckets, max_group_rows, excluded))
+        bounds = bounded_broadcast(bucket_bounds(rows, keys, buckets, max_group_rows, excluded),
+                                   rows_within(8 * buckets + 64))
     return with_right_side(running_class_weights(dist, keys, bounds))
 
 
@@ -221,26 +235,39 @@ def best_threshold(rows: DataFrame, keys: list[str] | None = None, buckets: int
     return top_threshold(gains, keys)
 
 
-def top_split(gains: DataFrame, keys: list[str]) -> DataFrame:
+def top_split(gains: DataFrame, keys: list[str], carry: tuple[str, ...] = ()) -> DataFrame:
     """Per group: best (feature, threshold) among candidates with a non-empty right side.
 
     Ties on the rounded gain go to the lowest feature index, then the smallest
-    threshold.  A group without such a candidate has no row.
+    threshold.  A group without such a candidate has no row.  ``carry`` names
+    further candidate columns to return for the winner.
     """
-    best = F.min_by(F.struct("feature_index", "threshold", "gain"),
+    best = F.min_by(F.struct("feature_index", "threshold", "gain", *carry),
                     F.struct((-gain_key(F.col("gain"))).alias("g"),
                              F.col("feature_index").alias("f"), F.col("threshold").alias("t")))
     return (gains.where(F.col("right_rows") > 0)
             .groupBy(*keys).agg(best.alias("b"))
             .select(*keys, F.col("b.feature_index").alias("feature_index"),
-                    F.col("b.threshold").alias("threshold"), F.col("b.gain").alias("gain")))
+                    F.col("b.threshold").alias("threshold"), F.col("b.gain").alias("gain"),
+                    *[F.col(f"b.{c}").alias(c) for c in carry]))
+
+
+# Winner columns that give both children's row counts and class weights.
+CHILD_STATS = ("left_rows", "left_pos", "left_zeros", "left_ones",
+               "right_rows", "right_pos", "right_zeros", "right_ones")
 
 
 def best_split(rows: DataFrame, keys: list[str] | None = None, excluded: str | None = None,
-               buckets: int = 1, max_group_rows: int = 0) -> DataFrame:
-    """The split a tree node takes: the best over all features not in ``excluded``."""
+               buckets: int = 1, max_group_rows: int = 0, child_stats: bool = False
+               ) -> DataFrame:
+    """The split a tree node takes: the best over all features not in ``excluded``.
+
+    With ``child_stats`` the winner also carries the row counts, positive rows
+    and class weights of both children (``CHILD_STATS``).
+    """
     keys = keys or ["dataset"]
-    return top_split(scored(candidate_table(rows, keys, excluded, buckets, max_group_rows)), keys)
+    table = candidate_table(rows, keys, excluded, buckets, max_group_rows, child_stats)
+    return top_split(scored(table), keys, CHILD_STATS if child_stats else ())
 
 
 def candidate_counts(rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
@@ -277,7 +304,8 @@ def approx_best_threshold(rows: DataFrame, keys: list[str] | None = None,
     values = exploded_features(rows, keys)
     probs = [i / n_candidates for i in range(1, n_candidates + 1)]
     cands = bounded_broadcast(values.groupBy(*grp).agg(
-        F.array_distinct(F.percentile_approx("value", probs, accuracy)).alias("cands")))
+        F.array_distinct(F.percentile_approx("value", probs, accuracy)).alias("cands")),
+        rows_within(8 * n_candidates + 64))
     value, target, weight = F.col("value"), F.col("target"), F.col("weight")
     per_bucket = (values.join(cands, grp)
                   .withColumn("bucket", F.size(F.filter("cands", lambda c: c < value)))

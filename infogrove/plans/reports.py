@@ -19,14 +19,18 @@ def clean_points(spark: SparkSession, folder: str) -> DataFrame:
     return pts.validate_points(read_table(spark, folder, "points"))
 
 
-def search_size(clean: DataFrame, keys: list[str]) -> int:
-    """Rows of the largest group: how many distinct values one search may face."""
-    top = clean.groupBy(*keys).count().agg(F.max("count")).first()[0]
+def search_size(rows: DataFrame, keys: list[str]) -> int:
+    """Rows of the largest group: an upper bound on the distinct values one search faces.
+
+    Counting the raw rows (copies and unusable rows included) is a cheap
+    partial aggregate and never re-runs validation.
+    """
+    top = rows.groupBy(*keys).count().agg(F.max("count")).first()[0]
     return int(top or 0)
 
 
-def _search_args(clean: DataFrame, keys: list[str], rows_per_bucket: int) -> dict:
-    largest = search_size(clean, keys)
+def _search_args(spark: SparkSession, folder: str, rows_per_bucket: int) -> dict:
+    largest = search_size(read_table(spark, folder, "points"), ["dataset"])
     return {"buckets": splits.buckets_for(largest, rows_per_bucket), "max_group_rows": largest}
 
 
@@ -89,22 +93,19 @@ def feature_distribution(spark: SparkSession, folder: str) -> DataFrame:
 def split_candidates(spark: SparkSession, folder: str,
                      rows_per_bucket: int = splits.DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     clean = clean_points(spark, folder)
-    return splits.split_candidates(clean, ["dataset"], **_search_args(clean, ["dataset"],
-                                                                       rows_per_bucket))
+    return splits.split_candidates(clean, ["dataset"], **_search_args(spark, folder, rows_per_bucket))
 
 
 def split_gains(spark: SparkSession, folder: str,
                 rows_per_bucket: int = splits.DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     clean = clean_points(spark, folder)
-    return splits.split_gains(clean, ["dataset"], **_search_args(clean, ["dataset"],
-                                                                 rows_per_bucket))
+    return splits.split_gains(clean, ["dataset"], **_search_args(spark, folder, rows_per_bucket))
 
 
 def best_threshold(spark: SparkSession, folder: str,
                    rows_per_bucket: int = splits.DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     clean = clean_points(spark, folder)
-    return splits.best_threshold(clean, ["dataset"], **_search_args(clean, ["dataset"],
-                                                                    rows_per_bucket))
+    return splits.best_threshold(clean, ["dataset"], **_search_args(spark, folder, rows_per_bucket))
 
 
 def best_threshold_fixed_parent(spark: SparkSession, folder: str,
@@ -113,21 +114,20 @@ def best_threshold_fixed_parent(spark: SparkSession, folder: str,
     """Best threshold per feature with the parent entropy fixed at 1.0."""
     clean = clean_points(spark, folder)
     return splits.best_threshold(clean, ["dataset"], parent_entropy=1.0,
-                                 **_search_args(clean, ["dataset"], rows_per_bucket)
+                                 **_search_args(spark, folder, rows_per_bucket)
                                  ).drop("n_candidates")
 
 
 def best_split(spark: SparkSession, folder: str,
                rows_per_bucket: int = splits.DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     clean = clean_points(spark, folder)
-    return splits.best_split(clean, ["dataset"], **_search_args(clean, ["dataset"],
-                                                                rows_per_bucket))
+    return splits.best_split(clean, ["dataset"], **_search_args(spark, folder, rows_per_bucket))
 
 
 def root_children_stats(spark: SparkSession, folder: str) -> DataFrame:
     clean = clean_points(spark, folder)
     root = splits.best_split(clean, ["dataset"], **_search_args(
-        clean, ["dataset"], splits.DEFAULT_ROWS_PER_BUCKET))
+        spark, folder, splits.DEFAULT_ROWS_PER_BUCKET))
     return splits.children_stats(clean, root, ["dataset"])
 
 

@@ -1,14 +1,14 @@
 """Level-wise learner for binary decision trees by weighted information gain.
 
 Many trees grow at once, one per value of ``tree_key`` (a dataset, a training
-request, ...).  Rows are written once to the shared folder, then each level
-costs two small collects:
-
-1. route the rows through the splits chosen so far (broadcast joins, no
-   shuffle) and count rows, positives and class weights per open node;
-2. for the nodes that stay open, run the exact threshold search of
-   ``infogrove.operators.splits`` grouped by (tree, node), leaving out the
-   features already used on each node's path, and take each node's best split.
+request, ...).  Rows are written once to the shared folder and the roots are
+counted; then each level costs one small collect: route the rows through the
+splits chosen so far (broadcast joins, no shuffle) and, for the nodes that
+stay open, run the exact threshold search of ``infogrove.operators.splits``
+grouped by (tree, node), leaving out the features already used on each
+node's path.  Each winning split also carries the row counts, positive rows
+and class weights of its two children, so the next level's stop rules need
+no pass of their own.
 
 Only per-node summaries reach the driver; the rows never do.
 
@@ -87,14 +87,16 @@ def _route_to_level(base: DataFrame, levels: list[list[tuple]], tree_key: str,
 
 
 def fit_trees(rows: DataFrame, specs: dict, tree_key: str, work_folder: str,
-              rows_per_bucket: int = splits.DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+              rows_per_bucket: int = splits.DEFAULT_ROWS_PER_BUCKET,
+              rows_are_stored: bool = False) -> DataFrame:
     """Grow one tree per ``tree_key`` value in ``specs`` on ``rows``.
 
     ``rows`` holds ``tree_key, features, target, weight``: clean rows (equal
     widths, no null or NaN element, targets 0/1, finite non-negative weights).
     ``specs`` maps each key to its ``TreeSpec``.  The rows are written below
     ``work_folder`` (shared storage) so that every level re-reads them instead
-    of recomputing their lineage.
+    of recomputing their lineage; ``rows_are_stored`` says that ``rows`` is
+    already a scan of such a table and needs no copy.
 
     Returns the node table: ``tree_key, node_id, depth, feature_index,
     threshold, value, n_rows, n_positive, gain`` -- leaves carry ``value``,
@@ -106,50 +108,49 @@ def fit_trees(rows: DataFrame, specs: dict, tree_key: str, work_folder: str,
         if spec.max_depth > MAX_SUPPORTED_DEPTH:
             raise ValueError(f"tree {key!r}: depth {spec.max_depth} exceeds {MAX_SUPPORTED_DEPTH}")
 
-    path = f"{work_folder}/rows"
-    (rows.select(tree_key, "features", "target", "weight")
-     .where(F.col(tree_key).isin(list(specs)))
-     .write.mode("overwrite").parquet(path))
-    base = spark.read.parquet(path)
+    base = (rows.select(tree_key, "features", "target", "weight")
+            .where(F.col(tree_key).isin(list(specs))))
+    if not rows_are_stored:
+        path = f"{work_folder}/rows"
+        base.write.mode("overwrite").parquet(path)
+        base = spark.read.parquet(path)
 
     nodes: list[tuple] = []
     levels: list[list[tuple]] = []
-    open_used = {(key, 1): frozenset(spec.excluded) for key, spec in specs.items()}
+    # Open nodes of the current level: (key, node_id) -> (used, n_rows, n_positive, weight).
+    frontier = {}
+    for row in (base.groupBy(tree_key)
+                .agg(F.count("*").alias("n_rows"),
+                     F.count_if(F.col("target") == 1).alias("n_positive"),
+                     F.sum("weight").alias("weight")).collect()):
+        key = row[tree_key]
+        frontier[(key, 1)] = (frozenset(specs[key].excluded), row["n_rows"],
+                              row["n_positive"], row["weight"])
     depth = 0
-    while open_used:
-        routed = _route_to_level(base, levels, tree_key, key_type)
-        stats = (routed.groupBy(tree_key, "node_id")
-                 .agg(F.count("*").alias("n_rows"),
-                      F.count_if(F.col("target") == 1).alias("n_positive"),
-                      F.sum("weight").alias("weight"))
-                 .collect())
+    while frontier:
         search, largest = [], 0
-        for row in stats:
-            key, node_id = row[tree_key], row["node_id"]
-            used = open_used.get((key, node_id))
-            if used is None:
-                continue
+        for (key, node_id), (used, n_rows, n_pos, weight) in sorted(
+                frontier.items(), key=lambda kv: (str(kv[0][0]), kv[0][1])):
             spec = specs[key]
-            n_rows, n_pos = row["n_rows"], row["n_positive"]
-            leaf = (n_pos == 0 or n_pos == n_rows or depth >= spec.max_depth
-                    or len(used) >= spec.width or not row["weight"] > 0)
-            if leaf:
+            if (n_pos == 0 or n_pos == n_rows or depth >= spec.max_depth
+                    or len(used) >= spec.width or not weight > 0):
                 nodes.append((key, node_id, depth, None, None, int(2 * n_pos > n_rows),
                               n_rows, n_pos, None))
             else:
-                search.append((key, node_id, sorted(used), n_rows, n_pos))
+                search.append((key, node_id, used, n_rows, n_pos))
                 largest = max(largest, n_rows)
-        open_used = {}
+        frontier = {}
         if not search:
             break
-        frontier = local_table(spark, [(k, n, u) for k, n, u, _, _ in search], T.StructType([
-            T.StructField(tree_key, key_type), T.StructField("node_id", T.LongType()),
-            T.StructField("used", T.ArrayType(T.IntegerType()))]))
-        candidates = routed.join(frontier, [tree_key, "node_id"])
+        routed = _route_to_level(base, levels, tree_key, key_type)
+        open_nodes = local_table(spark, [(k, n, sorted(u)) for k, n, u, _, _ in search],
+                                 T.StructType([T.StructField(tree_key, key_type),
+                                               T.StructField("node_id", T.LongType()),
+                                               T.StructField("used", T.ArrayType(T.IntegerType()))]))
         best = {(r[tree_key], r["node_id"]): r for r in splits.best_split(
-            candidates, [tree_key, "node_id"], excluded="used",
-            buckets=splits.buckets_for(largest, rows_per_bucket),
-            max_group_rows=largest).collect()}
+            routed.join(open_nodes, [tree_key, "node_id"]), [tree_key, "node_id"],
+            excluded="used", buckets=splits.buckets_for(largest, rows_per_bucket),
+            max_group_rows=largest, child_stats=True).collect()}
         level = []
         for key, node_id, used, n_rows, n_pos in search:
             b = best.get((key, node_id))
@@ -160,9 +161,11 @@ def fit_trees(rows: DataFrame, specs: dict, tree_key: str, work_folder: str,
             fi, thr = b["feature_index"], b["threshold"]
             nodes.append((key, node_id, depth, fi, thr, None, n_rows, n_pos, b["gain"]))
             level.append((key, node_id, fi, thr))
-            child_used = frozenset(used) | {fi}
-            open_used[(key, 2 * node_id)] = child_used
-            open_used[(key, 2 * node_id + 1)] = child_used
+            child_used = used | {fi}
+            frontier[(key, 2 * node_id)] = (child_used, b["left_rows"], b["left_pos"],
+                                            b["left_zeros"] + b["left_ones"])
+            frontier[(key, 2 * node_id + 1)] = (child_used, b["right_rows"], b["right_pos"],
+                                                b["right_zeros"] + b["right_ones"])
         levels.append(level)
         depth += 1
 

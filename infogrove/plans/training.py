@@ -41,11 +41,15 @@ def dataset_specs(clean: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH) -> dict:
 
 def fit_dataset_trees(spark: SparkSession, clean: DataFrame, work: str,
                       max_depth: int = DEFAULT_MAX_DEPTH,
-                      rows_per_bucket: int = splits.DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
-    """One tree per dataset of ``clean``: the node table keyed by ``dataset``."""
+                      rows_per_bucket: int = splits.DEFAULT_ROWS_PER_BUCKET,
+                      clean_is_stored: bool = False) -> DataFrame:
+    """One tree per dataset of ``clean``: the node table keyed by ``dataset``.
+
+    ``clean_is_stored`` says that ``clean`` was read back from a written table.
+    """
     specs = dataset_specs(clean, max_depth)
     return fit_trees(clean.select("dataset", "features", "target", "weight"), specs, "dataset",
-                     f"{work}/fit", rows_per_bucket)
+                     f"{work}/fit", rows_per_bucket, rows_are_stored=clean_is_stored)
 
 
 def fit_tree(spark: SparkSession, folder: str, out: str | None = None,
@@ -59,7 +63,8 @@ def fit_tree(spark: SparkSession, folder: str, out: str | None = None,
     clean, widths = clean_with_widths(points)
     clean = _write_and_read(clean, f"{out}/clean_points")
     pts.quarantined_points(points, widths).write.mode("overwrite").parquet(f"{out}/quarantine")
-    nodes = fit_dataset_trees(spark, clean, out, rows_per_bucket=rows_per_bucket)
+    nodes = fit_dataset_trees(spark, clean, out, rows_per_bucket=rows_per_bucket,
+                              clean_is_stored=True)
     return _write_and_read(nodes.select("dataset", *NODE_COLUMNS), f"{out}/trees")
 
 
@@ -115,19 +120,23 @@ def fit_tree_per_request(spark: SparkSession, folder: str, out: str | None = Non
     return _write_and_read(nodes.select("request_id", *NODE_COLUMNS), f"{out}/trees")
 
 
-def root_split_per_request(spark: SparkSession, folder: str,
+def root_split_per_request(spark: SparkSession, folder: str, out: str | None = None,
                            rows_per_bucket: int = splits.DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """The root split each accepted request would take, given its excluded features.
 
     Requests whose root is a leaf (pure, zero weight, depth limit 0 or less, or
-    every feature excluded) give no row.
+    every feature excluded) give no row.  The request rows are written once to
+    ``<out>/rows`` and read by the three passes that need them.
     """
+    out = out or run_folder(spark, "root_split_per_request")
     clean, requests = _request_inputs(spark, folder)
     accepted = bounded_broadcast(
         requests.where(F.col("reason").isNull() & (F.col("depth_limit") > 0)
                        & (F.size("excluded") < F.col("width")))
         .select("request_id", "dataset", "excluded"))
-    rows = clean.join(accepted, "dataset")
+    rows = _write_and_read(clean.join(accepted, "dataset")
+                           .select("request_id", "excluded", "features", "target", "weight"),
+                           f"{out}/rows")
     roots = pts.leaf_decision(rows, ["request_id"]).where(~F.col("is_leaf")).select("request_id")
     largest = int(rows.groupBy("request_id").count().agg(F.max("count")).first()[0] or 0)
     best = splits.best_split(rows, ["request_id"], excluded="excluded",
@@ -162,7 +171,8 @@ def fit_and_evaluate_points(spark: SparkSession, folder: str, out: str | None =
     points = read_table(spark, folder, "points")
     clean, _ = clean_with_widths(points)
     clean = _write_and_read(clean, f"{out}/clean_points")
-    nodes = fit_dataset_trees(spark, clean, out, rows_per_bucket=rows_per_bucket)
+    nodes = fit_dataset_trees(spark, clean, out, rows_per_bucket=rows_per_bucket,
+                              clean_is_stored=True)
     return evaluate_fitted(clean, nodes, "dataset")
 
 

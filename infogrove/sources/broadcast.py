@@ -7,6 +7,13 @@ from pyspark.sql import functions as F
 
 # Derived tables above this many rows are joined with a regular shuffle join.
 DEFAULT_MAX_BROADCAST_ROWS = 200_000
+# Budget for a broadcast table whose rows carry arrays: rows * elements * 8 bytes.
+DEFAULT_MAX_BROADCAST_BYTES = 64 << 20
+
+
+def rows_within(bytes_per_row: int, max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> int:
+    """How many rows of ``bytes_per_row`` fit the broadcast budget (at least 1)."""
+    return max(1, min(DEFAULT_MAX_BROADCAST_ROWS, max_bytes // max(1, bytes_per_row)))
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
