@@ -18,18 +18,24 @@ def _pair(target: Column, prediction: Column, t: int, p: int) -> Column:
 
 
 def confusion_counts(pairs: DataFrame, keys: list[str], target: str = "target",
-                     prediction: str = "prediction") -> DataFrame:
-    """``tp, fp, tn, fn`` per group; one row per group present, counts may be 0."""
+                     prediction: str = "prediction", with_rows: bool = False) -> DataFrame:
+    """``tp, fp, tn, fn`` per group; one row per group present, counts may be 0.
+
+    ``with_rows`` adds ``n_rows``, every pair of the group, in the same pass.
+    """
     t, p = F.col(target), F.col(prediction)
-    return pairs.groupBy(*keys).agg(
-        _pair(t, p, 1, 1).alias("tp"), _pair(t, p, 0, 1).alias("fp"),
-        _pair(t, p, 0, 0).alias("tn"), _pair(t, p, 1, 0).alias("fn"))
+    aggs = [_pair(t, p, 1, 1).alias("tp"), _pair(t, p, 0, 1).alias("fp"),
+            _pair(t, p, 0, 0).alias("tn"), _pair(t, p, 1, 0).alias("fn")]
+    if with_rows:
+        aggs.insert(0, F.count("*").alias("n_rows"))
+    return pairs.groupBy(*keys).agg(*aggs)
 
 
 def precision_recall(counts: DataFrame, keys: list[str], keep_counts: bool = True) -> DataFrame:
     """``precision = tp/(tp+fp)`` and ``recall = tp/(tp+fn)``, null on a zero denominator."""
     tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
-    cols = [*keys, "tp", "fp", "tn", "fn"] if keep_counts else [*keys]
+    counted = [c for c in ("n_rows", "tp", "fp", "tn", "fn") if c in counts.columns]
+    cols = [*keys, *counted] if keep_counts else [*keys]
     return counts.select(*cols,
                          F.try_divide(tp.cast("double"), (tp + fp).cast("double")).alias("precision"),
                          F.try_divide(tp.cast("double"), (tp + fn).cast("double")).alias("recall"))

@@ -68,11 +68,9 @@ def train_and_evaluate(spark: SparkSession, folder: str, out: str | None = None,
     nodes = _write_and_read(nodes, f"{out}/trees")
     scored = routing.route(kept.select("dataset", "features", "target"), nodes, ["dataset"],
                            routing.tree_depth(nodes) + 1)
-    counts = metrics.confusion_counts(scored, ["dataset"]).join(
-        scored.groupBy("dataset").agg(F.count("*").alias("n_rows")), "dataset")
-    return (metrics.precision_recall(counts, ["dataset"])
-            .join(counts.select("dataset", "n_rows"), "dataset")
-            .select("dataset", "n_rows", "tp", "fp", "tn", "fn", "precision", "recall"))
+    counts = metrics.confusion_counts(scored, ["dataset"], with_rows=True)
+    return metrics.precision_recall(counts, ["dataset"]).select(
+        "dataset", "n_rows", "tp", "fp", "tn", "fn", "precision", "recall")
 
 
 def score_feed_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -180,12 +180,9 @@ def evaluate_fitted(rows: DataFrame, nodes: DataFrame, key: str) -> DataFrame:
     """Score ``rows`` with their key's tree and report counts, metrics and tree sizes."""
     steps = routing.tree_depth(nodes) + 1
     scored = routing.route(rows.select(key, "features", "target"), nodes, [key], steps)
-    counts = metrics.confusion_counts(scored, [key]).join(
-        scored.groupBy(key).agg(F.count("*").alias("n_rows")), key)
+    counts = metrics.confusion_counts(scored, [key], with_rows=True)
     sizes = bounded_broadcast(nodes.groupBy(key).agg(F.count("*").alias("n_nodes")))
-    return (metrics.precision_recall(counts.join(sizes, key), [key])
-            .join(counts.select(key, "n_rows"), key)
-            .join(sizes, key)
+    return (metrics.precision_recall(counts, [key]).join(sizes, key)
             .select(key, "n_rows", "n_nodes", "tp", "fp", "tn", "fn", "precision", "recall"))
 
 
