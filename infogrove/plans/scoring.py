@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from infogrove.operators import points as pts, routing, treecheck
+from infogrove.operators import metrics, points as pts, routing, treecheck
 from infogrove.plans.training import clean_with_widths
 from infogrove.session import run_folder
 from infogrove.sources.broadcast import bounded_broadcast
@@ -84,6 +84,18 @@ def leaf_stats(spark: SparkSession, folder: str) -> DataFrame:
         F.sum("weight").alias("weight"))
 
 
+def evaluate_stored_trees(spark: SparkSession, folder: str) -> DataFrame:
+    """Confusion counts, precision and recall of each stored tree on its dataset's clean points.
+
+    Only answers of 0 or 1 count: a -1 leaf or a route to a missing node is
+    not a prediction.  ``n_rows`` counts every clean point the tree scored.
+    """
+    rows = _clean_points(spark, folder).select("dataset", "features", "target")
+    routed = routing.predict_with_trees(rows, _trees(spark, folder))
+    counts = metrics.confusion_counts(routed, ["tree_id"], with_rows=True)
+    return metrics.precision_recall(counts, ["tree_id"])
+
+
 def misclassified_points(spark: SparkSession, folder: str) -> DataFrame:
     """Clean points that a stored tree of their dataset labels wrongly (0/1 answers only)."""
     rows = _clean_points(spark, folder).select("point_id", "dataset", "features", "target")
@@ -156,3 +168,14 @@ TREE_NODES_SQL = """
 SELECT DISTINCT ON (tree_id, node_id) tree_id, dataset, node_id,
        CAST(floor(log2(node_id)) AS INTEGER) AS depth, feature_index, threshold, value
 FROM trees"""
+
+EVALUATE_STORED_TREES_SQL = ("WITH RECURSIVE" + CLEAN_POINTS_CTE + _CLEAN_ROWS + ROUTE_SQL_CTE + """,
+c AS (SELECT r.tree_id, count(*) AS n_rows,
+        count(*) FILTER (WHERE c.target = 1 AND r.prediction = 1) AS tp,
+        count(*) FILTER (WHERE c.target = 0 AND r.prediction = 1) AS fp,
+        count(*) FILTER (WHERE c.target = 0 AND r.prediction = 0) AS tn,
+        count(*) FILTER (WHERE c.target = 1 AND r.prediction = 0) AS fn
+      FROM routed r JOIN clean c USING (point_id) GROUP BY 1)
+SELECT tree_id, n_rows, tp, fp, tn, fn,
+       CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END AS precision,
+       CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END AS recall FROM c""")

@@ -192,3 +192,29 @@ NODE_SCHEMA = T.StructType([T.StructField("dataset", T.StringType()),
                                 ("feature_index", T.IntegerType()), ("threshold", T.DoubleType()),
                                 ("value", T.IntegerType()), ("n_rows", T.LongType()),
                                 ("n_positive", T.LongType()), ("gain", T.DoubleType())]]])
+
+
+def feature_gain_profile(spark: SparkSession, folder: str, out: str | None = None,
+                         rows_per_bucket: int = splits.DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """How each dataset's fitted depth-4 tree uses its features.
+
+    Per (dataset, feature_index) used by at least one split: ``n_splits``,
+    ``total_gain`` (sum of the split gains), ``first_depth`` (the shallowest
+    split on it) and ``n_rows_split`` (rows reaching those splits).
+    """
+    nodes = fit_tree(spark, folder, out, rows_per_bucket)
+    return (nodes.where(F.col("feature_index").isNotNull())
+            .groupBy("dataset", "feature_index")
+            .agg(F.count("*").alias("n_splits"), F.sum("gain").alias("total_gain"),
+                 F.min("depth").alias("first_depth"), F.sum("n_rows").alias("n_rows_split")))
+
+
+def tree_depth_profile(spark: SparkSession, folder: str, out: str | None = None,
+                       rows_per_bucket: int = splits.DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Nodes, leaves and rows per depth of each dataset's fitted depth-4 tree."""
+    nodes = fit_tree(spark, folder, out, rows_per_bucket)
+    is_leaf = F.col("feature_index").isNull()
+    return (nodes.groupBy("dataset", "depth")
+            .agg(F.count("*").alias("n_nodes"), F.count_if(is_leaf).alias("n_leaves"),
+                 F.sum("n_rows").alias("n_rows"),
+                 F.sum(F.when(is_leaf, F.col("n_rows")).otherwise(F.lit(0))).alias("n_rows_leaf")))

@@ -57,6 +57,7 @@ CASES = {
     "split_rows": (scoring.split_rows, scoring.SPLIT_ROWS_SQL),
     "leaf_stats": (scoring.leaf_stats, scoring.LEAF_STATS_SQL),
     "misclassified_points": (scoring.misclassified_points, scoring.MISCLASSIFIED_POINTS_SQL),
+    "evaluate_stored_trees": (scoring.evaluate_stored_trees, scoring.EVALUATE_STORED_TREES_SQL),
     "align_predictions": (evaluation.align_predictions, metrics.ALIGN_PREDICTIONS_SQL),
     "confusion_counts": (evaluation.confusion_counts, metrics.CONFUSION_COUNTS_SQL),
     "precision_recall": (evaluation.precision_recall, metrics.PRECISION_RECALL_SQL),

@@ -83,3 +83,28 @@ def test_train_and_evaluate(spark, odd):
         assert got.n_rows == len(rows)
         assert (got.tp, got.fp, got.tn, got.fn) == m[:4]
         assert close(got.precision, m[4]) and close(got.recall, m[5])
+
+
+def test_tree_profiles(spark, small):
+    clean = pts.validate_points(read_table(spark, small, "points")).collect()
+    by_dataset = {}
+    for r in clean:
+        by_dataset.setdefault(r.dataset, []).append((list(r.features), r.target, r.weight))
+    trees = {d: brute_force.fit(rows) for d, rows in by_dataset.items()}
+    gains, depths = {}, {}
+    for d, tree in trees.items():
+        for node_id, (depth, f, _, _, n, _, gain) in tree.items():
+            key = (d, depth)
+            nodes, leaves, rows, leaf_rows = depths.get(key, (0, 0, 0, 0))
+            depths[key] = (nodes + 1, leaves + (f is None), rows + n,
+                           leaf_rows + (n if f is None else 0))
+            if f is not None:
+                k, g, first, split_rows = gains.get((d, f), (0, 0.0, 99, 0))
+                gains[(d, f)] = (k + 1, g + gain, min(first, depth), split_rows + n)
+    got = {(r.dataset, r.feature_index): (r.n_splits, round(r.total_gain, 9), r.first_depth,
+                                          r.n_rows_split)
+           for r in training.feature_gain_profile(spark, small).collect()}
+    assert got == {k: (v[0], round(v[1], 9), v[2], v[3]) for k, v in gains.items()}
+    got = {(r.dataset, r.depth): (r.n_nodes, r.n_leaves, r.n_rows, r.n_rows_leaf)
+           for r in training.tree_depth_profile(spark, small).collect()}
+    assert got == depths
