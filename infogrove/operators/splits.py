@@ -17,8 +17,6 @@ Every distinct value of a feature is a candidate threshold; rows with a value
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,10 +34,10 @@ from infogrove.sources.broadcast import bounded_broadcast, rows_within
 
 # Target number of distinct values per running-sum window partition.
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
-# Upper bound on buckets per (group, feature); bucket lookup is linear in it.
-MAX_BUCKETS = 4096
 # Sampled values per bucket used to place the bucket bounds.
 SAMPLES_PER_BUCKET = 50
+# Bounds per chunk of the two-level bucket lookup.
+BOUND_CHUNK = 64
 
 
 def exploded_features(rows: DataFrame, keys: list[str], excluded: str | None = None) -> DataFrame:
@@ -76,26 +74,46 @@ def feature_distribution(rows: DataFrame, keys: list[str] | None = None,
             .agg(*aggs))
 
 
-def buckets_for(max_group_rows: int, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> int:
-    """Buckets needed so that the largest group's buckets hold ``rows_per_bucket`` values."""
-    if max_group_rows <= rows_per_bucket:
-        return 1
-    return min(MAX_BUCKETS, math.ceil(max_group_rows / rows_per_bucket))
+def bucket_target(max_group_rows: int, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+                  ) -> int | None:
+    """``rows_per_bucket`` when the largest group needs buckets, else None (one window)."""
+    return rows_per_bucket if max_group_rows > rows_per_bucket else None
 
 
-def bucket_bounds(rows: DataFrame, keys: list[str], buckets: int,
-                  max_group_rows: int, excluded: str | None = None, seed: int = 7) -> DataFrame:
-    """Equi-depth bucket bounds per (``keys``, feature_index), from a sample of the rows.
+def bucket_bounds(rows: DataFrame, keys: list[str], rows_per_bucket: int,
+                  excluded: str | None = None, seed: int = 7) -> DataFrame:
+    """Ordered bucket bounds per (``keys``, feature_index), from a fixed-rate sample.
 
-    The bounds steer only the balance of the running sums, never their values,
-    so a sample is enough.
+    Every ``step``-th sampled value of a group becomes a bound, so a group gets
+    about one bound per ``rows_per_bucket`` values: a group holding a third of
+    all rows gets a third of all bounds, a small group none.  The bounds steer
+    only the balance of the running sums, never their values.  The table holds
+    about (exploded rows / ``rows_per_bucket``) values in all, and ``coarse``
+    keeps every ``BOUND_CHUNK``-th bound for the two-level lookup.
     """
-    fraction = min(1.0, SAMPLES_PER_BUCKET * buckets / max(1, max_group_rows))
+    fraction = min(1.0, SAMPLES_PER_BUCKET / rows_per_bucket)
+    step = max(1, int(round(fraction * rows_per_bucket)))
     sample = rows.sample(fraction=fraction, seed=seed) if fraction < 1.0 else rows
-    probs = [i / buckets for i in range(1, buckets)]
-    return (exploded_features(sample, keys, excluded)
-            .groupBy(*keys, "feature_index")
-            .agg(F.array_distinct(F.percentile_approx("value", probs, 10_000)).alias("bounds")))
+    grp = [*keys, "feature_index"]
+    ranked = (exploded_features(sample, keys, excluded).select(*grp, "value")
+              .withColumn("_rank", F.row_number().over(Window.partitionBy(*grp).orderBy("value"))))
+    return (ranked.where(F.col("_rank") % step == 0)
+            .groupBy(*grp)
+            .agg(F.array_distinct(F.array_sort(F.collect_list("value"))).alias("bounds"))
+            .withColumn("coarse", F.filter("bounds", lambda b, i: i % BOUND_CHUNK
+                                           == BOUND_CHUNK - 1)))
+
+
+def bucket_of(value: Column, bounds: Column, coarse: Column) -> Column:
+    """Number of ``bounds`` below ``value``: a coarse pass, then one chunk of fine bounds.
+
+    ``bounds`` is sorted and ``coarse`` holds its every ``BOUND_CHUNK``-th
+    element, so the lookup costs about ``len(bounds) / BOUND_CHUNK + BOUND_CHUNK``
+    comparisons instead of ``len(bounds)``.
+    """
+    c = F.size(F.filter(coarse, lambda b: b < value))
+    fine = F.slice(bounds, c * BOUND_CHUNK + 1, F.lit(BOUND_CHUNK))
+    return F.coalesce(c * BOUND_CHUNK + F.size(F.filter(fine, lambda b: b < value)), F.lit(0))
 
 
 # Additive columns of a value distribution and the names of their sums.
@@ -134,11 +152,10 @@ def running_class_weights(dist: DataFrame, keys: list[str], bounds: DataFrame |
             *[F.col(f"run_{n}").alias(f"left_{n}") for _, n in summed],
             *[F.sum(c).over(whole).alias(f"total_{n}") for c, n in summed])
 
-    value = F.col("threshold")
     placed = (dist.join(bounds, grp, "left")
-              .withColumn("bucket", F.coalesce(
-                  F.size(F.filter("bounds", lambda b: b < value)), F.lit(0)))
-              .drop("bounds"))
+              .withColumn("bucket", bucket_of(F.col("threshold"), F.col("bounds"),
+                                              F.col("coarse")))
+              .drop("bounds", "coarse"))
     per_bucket = placed.groupBy(*grp, "bucket").agg(
         *[F.sum(c).alias(f"b_{n}") for c, n in summed])
     before = Window.partitionBy(*grp).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -171,22 +188,26 @@ def with_right_side(running: DataFrame) -> DataFrame:
 
 
 def candidate_table(rows: DataFrame, keys: list[str], excluded: str | None = None,
-                    buckets: int = 1, max_group_rows: int = 0,
+                    rows_per_bucket: int | None = None,
                     with_positives: bool = False) -> DataFrame:
-    """Distribution plus running sums: the full candidate table of a threshold search."""
+    """Distribution plus running sums: the full candidate table of a threshold search.
+
+    ``rows_per_bucket`` splits each (group, feature) running sum into ordered
+    buckets of about that many values; None runs one window per group.
+    """
     dist = feature_distribution(rows, keys, excluded, with_positives)
     bounds = None
-    if buckets > 1:
-        bounds = bounded_broadcast(bucket_bounds(rows, keys, buckets, max_group_rows, excluded),
-                                   rows_within(8 * buckets + 64))
+    if rows_per_bucket:
+        # The bound table is about 1/rows_per_bucket of the exploded rows.
+        bounds = bounded_broadcast(bucket_bounds(rows, keys, rows_per_bucket, excluded))
     return with_right_side(running_class_weights(dist, keys, bounds))
 
 
-def split_candidates(rows: DataFrame, keys: list[str] | None = None, buckets: int = 1,
-                     max_group_rows: int = 0) -> DataFrame:
+def split_candidates(rows: DataFrame, keys: list[str] | None = None,
+                     rows_per_bucket: int | None = None) -> DataFrame:
     """Class weights at or below (left) and above (right) every distinct value."""
     keys = keys or ["dataset"]
-    return candidate_table(rows, keys, None, buckets, max_group_rows).select(
+    return candidate_table(rows, keys, None, rows_per_bucket).select(
         *keys, "feature_index", "threshold", "left_zeros", "left_ones",
         "right_zeros", "right_ones")
 
@@ -205,11 +226,11 @@ def scored(cands: DataFrame, parent: Column | None = None) -> DataFrame:
     return cands.withColumn("split_entropy", h).withColumn("gain", parent - h)
 
 
-def split_gains(rows: DataFrame, keys: list[str] | None = None, buckets: int = 1,
-                max_group_rows: int = 0) -> DataFrame:
+def split_gains(rows: DataFrame, keys: list[str] | None = None,
+                rows_per_bucket: int | None = None) -> DataFrame:
     """Entropy after each candidate split and its information gain."""
     keys = keys or ["dataset"]
-    return scored(candidate_table(rows, keys, None, buckets, max_group_rows)).select(
+    return scored(candidate_table(rows, keys, None, rows_per_bucket)).select(
         *keys, "feature_index", "threshold", "split_entropy", "gain")
 
 
@@ -223,15 +244,16 @@ def top_threshold(gains: DataFrame, keys: list[str]) -> DataFrame:
                     F.col("b.gain").alias("gain"), "n_candidates"))
 
 
-def best_threshold(rows: DataFrame, keys: list[str] | None = None, buckets: int = 1,
-                   max_group_rows: int = 0, parent_entropy: float | None = None) -> DataFrame:
+def best_threshold(rows: DataFrame, keys: list[str] | None = None,
+                   rows_per_bucket: int | None = None,
+                   parent_entropy: float | None = None) -> DataFrame:
     """Best threshold of each feature; the largest value stays a candidate.
 
     ``parent_entropy`` replaces the true entropy before the split when given.
     """
     keys = keys or ["dataset"]
     parent = None if parent_entropy is None else F.lit(float(parent_entropy))
-    gains = scored(candidate_table(rows, keys, None, buckets, max_group_rows), parent)
+    gains = scored(candidate_table(rows, keys, None, rows_per_bucket), parent)
     return top_threshold(gains, keys)
 
 
@@ -258,15 +280,14 @@ CHILD_STATS = ("left_rows", "left_pos", "left_zeros", "left_ones",
 
 
 def best_split(rows: DataFrame, keys: list[str] | None = None, excluded: str | None = None,
-               buckets: int = 1, max_group_rows: int = 0, child_stats: bool = False
-               ) -> DataFrame:
+               rows_per_bucket: int | None = None, child_stats: bool = False) -> DataFrame:
     """The split a tree node takes: the best over all features not in ``excluded``.
 
     With ``child_stats`` the winner also carries the row counts, positive rows
     and class weights of both children (``CHILD_STATS``).
     """
     keys = keys or ["dataset"]
-    table = candidate_table(rows, keys, excluded, buckets, max_group_rows, child_stats)
+    table = candidate_table(rows, keys, excluded, rows_per_bucket, child_stats)
     return top_split(scored(table), keys, CHILD_STATS if child_stats else ())
 
 
@@ -303,12 +324,14 @@ def approx_best_threshold(rows: DataFrame, keys: list[str] | None = None,
     grp = [*keys, "feature_index"]
     values = exploded_features(rows, keys)
     probs = [i / n_candidates for i in range(1, n_candidates + 1)]
-    cands = bounded_broadcast(values.groupBy(*grp).agg(
-        F.array_distinct(F.percentile_approx("value", probs, accuracy)).alias("cands")),
-        rows_within(8 * n_candidates + 64))
-    value, target, weight = F.col("value"), F.col("target"), F.col("weight")
+    cands = bounded_broadcast(
+        values.groupBy(*grp)
+        .agg(F.array_distinct(F.percentile_approx("value", probs, accuracy)).alias("cands"))
+        .withColumn("coarse", F.filter("cands", lambda b, i: i % BOUND_CHUNK == BOUND_CHUNK - 1)),
+        rows_within(16 * n_candidates + 64))
+    target, weight = F.col("target"), F.col("weight")
     per_bucket = (values.join(cands, grp)
-                  .withColumn("bucket", F.size(F.filter("cands", lambda c: c < value)))
+                  .withColumn("bucket", bucket_of(F.col("value"), F.col("cands"), F.col("coarse")))
                   .groupBy(*grp, "bucket")
                   .agg(F.sum(F.when(target == 0, weight).otherwise(F.lit(0.0))).alias("zeros_weight"),
                        F.sum(F.when(target == 1, weight).otherwise(F.lit(0.0))).alias("ones_weight"),

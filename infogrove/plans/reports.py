@@ -31,7 +31,7 @@ def search_size(rows: DataFrame, keys: list[str]) -> int:
 
 def _search_args(spark: SparkSession, folder: str, rows_per_bucket: int) -> dict:
     largest = search_size(read_table(spark, folder, "points"), ["dataset"])
-    return {"buckets": splits.buckets_for(largest, rows_per_bucket), "max_group_rows": largest}
+    return {"rows_per_bucket": splits.bucket_target(largest, rows_per_bucket)}
 
 
 def labeled_points(spark: SparkSession, folder: str) -> DataFrame:

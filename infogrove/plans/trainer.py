@@ -149,8 +149,8 @@ def fit_trees(rows: DataFrame, specs: dict, tree_key: str, work_folder: str,
                                                T.StructField("used", T.ArrayType(T.IntegerType()))]))
         best = {(r[tree_key], r["node_id"]): r for r in splits.best_split(
             routed.join(open_nodes, [tree_key, "node_id"]), [tree_key, "node_id"],
-            excluded="used", buckets=splits.buckets_for(largest, rows_per_bucket),
-            max_group_rows=largest, child_stats=True).collect()}
+            excluded="used", rows_per_bucket=splits.bucket_target(largest, rows_per_bucket),
+            child_stats=True).collect()}
         level = []
         for key, node_id, used, n_rows, n_pos in search:
             b = best.get((key, node_id))

@@ -140,8 +140,7 @@ def root_split_per_request(spark: SparkSession, folder: str, out: str | None = N
     roots = pts.leaf_decision(rows, ["request_id"]).where(~F.col("is_leaf")).select("request_id")
     largest = int(rows.groupBy("request_id").count().agg(F.max("count")).first()[0] or 0)
     best = splits.best_split(rows, ["request_id"], excluded="excluded",
-                             buckets=splits.buckets_for(largest, rows_per_bucket),
-                             max_group_rows=largest)
+                             rows_per_bucket=splits.bucket_target(largest, rows_per_bucket))
     return best.join(roots, "request_id")
 
 

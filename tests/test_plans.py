@@ -16,7 +16,7 @@ def plan_of(df) -> str:
 def test_search_and_routing_stay_in_the_jvm(spark, small):
     points = read_table(spark, small, "points")
     clean = pts.validate_points(points)
-    for df in [splits.best_split(clean), splits.split_gains(clean, buckets=4, max_group_rows=1000)]:
+    for df in [splits.best_split(clean), splits.split_gains(clean, rows_per_bucket=100)]:
         plan = plan_of(df)
         assert "Python" not in plan and "ArrowEval" not in plan
     trees = read_table(spark, small, "trees")
