@@ -10,3 +10,6 @@ from infogrove.functions.columns import (
     safe_share,
     split_entropy,
 )
+
+__all__ = ["binary_entropy", "feature_at", "gain_key", "go_right", "normalized_value", "plogp",
+           "safe_share", "split_entropy"]

@@ -97,6 +97,20 @@ def quarantined_points(points: DataFrame, widths: DataFrame | None = None) -> Da
             .select("point_id", "dataset", "reason"))
 
 
+def clean_widths(points: DataFrame, widths: DataFrame | None = None) -> DataFrame:
+    """``dataset, width`` for the datasets that have at least one clean point.
+
+    Copies of a point are identical, so any copy passing the rules shows a
+    clean point: this needs no de-duplication shuffle, only a partial
+    aggregate.
+    """
+    if widths is None:
+        widths = bounded_broadcast(dataset_widths(points))
+    return (points.join(widths, "dataset")
+            .where(failed_rule(F.col("width")).isNull())
+            .groupBy("dataset").agg(F.first("width").alias("width")))
+
+
 def point_error_summary(points: DataFrame) -> DataFrame:
     """Unusable points per dataset and first failed rule."""
     return (quarantined_points(points).groupBy("dataset", "reason")

@@ -311,7 +311,7 @@ def approx_candidate_counts(rows: DataFrame, keys: list[str] | None = None,
 
 
 def approx_best_threshold(rows: DataFrame, keys: list[str] | None = None,
-                          n_candidates: int = 1000, accuracy: int = 100_000) -> DataFrame:
+                          n_candidates: int = 1000, accuracy: int = 10_000) -> DataFrame:
     """A near-best threshold per feature from quantile candidates, with its exact gain.
 
     Candidates are approximate quantiles of each feature (observed values).

@@ -29,8 +29,7 @@ def _clean_points(spark: SparkSession, folder: str) -> DataFrame:
 
 def checked_widths(spark: SparkSession, folder: str) -> DataFrame:
     """Width of each dataset that has clean points (for feature range checks)."""
-    clean = _clean_points(spark, folder)
-    return bounded_broadcast(clean.groupBy("dataset").agg(F.max(F.size("features")).alias("width")))
+    return bounded_broadcast(pts.clean_widths(read_table(spark, folder, "points")))
 
 
 def validate_trees(spark: SparkSession, folder: str) -> DataFrame:

@@ -91,10 +91,9 @@ def checked_requests(requests: DataFrame, widths: DataFrame) -> DataFrame:
 
 def _request_inputs(spark: SparkSession, folder: str):
     points = read_table(spark, folder, "points")
-    clean, _ = clean_with_widths(points)
-    clean_widths = clean.groupBy("dataset").agg(F.max(F.size("features")).alias("width"))
+    clean, widths = clean_with_widths(points)
     requests = checked_requests(read_table(spark, folder, "fit_requests"),
-                                bounded_broadcast(clean_widths))
+                                bounded_broadcast(pts.clean_widths(points, widths)))
     return clean, requests
 
 
