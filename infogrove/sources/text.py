@@ -96,6 +96,30 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
             .select("line_id", "dataset", "file_name", "line_no", "reason"))
 
 
+def read_text_files(spark, path: str) -> DataFrame:
+    """Raw feed files on storage as ``file_name, line`` rows.
+
+    Files are read line by line with Spark's splittable text source, so a
+    large file spreads over many tasks.  Line numbers are not kept: a split
+    does not know how many lines precede it.
+    """
+    return spark.read.text(path).select(F.col("_metadata.file_path").alias("file_name"),
+                                        F.col("value").alias("line"))
+
+
+def points_from_text_files(spark, path: str) -> tuple[DataFrame, DataFrame]:
+    """Parse feed files into (points, bad lines).
+
+    Points are ``file_name, features, target, weight`` (weight 1); bad lines
+    are ``file_name, line, reason``.  Blank lines are in neither.
+    """
+    parsed = parse_fields(read_text_files(spark, path)).where(~F.col("blank"))
+    good = (parsed.where(F.col("reason").isNull())
+            .select("file_name", "features", "target", F.lit(1.0).alias("weight")))
+    bad = parsed.where(F.col("reason").isNotNull()).select("file_name", "line", "reason")
+    return good, bad
+
+
 def load_error_summary(parsed: DataFrame) -> DataFrame:
     """Bad lines per file and reason, with the first offending line number."""
     return (bad_lines(parsed).groupBy("file_name", "reason")

@@ -184,3 +184,17 @@ def test_feed_lines_parse(spark):
     assert parsed[10].target == 1 and str(parsed[10].features) == "[nan]"
     rows = {r.line_id for r in text.read_labeled_tsv(lines).collect()}
     assert rows == set(range(1, 11)) - {4}
+
+
+def test_text_files_round_trip(spark):
+    import os
+    import tempfile
+    folder = tempfile.mkdtemp(prefix="infogrove-text-")
+    # Made-up feed lines for the test, including a bad one and a blank one.
+    with open(os.path.join(folder, "chunk-1.tsv"), "w") as f:
+        f.write("1\t0.5\t2\n0\t-1\t3e0\n\n1\tabc\n")
+    good, bad = text.points_from_text_files(spark, folder)
+    rows = sorted((r.target, r.features, r.weight) for r in good.collect())
+    assert rows == [(0, [-1.0, 3.0], 1.0), (1, [0.5, 2.0], 1.0)]
+    assert [(r.line, r.reason) for r in bad.collect()] == [("1\tabc", "bad_feature")]
+    assert all(r.file_name.endswith("chunk-1.tsv") for r in good.collect())
