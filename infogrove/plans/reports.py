@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from infogrove.operators import impurity, points as pts, splits
+from infogrove.session import run_folder
+from infogrove.sources.broadcast import bounded_broadcast
 from infogrove.sources.tables import read_table
 
 
@@ -38,8 +40,16 @@ def labeled_points(spark: SparkSession, folder: str) -> DataFrame:
     return pts.labeled_points(read_table(spark, folder, "points"))
 
 
-def validate_points(spark: SparkSession, folder: str) -> DataFrame:
-    return clean_points(spark, folder)
+def validate_points(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the clean points to ``<out>/clean_points`` and the unusable ones, each with its
+    first failed rule, to ``<out>/quarantine``; return the clean points read back."""
+    out = out or run_folder(spark, "validate_points")
+    points = read_table(spark, folder, "points")
+    widths = bounded_broadcast(pts.dataset_widths(points))
+    pts.quarantined_points(points, widths).write.mode("overwrite").parquet(f"{out}/quarantine")
+    clean = pts.validate_points(points, widths)
+    clean.write.mode("overwrite").parquet(f"{out}/clean_points")
+    return spark.read.schema(clean.schema).parquet(f"{out}/clean_points")
 
 
 def point_error_summary(spark: SparkSession, folder: str) -> DataFrame:

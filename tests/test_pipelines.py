@@ -7,6 +7,7 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from infogrove.operators import points as pts
 from infogrove.plans import loading, training
@@ -108,3 +109,29 @@ def test_tree_profiles(spark, small):
     got = {(r.dataset, r.depth): (r.n_nodes, r.n_leaves, r.n_rows, r.n_rows_leaf)
            for r in training.tree_depth_profile(spark, small).collect()}
     assert got == depths
+
+
+def test_merge_is_idempotent(spark, odd):
+    from infogrove.plans import evaluation
+    from infogrove.session import run_folder
+    out = run_folder(spark, "merge_test")
+    preds = read_table(spark, odd, "predictions")
+    first = evaluation.merge_into_current(spark, preds.limit(3000), None, f"{out}/v1")
+    second = evaluation.merge_into_current(spark, preds, f"{out}/v1", f"{out}/v2")
+    third = evaluation.merge_into_current(spark, preds.orderBy(F.rand(3)), f"{out}/v2", f"{out}/v3")
+    whole = evaluation.merge_predictions(spark, odd)
+    rows = sorted(map(tuple, whole.collect()))
+    assert first.count() <= len(rows)
+    assert sorted(map(tuple, second.collect())) == rows
+    assert sorted(map(tuple, third.collect())) == rows
+
+
+def test_validate_points_writes_both_tables(spark, small):
+    from infogrove.plans import reports
+    from infogrove.session import run_folder
+    out = run_folder(spark, "validate_test")
+    clean = reports.validate_points(spark, small, out)
+    quarantine = spark.read.parquet(f"{out}/quarantine")
+    distinct = pts.distinct_points(read_table(spark, small, "points")).count()
+    assert clean.count() + quarantine.count() == distinct
+    assert {r.reason for r in quarantine.collect()} <= set(pts.POINT_RULES)
