@@ -216,3 +216,49 @@ def tree_depth_profile(spark: SparkSession, folder: str, out: str | None = None,
             .agg(F.count("*").alias("n_nodes"), F.count_if(is_leaf).alias("n_leaves"),
                  F.sum("n_rows").alias("n_rows"),
                  F.sum(F.when(is_leaf, F.col("n_rows")).otherwise(F.lit(0))).alias("n_rows_leaf")))
+
+
+def leaf_purity_report(spark: SparkSession, folder: str, out: str | None = None,
+                       rows_per_bucket: int = splits.DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Each leaf of each dataset's fitted depth-4 tree with its vote margin and purity.
+
+    ``margin`` is ``|2*n_positive - n_rows|``: how many rows would have to
+    change for the vote to flip (0 is a tie, decided as 0).  ``purity`` is the
+    share of rows in the majority class.
+    """
+    nodes = fit_tree(spark, folder, out, rows_per_bucket)
+    n, pos = F.col("n_rows"), F.col("n_positive")
+    return (nodes.where(F.col("feature_index").isNull())
+            .select("dataset", F.col("node_id").alias("leaf_id"), "depth", "value", "n_rows",
+                    "n_positive", F.abs(2 * pos - n).alias("margin"),
+                    F.try_divide(F.greatest(pos, n - pos).cast("double"), n.cast("double"))
+                    .alias("purity")))
+
+
+def stored_vs_fitted_agreement(spark: SparkSession, folder: str, out: str | None = None,
+                               rows_per_bucket: int = splits.DEFAULT_ROWS_PER_BUCKET
+                               ) -> DataFrame:
+    """How often each stored tree agrees with a tree fitted now on its dataset's clean points.
+
+    Per stored tree: ``n_rows`` clean points scored, ``n_compared`` of them on
+    which the stored tree answers 0 or 1, ``n_agree`` where that answer equals
+    the fitted tree's, and ``agreement = n_agree / n_compared``.  A low value
+    flags a stored model that no longer matches its data.
+    """
+    out = out or run_folder(spark, "stored_vs_fitted_agreement")
+    points = read_table(spark, folder, "points")
+    clean, _ = clean_with_widths(points)
+    clean = _write_and_read(clean.select("dataset", "features", "target", "weight"),
+                            f"{out}/clean_points")
+    fitted = _write_and_read(fit_dataset_trees(spark, clean, out, rows_per_bucket=rows_per_bucket,
+                                               clean_is_stored=True), f"{out}/trees")
+    by_fitted = (routing.route(clean.select("dataset", "features"), fitted, ["dataset"],
+                               routing.tree_depth(fitted) + 1)
+                 .select("dataset", "features", F.col("prediction").alias("fitted")))
+    both = routing.predict_with_trees(by_fitted, read_table(spark, folder, "trees"))
+    compared = F.col("prediction").isin(0, 1)
+    counts = both.groupBy("tree_id").agg(
+        F.count("*").alias("n_rows"), F.count_if(compared).alias("n_compared"),
+        F.count_if(compared & (F.col("prediction") == F.col("fitted"))).alias("n_agree"))
+    return counts.withColumn("agreement", F.try_divide(F.col("n_agree").cast("double"),
+                                                       F.col("n_compared").cast("double")))

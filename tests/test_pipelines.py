@@ -135,3 +135,50 @@ def test_validate_points_writes_both_tables(spark, small):
     distinct = pts.distinct_points(read_table(spark, small, "points")).count()
     assert clean.count() + quarantine.count() == distinct
     assert {r.reason for r in quarantine.collect()} <= set(pts.POINT_RULES)
+
+
+def test_leaf_purity_and_agreement(spark, small):
+    clean = pts.validate_points(read_table(spark, small, "points")).collect()
+    by_dataset = {}
+    for r in clean:
+        by_dataset.setdefault(r.dataset, []).append(r)
+    fitted = {d: brute_force.fit([(list(r.features), r.target, r.weight) for r in rows])
+              for d, rows in by_dataset.items()}
+    leaves = {(d, k): (v[3], v[4], v[5], abs(2 * v[5] - v[4]))
+              for d, t in fitted.items() for k, v in t.items() if v[1] is None}
+    got = {(r.dataset, r.leaf_id): (r.value, r.n_rows, r.n_positive, r.margin)
+           for r in training.leaf_purity_report(spark, small).collect()}
+    assert got == leaves
+
+    stored = {}
+    for r in read_table(spark, small, "trees").collect():
+        stored.setdefault((r.tree_id, r.dataset), {})[r.node_id] = (None, r.feature_index,
+                                                                    r.threshold, r.value)
+    expected = {}
+    for (tree_id, dataset), nodes in stored.items():
+        rows = by_dataset.get(dataset, [])
+        if not rows:
+            continue
+        n, compared, agree = 0, 0, 0
+        for r in rows:
+            n += 1
+            p = route_stored(nodes, r.features)
+            if p in (0, 1):
+                compared += 1
+                agree += p == route(fitted[dataset], r.features)
+        expected[tree_id] = (n, compared, agree)
+    got = {r.tree_id: (r.n_rows, r.n_compared, r.n_agree)
+           for r in training.stored_vs_fitted_agreement(spark, small).collect()}
+    assert got == expected
+
+
+def route_stored(nodes: dict, features):
+    """Route through a stored tree that may miss nodes (None when the route ends)."""
+    node = 1
+    while node in nodes:
+        _, f, thr, value = nodes[node]
+        if f is None:
+            return value
+        x = features[f] if 0 <= f < len(features) else None
+        node = 2 * node + (1 if x is not None and not math.isnan(x) and x > thr else 0)
+    return None
