@@ -13,10 +13,12 @@ labels, the stored trees) come from ``folder``; the stream itself reads
 ``stream_folder`` when given, else the same folder.
 
 Replayed copies of a point are identical, so de-duplication keys on
-``point_id`` alone and keeps that key in the state store for the life of the
-query: a copy arriving months later is still recognised, and no row is ever
-dropped as late.  State is partitioned by key across the cluster; large
-deployments should use the RocksDB state store provider.
+``point_id`` alone and by default keeps that key in the state store for the
+life of the query: a copy arriving months later is still recognised, and no
+row is ever dropped as late.  State is partitioned by key across the cluster;
+large deployments should use the RocksDB state store provider, or pass a
+``copy_horizon`` when the feed guarantees how late copies can arrive (see
+``distinct_stream``).
 """
 
 from __future__ import annotations
@@ -76,14 +78,30 @@ def run(writer, checkpoint: str) -> None:
         raise RuntimeError(f"streaming query failed: {error}")
 
 
+def distinct_stream(points: DataFrame, copy_horizon: str | None = None) -> DataFrame:
+    """Each point_id once.
+
+    Without ``copy_horizon`` every key stays in the state store for the life of
+    the query, which is exact whatever the arrival order.  A feed that replays
+    copies within a known time after their ``loaded_at`` (for example
+    ``"30 days"``) may pass that horizon: keys then leave the state once the
+    watermark passes them, bounding the state -- but a point whose first
+    delivery arrives later than the horizon behind the newest rows is dropped
+    as late, so only set it when the feed guarantees the bound.
+    """
+    if copy_horizon is None:
+        return points.dropDuplicates(["point_id"])
+    return (points.withWatermark("loaded_at", copy_horizon)
+            .dropDuplicatesWithinWatermark(["point_id"]))
+
+
 def _clean_stream(spark: SparkSession, folder: str, max_files: int | None,
-                  stream_folder: str | None) -> DataFrame:
+                  stream_folder: str | None, copy_horizon: str | None = None) -> DataFrame:
     """Clean points from the stream, each point_id once; widths come from the whole table."""
     widths = bounded_broadcast(pts.dataset_widths(read_table(spark, folder, "points")))
     stream = open_stream(spark, stream_folder or folder, "points", max_files)
-    return (stream.join(widths, "dataset", "left")
-            .where(pts.failed_rule(F.col("width")).isNull())
-            .dropDuplicates(["point_id"]))
+    return distinct_stream(stream.join(widths, "dataset", "left")
+                           .where(pts.failed_rule(F.col("width")).isNull()), copy_horizon)
 
 
 def _overwrite_each_batch(path: str):
@@ -94,13 +112,15 @@ def _overwrite_each_batch(path: str):
 
 def streaming_score_points(spark: SparkSession, folder: str, out: str | None = None,
                            max_files_per_trigger: int | None = None,
-                           stream_folder: str | None = None) -> DataFrame:
+                           stream_folder: str | None = None,
+                           copy_horizon: str | None = None) -> DataFrame:
     """Score arriving points with the stored trees; append predictions exactly once."""
     out = out or run_folder(spark, "streaming_score_points")
     trees = read_table(spark, folder, "trees")
     steps = routing.tree_depth(trees) + 1
-    points = (open_stream(spark, stream_folder or folder, "points", max_files_per_trigger)
-              .dropDuplicates(["point_id"]).select("point_id", "dataset", "features"))
+    points = distinct_stream(open_stream(spark, stream_folder or folder, "points",
+                                         max_files_per_trigger), copy_horizon
+                             ).select("point_id", "dataset", "features")
     scored = routing.predict_with_trees(points, trees, steps=steps).select(
         "point_id", "tree_id", "prediction")
     run(scored.writeStream.format("parquet").option("path", f"{out}/predictions")
@@ -110,10 +130,12 @@ def streaming_score_points(spark: SparkSession, folder: str, out: str | None = N
 
 def streaming_class_weights(spark: SparkSession, folder: str, out: str | None = None,
                             max_files_per_trigger: int | None = None,
-                            stream_folder: str | None = None) -> DataFrame:
+                            stream_folder: str | None = None,
+                            copy_horizon: str | None = None) -> DataFrame:
     """Class weights per (dataset, target) over clean points, kept current as points arrive."""
     out = out or run_folder(spark, "streaming_class_weights")
-    weights = (_clean_stream(spark, folder, max_files_per_trigger, stream_folder)
+    weights = (_clean_stream(spark, folder, max_files_per_trigger, stream_folder,
+                             copy_horizon)
                .groupBy("dataset", "target")
                .agg(F.sum("weight").alias("class_weight"), F.count("*").alias("n_rows")))
     run(weights.writeStream.outputMode("complete")
@@ -123,11 +145,13 @@ def streaming_class_weights(spark: SparkSession, folder: str, out: str | None =
 
 def streaming_entropy(spark: SparkSession, folder: str, out: str | None = None,
                       max_files_per_trigger: int | None = None,
-                      stream_folder: str | None = None) -> DataFrame:
+                      stream_folder: str | None = None,
+                      copy_horizon: str | None = None) -> DataFrame:
     """Target entropy per dataset over clean points, kept current as points arrive."""
     out = out or run_folder(spark, "streaming_entropy")
     target, weight = F.col("target"), F.col("weight")
-    sums = (_clean_stream(spark, folder, max_files_per_trigger, stream_folder).groupBy("dataset")
+    sums = (_clean_stream(spark, folder, max_files_per_trigger, stream_folder,
+                             copy_horizon).groupBy("dataset")
             .agg(F.sum(F.when(target == 0, weight).otherwise(F.lit(0.0))).alias("zeros"),
                  F.sum(F.when(target == 1, weight).otherwise(F.lit(0.0))).alias("ones")))
     total = F.col("zeros") + F.col("ones")

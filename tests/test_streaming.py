@@ -47,3 +47,10 @@ def test_stream_resumes_to_the_batch_result(spark, odd, name, job, batch):
     assert table(result.select(*expected.columns).collect()) == table(expected.collect())
     again = job(spark, odd, out, max_files_per_trigger=1, stream_folder=stream_folder)
     assert table(again.select(*expected.columns).collect()) == table(expected.collect())
+
+
+def test_bounded_copy_state_gives_the_same_result(spark, odd):
+    out = tempfile.mkdtemp(prefix="infogrove-horizon-")
+    result = jobs.streaming_class_weights(spark, odd, out, copy_horizon="3650 days")
+    expected = reports.class_weights(spark, odd)
+    assert table(result.select(*expected.columns).collect()) == table(expected.collect())
