@@ -42,12 +42,20 @@ def labeled_points(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_points(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the clean points to ``<out>/clean_points`` and the unusable ones, each with its
-    first failed rule, to ``<out>/quarantine``; return the clean points read back."""
+    first failed rule, to ``<out>/quarantine``; return the clean points read back.
+
+    The points are de-duplicated and checked once, into ``<out>/checked_points``;
+    both outputs are filters of that table."""
     out = out or run_folder(spark, "validate_points")
     points = read_table(spark, folder, "points")
     widths = bounded_broadcast(pts.dataset_widths(points))
-    pts.quarantined_points(points, widths).write.mode("overwrite").parquet(f"{out}/quarantine")
-    clean = pts.validate_points(points, widths)
+    checked_path = f"{out}/checked_points"
+    pts.checked_points(points, widths).write.mode("overwrite").parquet(checked_path)
+    checked = spark.read.parquet(checked_path)
+    reason = F.col("reason")
+    (checked.where(reason.isNotNull()).select("point_id", "dataset", "reason")
+     .write.mode("overwrite").parquet(f"{out}/quarantine"))
+    clean = checked.where(reason.isNull()).select(*pts.CLEAN_COLUMNS)
     clean.write.mode("overwrite").parquet(f"{out}/clean_points")
     return spark.read.schema(clean.schema).parquet(f"{out}/clean_points")
 

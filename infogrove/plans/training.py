@@ -33,6 +33,22 @@ def clean_with_widths(points: DataFrame) -> tuple[DataFrame, DataFrame]:
     return pts.validate_points(points, widths), widths
 
 
+def store_checked_points(points: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """De-duplicate and check the points once, writing them to ``<out>/checked_points``.
+
+    Returns (clean points, all distinct points with their ``reason``), both
+    scans of that one table, and writes the unusable points with their first
+    failed rule to ``<out>/quarantine``.  Later passes read the table instead
+    of shuffling the raw points again.
+    """
+    widths = bounded_broadcast(pts.dataset_widths(points))
+    checked = _write_and_read(pts.checked_points(points, widths), f"{out}/checked_points")
+    reason = F.col("reason")
+    (checked.where(reason.isNotNull()).select("point_id", "dataset", "reason")
+     .write.mode("overwrite").parquet(f"{out}/quarantine"))
+    return checked.where(reason.isNull()).select(*pts.CLEAN_COLUMNS), checked
+
+
 def dataset_specs(clean: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH) -> dict:
     """One ``TreeSpec`` per dataset with clean points (width from its rows)."""
     rows = clean.groupBy("dataset").agg(F.max(F.size("features")).alias("width")).collect()
@@ -56,13 +72,11 @@ def fit_tree(spark: SparkSession, folder: str, out: str | None = None,
              rows_per_bucket: int = splits.DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Grow one depth-4 tree per dataset on its clean points and write the node table.
 
-    Writes ``<out>/clean_points``, ``<out>/quarantine`` and ``<out>/trees``.
+    Writes ``<out>/checked_points`` (distinct points with their failed rule,
+    null for clean ones), ``<out>/quarantine`` and ``<out>/trees``.
     """
     out = out or run_folder(spark, "fit_tree")
-    points = read_table(spark, folder, "points")
-    clean, widths = clean_with_widths(points)
-    clean = _write_and_read(clean, f"{out}/clean_points")
-    pts.quarantined_points(points, widths).write.mode("overwrite").parquet(f"{out}/quarantine")
+    clean, _ = store_checked_points(read_table(spark, folder, "points"), out)
     nodes = fit_dataset_trees(spark, clean, out, rows_per_bucket=rows_per_bucket,
                               clean_is_stored=True)
     return _write_and_read(nodes.select("dataset", *NODE_COLUMNS), f"{out}/trees")
@@ -151,12 +165,11 @@ def fit_and_score(spark: SparkSession, folder: str, out: str | None = None,
     features go left.
     """
     out = out or run_folder(spark, "fit_and_score")
-    points = read_table(spark, folder, "points")
-    clean, _ = clean_with_widths(points)
-    nodes = _write_and_read(fit_dataset_trees(spark, clean, out, rows_per_bucket=rows_per_bucket),
-                            f"{out}/trees")
+    clean, checked = store_checked_points(read_table(spark, folder, "points"), out)
+    nodes = _write_and_read(fit_dataset_trees(spark, clean, out, rows_per_bucket=rows_per_bucket,
+                                              clean_is_stored=True), f"{out}/trees")
     steps = routing.tree_depth(nodes) + 1
-    scored = routing.route(pts.distinct_points(points).select("point_id", "dataset", "features"),
+    scored = routing.route(checked.select("point_id", "dataset", "features"),
                            nodes, ["dataset"], steps)
     preds = scored.select("point_id", "dataset", "prediction")
     return _write_and_read(preds, f"{out}/predictions")
@@ -166,9 +179,7 @@ def fit_and_evaluate_points(spark: SparkSession, folder: str, out: str | None =
                             rows_per_bucket: int = splits.DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Training-set metrics of each dataset's depth-4 tree on its clean points."""
     out = out or run_folder(spark, "fit_and_evaluate_points")
-    points = read_table(spark, folder, "points")
-    clean, _ = clean_with_widths(points)
-    clean = _write_and_read(clean, f"{out}/clean_points")
+    clean, _ = store_checked_points(read_table(spark, folder, "points"), out)
     nodes = fit_dataset_trees(spark, clean, out, rows_per_bucket=rows_per_bucket,
                               clean_is_stored=True)
     return evaluate_fitted(clean, nodes, "dataset")
