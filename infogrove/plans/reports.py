@@ -37,6 +37,7 @@ def _search_args(spark: SparkSession, folder: str, rows_per_bucket: int) -> dict
 
 
 def labeled_points(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per point in the learner's form (id, features, target, weight), nothing repaired."""
     return pts.labeled_points(read_table(spark, folder, "points"))
 
 
@@ -61,67 +62,82 @@ def validate_points(spark: SparkSession, folder: str, out: str | None = None) ->
 
 
 def point_error_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Unusable points per dataset and first failed rule."""
     return pts.point_error_summary(read_table(spark, folder, "points"))
 
 
 def feature_width_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct points per dataset and features length, flagging the usual width."""
     return pts.feature_width_profile(read_table(spark, folder, "points"))
 
 
 def node_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, positive rows and the largest features length per dataset (weights ignored)."""
     return pts.node_stats(read_table(spark, folder, "points"))
 
 
 def leaf_decision(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each dataset's root would stop as a leaf, and its majority label."""
     return pts.leaf_decision(clean_points(spark, folder))
 
 
 def class_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Summed weight and row count per dataset and target over clean points."""
     return impurity.class_weights(clean_points(spark, folder))
 
 
 def class_weights_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Summed weight and row count per dataset, segment (as stored) and target."""
     return impurity.class_weights(clean_points(spark, folder), ["dataset", "segment"])
 
 
 def entropy(spark: SparkSession, folder: str) -> DataFrame:
+    """Weighted binary entropy of the target per dataset, in bits."""
     return impurity.entropy(clean_points(spark, folder))
 
 
 def entropy_all_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Weighted entropy over every observed target code per dataset."""
     return impurity.entropy_all_classes(read_table(spark, folder, "points"))
 
 
 def branch_entropy(spark: SparkSession, folder: str) -> DataFrame:
+    """Each segment's share-weighted term of the conditional entropy per dataset."""
     return impurity.branch_entropy(clean_points(spark, folder), "segment")
 
 
 def conditional_entropy_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Conditional entropy of the target given the segment per dataset."""
     return impurity.conditional_entropy(impurity.branch_entropy(clean_points(spark, folder)))
 
 
 def information_gain_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Entropy, conditional entropy given the segment, and their difference."""
     return impurity.information_gain(clean_points(spark, folder), "segment")
 
 
 def feature_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Class weights and rows per distinct value of every feature per dataset."""
     return splits.feature_distribution(clean_points(spark, folder))
 
 
 def split_candidates(spark: SparkSession, folder: str,
                      rows_per_bucket: int = splits.DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Class weights at or below and above every distinct feature value."""
     clean = clean_points(spark, folder)
     return splits.split_candidates(clean, ["dataset"], **_search_args(spark, folder, rows_per_bucket))
 
 
 def split_gains(spark: SparkSession, folder: str,
                 rows_per_bucket: int = splits.DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Entropy after each candidate split and its information gain."""
     clean = clean_points(spark, folder)
     return splits.split_gains(clean, ["dataset"], **_search_args(spark, folder, rows_per_bucket))
 
 
 def best_threshold(spark: SparkSession, folder: str,
                    rows_per_bucket: int = splits.DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Highest-gain threshold of each feature per dataset (the largest value included)."""
     clean = clean_points(spark, folder)
     return splits.best_threshold(clean, ["dataset"], **_search_args(spark, folder, rows_per_bucket))
 
@@ -138,11 +154,13 @@ def best_threshold_fixed_parent(spark: SparkSession, folder: str,
 
 def best_split(spark: SparkSession, folder: str,
                rows_per_bucket: int = splits.DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """The split a tree's root takes: best feature and threshold per dataset."""
     clean = clean_points(spark, folder)
     return splits.best_split(clean, ["dataset"], **_search_args(spark, folder, rows_per_bucket))
 
 
 def root_children_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, positives, weight and entropy of both children of each root split."""
     clean = clean_points(spark, folder)
     root = splits.best_split(clean, ["dataset"], **_search_args(
         spark, folder, splits.DEFAULT_ROWS_PER_BUCKET))
@@ -150,12 +168,15 @@ def root_children_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_candidate_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact number of threshold candidates of each feature per dataset."""
     return splits.candidate_counts(clean_points(spark, folder))
 
 
 def approx_candidate_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch estimate of the threshold candidates of each feature per dataset."""
     return splits.approx_candidate_counts(clean_points(spark, folder))
 
 
 def approx_best_threshold(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-best threshold per feature from quantile candidates, with its exact gain."""
     return splits.approx_best_threshold(clean_points(spark, folder))
