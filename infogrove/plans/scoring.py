@@ -10,7 +10,7 @@ from infogrove.plans.training import clean_with_widths
 from infogrove.session import run_folder
 from infogrove.sources.broadcast import bounded_broadcast
 from infogrove.sources.models import read_nodes, write_nodes
-from infogrove.sources.tables import read_table
+from infogrove.sources.tables import datasets_of, read_points_of, read_table
 from infogrove.sources.text import PARSED_LINES_CTE
 from infogrove.operators.points import CLEAN_POINTS_CTE
 
@@ -19,17 +19,22 @@ def _trees(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "trees")
 
 
+def _tree_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Points of the datasets that have stored trees (the filter reaches the scan)."""
+    return read_points_of(spark, folder, datasets_of(_trees(spark, folder)))
+
+
 def _distinct_points(spark: SparkSession, folder: str) -> DataFrame:
-    return pts.distinct_points(read_table(spark, folder, "points"))
+    return pts.distinct_points(_tree_points(spark, folder))
 
 
 def _clean_points(spark: SparkSession, folder: str) -> DataFrame:
-    return clean_with_widths(read_table(spark, folder, "points"))[0]
+    return clean_with_widths(_tree_points(spark, folder))[0]
 
 
 def checked_widths(spark: SparkSession, folder: str) -> DataFrame:
     """Width of each dataset that has clean points (for feature range checks)."""
-    return bounded_broadcast(pts.clean_widths(read_table(spark, folder, "points")))
+    return bounded_broadcast(pts.clean_widths(_tree_points(spark, folder)))
 
 
 def validate_trees(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from infogrove.operators import metrics, points as pts, routing, splits
 from infogrove.plans.trainer import DEFAULT_MAX_DEPTH, MAX_SUPPORTED_DEPTH, TreeSpec, fit_trees
 from infogrove.session import run_folder
 from infogrove.sources.broadcast import bounded_broadcast, local_table
-from infogrove.sources.tables import read_table
+from infogrove.sources.tables import datasets_of, read_points_of, read_table
 
 NODE_COLUMNS = ["node_id", "depth", "feature_index", "threshold", "value", "n_rows",
                 "n_positive", "gain"]
@@ -104,7 +104,8 @@ def checked_requests(requests: DataFrame, widths: DataFrame) -> DataFrame:
 
 
 def _request_inputs(spark: SparkSession, folder: str):
-    points = read_table(spark, folder, "points")
+    requested = datasets_of(read_table(spark, folder, "fit_requests"))
+    points = read_points_of(spark, folder, requested)
     clean, widths = clean_with_widths(points)
     requests = checked_requests(read_table(spark, folder, "fit_requests"),
                                 bounded_broadcast(pts.clean_widths(points, widths)))

@@ -85,3 +85,25 @@ def stream_table(spark: SparkSession, folder: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder.rstrip("/"))
+
+
+# Up to this many dataset names are pushed into a scan as an IN filter.
+MAX_PUSHED_DATASETS = 10_000
+
+
+def datasets_of(table: DataFrame, column: str = "dataset") -> list | None:
+    """Distinct values of ``column`` in a small table (trees, requests), or None when too many."""
+    rows = table.select(column).distinct().limit(MAX_PUSHED_DATASETS + 1).collect()
+    return None if len(rows) > MAX_PUSHED_DATASETS else [r[0] for r in rows]
+
+
+def read_points_of(spark: SparkSession, folder: str, datasets: list | None) -> DataFrame:
+    """The points table restricted to ``datasets`` (all of it for None).
+
+    The filter reaches the Parquet scan, so other feeds are never read past
+    row-group statistics nor shuffled.  Per-dataset results (widths, clean
+    points) are unchanged by it.
+    """
+    from pyspark.sql import functions as F
+    points = read_table(spark, folder, "points")
+    return points if datasets is None else points.where(F.col("dataset").isin(datasets))

@@ -41,3 +41,9 @@ def test_scan_prunes_columns_and_pushes_filters(spark, small):
     plan = plan_of(df)
     assert "PushedFilters: [IsNotNull(dataset), EqualTo(dataset,card_auth_risk)]" in plan
     assert "ReadSchema: struct<point_id:bigint,dataset:string,target:int>" in plan
+
+
+def test_tree_datasets_reach_the_points_scan(spark, small):
+    from infogrove.plans import scoring
+    plan = plan_of(scoring.predict(spark, small))
+    assert "PushedFilters: [In(dataset, [" in plan
