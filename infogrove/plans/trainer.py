@@ -26,8 +26,10 @@ Rules (each tree independently):
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -86,6 +88,38 @@ def _route_to_level(base: DataFrame, levels: list[list[tuple]], tree_key: str,
     return cur
 
 
+def _spec_text(specs: dict) -> str:
+    return json.dumps(sorted([str(k), s.max_depth, s.width, sorted(s.excluded)]
+                             for k, s in specs.items()))
+
+
+def _save_progress(spark: SparkSession, path: str, specs: dict, depth: int, nodes: list,
+                   levels: list, frontier: dict) -> None:
+    """Write the learner's driver-side state after a finished level (model-sized)."""
+    state = {"specs": _spec_text(specs), "depth": depth, "nodes": nodes, "levels": levels,
+             "frontier": [[k, n, sorted(u), r, p, w] for (k, n), (u, r, p, w) in frontier.items()]}
+    spark.createDataFrame([(depth, json.dumps(state))], "depth int, state string") \
+        .write.mode("overwrite").parquet(f"{path}/depth={depth}")
+
+
+def _load_progress(spark: SparkSession, path: str, specs: dict):
+    """The latest saved state for the same ``specs``, or None."""
+    try:
+        saved = spark.read.parquet(path).select("state").collect()
+    except AnalysisException:
+        return None
+    wanted = _spec_text(specs)
+    states = [json.loads(r["state"]) for r in saved]
+    states = [st for st in states if st["specs"] == wanted]
+    if not states:
+        return None
+    state = max(states, key=lambda st: st["depth"])
+    frontier = {(k, n): (frozenset(u), r, p, w) for k, n, u, r, p, w in state["frontier"]}
+    nodes = [tuple(x) for x in state["nodes"]]
+    levels = [[tuple(x) for x in level] for level in state["levels"]]
+    return state["depth"], nodes, levels, frontier
+
+
 def fit_trees(rows: DataFrame, specs: dict, tree_key: str, work_folder: str,
               rows_per_bucket: int = splits.DEFAULT_ROWS_PER_BUCKET,
               rows_are_stored: bool = False) -> DataFrame:
@@ -98,6 +132,9 @@ def fit_trees(rows: DataFrame, specs: dict, tree_key: str, work_folder: str,
     of recomputing their lineage; ``rows_are_stored`` says that ``rows`` is
     already a scan of such a table and needs no copy.
 
+    After each level the driver-side state is saved below ``work_folder``; a
+    rerun with the same folder and specs resumes after the last saved level.
+
     Returns the node table: ``tree_key, node_id, depth, feature_index,
     threshold, value, n_rows, n_positive, gain`` -- leaves carry ``value``,
     splits carry ``feature_index``, ``threshold`` and ``gain``.
@@ -108,25 +145,30 @@ def fit_trees(rows: DataFrame, specs: dict, tree_key: str, work_folder: str,
         if spec.max_depth > MAX_SUPPORTED_DEPTH:
             raise ValueError(f"tree {key!r}: depth {spec.max_depth} exceeds {MAX_SUPPORTED_DEPTH}")
 
+    progress = f"{work_folder}/progress"
+    resumed = _load_progress(spark, progress, specs)
     base = (rows.select(tree_key, "features", "target", "weight")
             .where(F.col(tree_key).isin(list(specs))))
     if not rows_are_stored:
         path = f"{work_folder}/rows"
-        base.write.mode("overwrite").parquet(path)
+        if resumed is None:
+            base.write.mode("overwrite").parquet(path)
         base = spark.read.parquet(path)
-
-    nodes: list[tuple] = []
-    levels: list[list[tuple]] = []
-    # Open nodes of the current level: (key, node_id) -> (used, n_rows, n_positive, weight).
-    frontier = {}
-    for row in (base.groupBy(tree_key)
-                .agg(F.count("*").alias("n_rows"),
-                     F.count_if(F.col("target") == 1).alias("n_positive"),
-                     F.sum("weight").alias("weight")).collect()):
-        key = row[tree_key]
-        frontier[(key, 1)] = (frozenset(specs[key].excluded), row["n_rows"],
-                              row["n_positive"], row["weight"])
-    depth = 0
+    if resumed is not None:
+        depth, nodes, levels, frontier = resumed
+    else:
+        nodes: list[tuple] = []
+        levels: list[list[tuple]] = []
+        # Open nodes of the current level: (key, node_id) -> (used, n_rows, n_positive, weight).
+        frontier = {}
+        for row in (base.groupBy(tree_key)
+                    .agg(F.count("*").alias("n_rows"),
+                         F.count_if(F.col("target") == 1).alias("n_positive"),
+                         F.sum("weight").alias("weight")).collect()):
+            key = row[tree_key]
+            frontier[(key, 1)] = (frozenset(specs[key].excluded), row["n_rows"],
+                                  row["n_positive"], row["weight"])
+        depth = 0
     while frontier:
         search, largest = [], 0
         for (key, node_id), (used, n_rows, n_pos, weight) in sorted(
@@ -168,6 +210,7 @@ def fit_trees(rows: DataFrame, specs: dict, tree_key: str, work_folder: str,
                                                 b["right_zeros"] + b["right_ones"])
         levels.append(level)
         depth += 1
+        _save_progress(spark, progress, specs, depth, nodes, levels, frontier)
 
     schema = T.StructType([T.StructField(tree_key, key_type), *NODE_FIELDS])
     return spark.createDataFrame(sorted(nodes, key=lambda r: (str(r[0]), r[1])), schema)

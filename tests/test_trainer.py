@@ -83,3 +83,23 @@ def test_invariances(spark):
             k //= 2
             path.append(base[k].feature_index)
         assert len(path) == len(set(path))
+
+
+def test_fit_resumes_from_saved_levels(spark):
+    import os
+    from infogrove.plans.trainer import TreeSpec, fit_trees
+    from infogrove.session import run_folder
+    from tests.helpers import points_df
+    rng = random.Random(2)
+    rows = [([float(rng.randint(0, 6)), float(rng.randint(0, 4)), rng.random()],
+             int(rng.random() < 0.5), 1.0) for _ in range(150)]
+    df = points_df(spark, rows)
+    work = run_folder(spark, "resume_test")
+    specs = {"d": TreeSpec(4, 3)}
+    full = sorted(map(tuple, fit_trees(df, specs, "dataset", work).collect()))
+    saved = sorted(os.listdir(f"{work}/progress".replace("file:", "")))
+    assert len([d for d in saved if d.startswith("depth=")]) >= 2
+    again = sorted(map(tuple, fit_trees(df, specs, "dataset", work).collect()))
+    assert again == full
+    other = sorted(map(tuple, fit_trees(df, {"d": TreeSpec(2, 3)}, "dataset", work).collect()))
+    assert other != full and max(r[2] for r in other) <= 2
