@@ -11,7 +11,7 @@ from infogrove.plans.training import _write_and_read
 from infogrove.session import run_folder
 from infogrove.sources import text
 from infogrove.sources.broadcast import bounded_broadcast
-from infogrove.sources.tables import read_table
+from infogrove.sources.tables import datasets_of, read_table
 
 
 def read_labeled_tsv(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,10 +75,13 @@ def train_and_evaluate(spark: SparkSession, folder: str, out: str | None = None,
 
 def score_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Score each parsed feed line with every stored tree of its dataset."""
+    trees = read_table(spark, folder, "trees")
     lines = read_table(spark, folder, "tsv_lines")
+    datasets = datasets_of(trees)
+    if datasets is not None:
+        lines = lines.where(F.col("dataset").isin(datasets))
     parsed = (text.parse_fields(lines)
               .where(~F.col("blank") & F.col("features").isNotNull())
               .select("line_id", "dataset", "features"))
-    trees = read_table(spark, folder, "trees")
     return (routing.predict_with_trees(parsed, trees)
             .select("line_id", "tree_id", "prediction"))
