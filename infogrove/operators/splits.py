@@ -6,10 +6,12 @@ Every distinct value of a feature is a candidate threshold; rows with a value
 1. ``feature_distribution``: explode the features and aggregate class weights
    per distinct value (a partial aggregate, so duplicates shrink map-side).
 2. ``split_candidates``: running sums of those weights in value order.  A plain
-   window would put all values of one (group, feature) in one task, so values
-   are first placed in ordered buckets (equi-depth bounds from a sample); the
-   window runs per bucket and each bucket adds the totals of the buckets before
-   it.  Bounds only balance the work -- the sums are exact either way.
+   window would put all values of one (group, feature) in one task, so when a
+   group is large, values are first placed in ordered buckets (about one bound
+   per ``rows_per_bucket`` values, taken from a fixed-rate sample, so a big
+   group gets many buckets and a small one none); the window runs per bucket
+   and each bucket adds the totals of the buckets before it.  Bounds only
+   balance the work -- the sums are exact either way.
 3. ``split_gains``: entropy after each split and the information gain.
 4. ``best_threshold`` / ``best_split``: argmax with the documented tie-breaks,
    computed as ``min_by`` aggregates (partial, shuffle-light).
