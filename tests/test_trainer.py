@@ -103,3 +103,17 @@ def test_fit_resumes_from_saved_levels(spark):
     assert again == full
     other = sorted(map(tuple, fit_trees(df, {"d": TreeSpec(2, 3)}, "dataset", work).collect()))
     assert other != full and max(r[2] for r in other) <= 2
+
+
+def test_partition_count_does_not_change_the_tree(spark):
+    from infogrove.plans.trainer import TreeSpec, fit_trees
+    from infogrove.session import run_folder
+    from tests.helpers import points_df
+    rng = random.Random(9)
+    rows = [([float(rng.randint(0, 8)), rng.random(), float(rng.randint(0, 2))],
+             int(rng.random() < 0.45), float(rng.randint(0, 2))) for _ in range(200)]
+    df = points_df(spark, rows)
+    trees = [sorted(map(tuple, fit_trees(df.repartition(n), {"d": TreeSpec(4, 3)}, "dataset",
+                                         run_folder(spark, "partitions_test")).collect()))
+             for n in (1, 7)]
+    assert trees[0] == trees[1]
