@@ -47,3 +47,13 @@ def test_tree_datasets_reach_the_points_scan(spark, small):
     from infogrove.plans import scoring
     plan = plan_of(scoring.predict(spark, small))
     assert "PushedFilters: [In(dataset, [" in plan
+
+
+def test_command_line_finds_every_job():
+    import pytest
+    from infogrove.__main__ import find_job
+    from infogrove.plans import reports, training
+    assert find_job("fit_tree") is training.fit_tree
+    assert find_job("best_split") is reports.best_split
+    with pytest.raises(SystemExit):
+        find_job("no_such_job")
