@@ -46,7 +46,8 @@ def multiclass_entropy(weights: DataFrame, keys: list[str]) -> DataFrame:
     The input is already aggregated, so the window over a group sees one row
     per class.
     """
-    share = F.try_divide(F.col("class_weight"), F.sum("class_weight").over(Window.partitionBy(*keys)))
+    group_weight = F.sum("class_weight").over(Window.partitionBy(*keys))
+    share = F.try_divide(F.col("class_weight"), group_weight)
     return (weights.withColumn("p", share)
             .groupBy(*keys)
             .agg(F.count("*").cast("int").alias("n_classes"),

@@ -36,9 +36,9 @@ def precision_recall(counts: DataFrame, keys: list[str], keep_counts: bool = Tru
     tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
     counted = [c for c in ("n_rows", "tp", "fp", "tn", "fn") if c in counts.columns]
     cols = [*keys, *counted] if keep_counts else [*keys]
-    return counts.select(*cols,
-                         F.try_divide(tp.cast("double"), (tp + fp).cast("double")).alias("precision"),
-                         F.try_divide(tp.cast("double"), (tp + fn).cast("double")).alias("recall"))
+    precision = F.try_divide(tp.cast("double"), (tp + fp).cast("double"))
+    recall = F.try_divide(tp.cast("double"), (tp + fn).cast("double"))
+    return counts.select(*cols, precision.alias("precision"), recall.alias("recall"))
 
 
 def classification_metrics(pairs: DataFrame, keys: list[str], target: str = "target",

@@ -125,7 +125,8 @@ def split_candidates(spark: SparkSession, folder: str,
                      rows_per_bucket: int = splits.DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Class weights at or below and above every distinct feature value."""
     clean = clean_points(spark, folder)
-    return splits.split_candidates(clean, ["dataset"], **_search_args(spark, folder, rows_per_bucket))
+    args = _search_args(spark, folder, rows_per_bucket)
+    return splits.split_candidates(clean, ["dataset"], **args)
 
 
 def split_gains(spark: SparkSession, folder: str,

@@ -75,7 +75,8 @@ def _route_to_level(base: DataFrame, levels: list[list[tuple]], tree_key: str,
     Rows that stopped at a leaf on an earlier level are dropped by the inner joins.
     """
     spark = base.sparkSession
-    schema = T.StructType([T.StructField(tree_key, key_type), T.StructField("node_id", T.LongType()),
+    schema = T.StructType([T.StructField(tree_key, key_type),
+                           T.StructField("node_id", T.LongType()),
                            T.StructField("_fi", T.IntegerType()),
                            T.StructField("_thr", T.DoubleType())])
     cur = base.withColumn("node_id", F.lit(1).cast("long"))
