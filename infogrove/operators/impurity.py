@@ -7,7 +7,7 @@ any other group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from infogrove.functions.columns import binary_entropy, plogp
@@ -21,6 +21,20 @@ def class_weights(clean: DataFrame, keys: list[str] | None = None) -> DataFrame:
             .agg(F.sum("weight").alias("class_weight"), F.count("*").alias("n_rows")))
 
 
+def utc_month(ts) -> Column:
+    """``yyyy-MM`` of a timestamp in UTC, whatever the session time zone."""
+    return F.date_format(F.convert_timezone(None, F.lit("UTC"), ts), "yyyy-MM")
+
+
+def class_weights_by_month(clean: DataFrame, time_col: str = "observed_at",
+                           keys: list[str] | None = None) -> DataFrame:
+    """Class weights and rows per (``keys``, UTC month of ``time_col``, target)."""
+    keys = keys or ["dataset"]
+    return (clean.withColumn("month", utc_month(F.col(time_col)))
+            .groupBy(*keys, "month", "target")
+            .agg(F.sum("weight").alias("class_weight"), F.count("*").alias("n_rows")))
+
+
 def class_sums(clean: DataFrame, keys: list[str]) -> DataFrame:
     """Per group: weight of target 0 (``zeros``), of target 1 (``ones``), and row counts."""
     target, weight = F.col("target"), F.col("weight")
@@ -148,3 +162,8 @@ INFORMATION_GAIN_BY_SEGMENT_SQL = ("WITH e AS (" + ENTROPY_SQL + "), c AS ("
                                    + CONDITIONAL_ENTROPY_BY_SEGMENT_SQL + """)
 SELECT dataset, e.entropy, c.conditional_entropy, e.entropy - c.conditional_entropy AS gain
 FROM e JOIN c USING (dataset)""")
+
+CLASS_WEIGHTS_BY_MONTH_SQL = ("WITH" + CLEAN_POINTS_CTE + """
+SELECT dataset, strftime(timezone('UTC', observed_at), '%Y-%m') AS month, target,
+       sum(weight) AS class_weight, count(*) AS n_rows
+FROM clean GROUP BY 1, 2, 3""")

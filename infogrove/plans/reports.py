@@ -91,6 +91,11 @@ def class_weights_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     return impurity.class_weights(clean_points(spark, folder), ["dataset", "segment"])
 
 
+def class_weights_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Class weights per dataset, UTC month of observation and target: a feed's label mix over time."""
+    return impurity.class_weights_by_month(clean_points(spark, folder))
+
+
 def entropy(spark: SparkSession, folder: str) -> DataFrame:
     """Weighted binary entropy of the target per dataset, in bits."""
     return impurity.entropy(clean_points(spark, folder))

@@ -30,6 +30,8 @@ CASES = {
     "class_weights": (reports.class_weights, impurity.CLASS_WEIGHTS_SQL),
     "class_weights_by_segment": (reports.class_weights_by_segment,
                                  impurity.CLASS_WEIGHTS_BY_SEGMENT_SQL),
+    "class_weights_by_month": (reports.class_weights_by_month,
+                               impurity.CLASS_WEIGHTS_BY_MONTH_SQL),
     "entropy": (reports.entropy, impurity.ENTROPY_SQL),
     "entropy_all_classes": (reports.entropy_all_classes, impurity.ENTROPY_ALL_CLASSES_SQL),
     "branch_entropy": (reports.branch_entropy, impurity.BRANCH_ENTROPY_SQL),

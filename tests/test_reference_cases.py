@@ -198,3 +198,20 @@ def test_text_files_round_trip(spark):
     assert rows == [(0, [-1.0, 3.0], 1.0), (1, [0.5, 2.0], 1.0)]
     assert [(r.line, r.reason) for r in bad.collect()] == [("1\tabc", "bad_feature")]
     assert all(r.file_name.endswith("chunk-1.tsv") for r in good.collect())
+
+
+def test_month_is_utc_whatever_the_session_zone(spark):
+    import datetime
+    utc = datetime.timezone.utc
+    df = spark.createDataFrame(
+        [("d", 0, 1.0, datetime.datetime(2026, 1, 31, 23, 30, tzinfo=utc)),
+         ("d", 1, 2.0, datetime.datetime(2026, 2, 1, 0, 30, tzinfo=utc))],
+        "dataset string, target int, weight double, observed_at timestamp")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ["UTC", "America/New_York", "Asia/Tokyo"]:
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            got = {(r.month, r.target) for r in impurity.class_weights_by_month(df).collect()}
+            assert got == {("2026-01", 0), ("2026-02", 1)}, zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
