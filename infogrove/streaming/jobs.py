@@ -250,6 +250,8 @@ def streaming_confusion_counts(spark: SparkSession, folder: str, out: str | None
     key's answer changes, the micro-batch retracts the old (target, answer)
     pair and adds the new one; the counts are versioned per batch, each version
     built from the one before, so a replayed batch rebuilds the same version.
+    Labels (one target per point) are taken from the points table when the
+    job first starts and kept in ``<out>/labels`` for later restarts.
     """
     out = out or run_folder(spark, "streaming_confusion_counts")
     labels_path = f"{out}/labels"

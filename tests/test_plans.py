@@ -57,3 +57,15 @@ def test_command_line_finds_every_job():
     assert find_job("best_split") is reports.best_split
     with pytest.raises(SystemExit):
         find_job("no_such_job")
+
+
+def test_broadcast_guard_falls_back_beyond_its_bound(spark):
+    from infogrove.sources.broadcast import bounded_broadcast, local_table
+    df = spark.range(5).withColumnRenamed("id", "k")
+    assert bounded_broadcast(df, max_rows=2) is df
+    small = bounded_broadcast(df, max_rows=10)
+    assert sorted(r.k for r in small.collect()) == list(range(5))
+    big = spark.range(100).withColumnRenamed("id", "k")
+    plan = plan_of(big.join(bounded_broadcast(df, max_rows=10), "k"))
+    assert "BroadcastHashJoin" in plan
+    assert local_table(spark, [(1,), (2,)], "k long", max_rows=1).count() == 2

@@ -54,3 +54,17 @@ def test_bounded_copy_state_gives_the_same_result(spark, odd):
     result = jobs.streaming_class_weights(spark, odd, out, copy_horizon="3650 days")
     expected = reports.class_weights(spark, odd)
     assert table(result.select(*expected.columns).collect()) == table(expected.collect())
+
+
+def test_stream_quarantine_equals_batch(spark, odd):
+    from infogrove.sources import text
+    from infogrove.sources.tables import read_table
+    scratch, files, stage = staged_copy(spark, odd, "tsv_lines", 3)
+    out = f"{scratch}/out"
+    for f in files:
+        shutil.copy(f, stage)
+    jobs.streaming_load_labeled_text(spark, odd, out, max_files_per_trigger=1,
+                                     stream_folder=os.path.dirname(stage))
+    got = spark.read.parquet(f"{out}/quarantine").drop("batch_id")
+    expected = text.bad_lines(text.parse_fields(read_table(spark, odd, "tsv_lines")))
+    assert table(got.select(*expected.columns).collect()) == table(expected.collect())
