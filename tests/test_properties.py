@@ -108,3 +108,41 @@ def test_routing_matches_python(spark, nodes, rows):
     got = {r.row_id: (r.leaf_id, r.prediction)
            for r in routing.route(data, tree, ["tree_id"], 5).collect()}
     assert got == {i: route_python(nodes, r) for i, r in enumerate(rows)}
+
+
+def best_threshold_python(rows, feature):
+    from tests.brute_force import side_entropy
+    w_all, h_all = side_entropy(rows)
+    best = None
+    for v in sorted({r[0][feature] + 0.0 for r in rows}):
+        left = [r for r in rows if r[0][feature] <= v]
+        right = [r for r in rows if r[0][feature] > v]
+        wl, hl = side_entropy(left)
+        wr, hr = side_entropy(right)
+        gain = h_all - (wl * hl + wr * hr) / (wl + wr) if wl + wr > 0 else None
+        key = (-round(gain, 12) if gain is not None else 0.0, v)
+        if best is None or key < best[0]:
+            best = (key, v, gain)
+    return best[1], best[2]
+
+
+point = st.tuples(st.lists(st.sampled_from([-2.0, -0.0, 0.0, 1.0, 1.5, 4.0]), min_size=2,
+                           max_size=2),
+                  st.sampled_from([0, 1]), st.sampled_from([0.5, 1.0, 3.0]))
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(groups=st.lists(st.lists(point, min_size=1, max_size=12), min_size=1, max_size=3))
+def test_best_threshold_matches_python(spark, groups):
+    from infogrove.operators import splits
+    data = [(f"d{i}", f, t, w) for i, rows in enumerate(groups) for f, t, w in rows]
+    df = spark.createDataFrame(data, "dataset string, features array<double>, target int, "
+                                     "weight double")
+    got = {(r.dataset, r.feature_index): (r.threshold, r.gain)
+           for r in splits.best_threshold(df).collect()}
+    for i, rows in enumerate(groups):
+        for feature in range(2):
+            threshold, gain = best_threshold_python(rows, feature)
+            g_threshold, g_gain = got[(f"d{i}", feature)]
+            assert g_threshold == threshold
+            assert (g_gain is None and gain is None) or abs(g_gain - gain) < 1e-9
