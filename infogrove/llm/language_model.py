@@ -63,9 +63,11 @@ def windows_of(ids: np.ndarray, sizes: np.ndarray, start_id: int) -> tuple[np.nd
 def code_texts(batches: Iterator[pd.DataFrame], tokenizer: str) -> Iterator[pd.DataFrame]:
     """Split a partition into blocks of texts that share a list of words.
 
-    Gives three kinds of rows: ``doc`` (the numbers of its words), ``word`` (its
-    number, text, token ids, and how often the block's training texts have it)
-    and ``windows`` (token windows to train on).
+    Gives five kinds of rows: ``doc`` (the numbers of its words), ``word`` (its
+    number, text, and how often the block's training texts have it), ``list``
+    (token ids of all words of the block, and how many each has), ``tokens`` (how
+    often the training texts have each token) and ``windows`` (token windows to
+    train on).
     """
     encoding, part, nth = byte_pair_encoding(tokenizer), TaskContext.get().partitionId(), 0
     words, docs, size = Words({END: 0}), [], 0
@@ -87,11 +89,14 @@ def code_texts(batches: Iterator[pd.DataFrame], tokenizer: str) -> Iterator[pd.D
             yield pd.DataFrame({"kind": "windows", "block": block, "ids": [windows.tobytes()]})
         yield pd.DataFrame({"kind": "doc", "block": block, "doc_id": [d for d, _, _ in docs],
                             "held_out": [h for _, h, _ in docs], "ids": [c.astype("<i4").tobytes() for _, _, c in docs]})
+        tokens = np.bincount(flat, np.repeat(counts, lengths), encoding.n_vocab).astype("<i8")
+        yield pd.DataFrame({"kind": "tokens", "block": block, "ids": [tokens.tobytes()]})
+        yield pd.DataFrame({"kind": "list", "block": block, "ids": [flat.astype("<u2").tobytes()],
+                            "word": [lengths.astype("<i4").tobytes()]})
         texts = list(words)
         for i in range(0, len(texts), 50_000):
             yield pd.DataFrame({"kind": "word", "block": block, "code": range(i, min(i + 50_000, len(texts))),
-                                "word": texts[i:i + 50_000], "n": counts[i:i + 50_000],
-                                "ids": [x.astype("<u2").tobytes() for x in ids[i:i + 50_000]]})
+                                "word": texts[i:i + 50_000], "n": counts[i:i + 50_000]})
 
     columns = ["kind", "block", "doc_id", "held_out", "code", "word", "n", "ids"]
     for batch in batches:
@@ -276,29 +281,30 @@ def score_texts(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).withColumn(
         "held_out", F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0, F.lit(False)))
     coded = stored(texts.mapInPandas(lambda batches: code_texts(batches, path), CODED), "coded_texts")
-    words = coded.where("kind = 'word'").select("block", "code", "word", "n", "ids")
-    counts = stored(words.groupBy("word").agg(F.sum("n").alias("total"), F.first("ids").alias("ids")).where("total > 0"),
-                    "word_counts")
+    words = coded.where("kind = 'word'").select("block", "code", "word", "n")
+    counts = stored(words.where("n > 0").groupBy("word").agg(F.sum("n").alias("total")), "word_counts")
     total, distinct = counts.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count(F.lit(1))).first()
     vocabulary = byte_pair_encoding(path).n_vocab
 
     def tokens_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found = np.zeros(vocabulary)
+        found = np.zeros(vocabulary, np.int64)
         for batch in batches:
-            lengths = batch["ids"].map(len).to_numpy() // 2
-            found += np.bincount(np.frombuffer(b"".join(batch["ids"]), "<u2"), np.repeat(batch["total"], lengths), vocabulary)
+            for counted in batch["ids"]:
+                found += np.frombuffer(counted, "<i8")
         seen = np.flatnonzero(found)
-        yield pd.DataFrame({"token": seen, "n": found[seen].astype(np.int64)})
+        yield pd.DataFrame({"token": seen, "n": found[seen]})
 
-    found = summed(counts.select("total", "ids").mapInPandas(tokens_of, "token bigint, n bigint"), ["token"])
+    found = summed(coded.where("kind = 'tokens'").select("ids").mapInPandas(tokens_of, "token bigint, n bigint"), ["token"])
     tokens = np.bincount(found["token"].to_numpy(np.int64), found["n"].to_numpy(float), vocabulary)
     model = docs.sparkSession.sparkContext.broadcast(
         train_model(tokens, coded.where("kind = 'windows'").select("ids")))
 
     def score(own: pd.DataFrame, listed: pd.DataFrame) -> pd.DataFrame:
-        listed = listed.sort_values("code")
-        flat = np.frombuffer(b"".join(listed["ids"]), "<u2")
-        lengths, known = listed["ids"].map(len).to_numpy() // 2, listed["total"].to_numpy(float)
+        words_list = own[own["kind"] == "list"].iloc[0]
+        own = own[own["kind"] == "doc"]
+        flat, lengths = np.frombuffer(words_list["codes"], "<u2"), np.frombuffer(words_list["lengths"], "<i4").astype(np.int64)
+        known = np.zeros(len(lengths))
+        known[listed["code"]] = listed["total"]
         plain = np.log10((known + SMOOTHING) / (total + SMOOTHING * (distinct + 1)))
         rows = []
         for i in range(0, len(own), 200):
@@ -313,17 +319,18 @@ def score_texts(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
                 scores[np.arange(STEP) >= valid[j:j + BATCH, None]] = 0
                 sums += np.bincount(text[j:j + BATCH], scores.sum(axis=1), len(part))
             rows.append(pd.DataFrame({
-                "doc_id": part["doc_id"], "held_out": part["held_out"], "n_tokens": [len(c) for c in codes],
+                "doc_id": part["doc_id"], "held_out": part["held_out"].astype(bool), "n_tokens": [len(c) for c in codes],
                 "n_known": np.add.reduceat((known > 0)[joined].astype(np.int64), starts), "train_tokens": total,
                 "base_score": np.add.reduceat(plain[joined], starts), "score": sums / np.log(10)}))
         return pd.concat(rows) if rows else pd.DataFrame(columns=[c.split()[0] for c in schema.split(", ")])
 
     schema = ("doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
               "base_score double, score double")
-    counted = words.join(counts.select("word", "total"), "word", "left").select(
-        "block", "code", "ids", F.coalesce("total", F.lit(0)).alias("total"))
-    texts = coded.where("kind = 'doc'").select(F.col("block").alias("own_block"), "doc_id", "held_out",
-                                               F.col("ids").alias("codes"))
+    counted = words.join(counts.select("word", "total"), "word").select(
+        "block", "code", "total")
+    texts = coded.where("kind in ('doc', 'list')").select(
+        F.col("block").alias("own_block"), "kind", "doc_id", "held_out", F.col("ids").alias("codes"),
+        F.col("word").alias("lengths"))
     return texts.groupBy("own_block").cogroup(
         counted.groupBy("block")).applyInPandas(score, schema)
 

@@ -29,7 +29,7 @@ def tree_depth(nodes: DataFrame) -> int:
 
 
 def route(rows: DataFrame, nodes: DataFrame, keys: list[str], steps: int,
-          features: str = "features", small_nodes: bool = False) -> DataFrame:
+          features: str = "features") -> DataFrame:
     """Route ``rows`` through the tree their ``keys`` name.
 
     Adds ``leaf_id`` -- the first node on the route whose ``feature_index`` is
@@ -42,7 +42,7 @@ def route(rows: DataFrame, nodes: DataFrame, keys: list[str], steps: int,
                          F.col("feature_index").alias("_fi"),
                          F.col("threshold").alias("_thr"), F.col("value").alias("_val"),
                          F.lit(True).alias("_hit")).dropDuplicates([*keys, "_node"])
-    table = table if small_nodes else bounded_broadcast(table)
+    table = bounded_broadcast(table)
     out_cols = [c for c in rows.columns]
     cur = (rows.withColumn("_node", F.lit(1).cast("long"))
            .withColumn("leaf_id", F.lit(None).cast("long"))

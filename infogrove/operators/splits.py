@@ -32,7 +32,7 @@ from infogrove.functions.columns import (
 )
 from infogrove.operators.impurity import class_sums
 from infogrove.operators.points import CLEAN_POINTS_CTE
-from infogrove.sources.broadcast import bounded_broadcast, rows_within
+from infogrove.sources.broadcast import bounded_broadcast
 
 # Target number of distinct values per running-sum window partition.
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
@@ -303,57 +303,30 @@ def candidate_counts(rows: DataFrame, keys: list[str] | None = None) -> DataFram
 
 
 def approx_candidate_counts(rows: DataFrame, keys: list[str] | None = None,
-                            rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct values per feature from a HyperLogLog sketch (no shuffle of values)."""
+                            log_entries: int = 14) -> DataFrame:
+    """Estimated distinct values per feature from a theta sketch (no shuffle of values).
+
+    Up to ``2**log_entries`` distinct values the sketch holds their hashes and
+    the count is exact; beyond, its standard error is below one percent.
+    """
     keys = keys or ["dataset"]
     return (exploded_features(rows, keys)
             .groupBy(*keys, "feature_index")
-            .agg(F.approx_count_distinct("value", rsd).cast("double").alias("approx_candidates"),
+            .agg(F.theta_sketch_estimate(F.theta_sketch_agg("value", log_entries))
+                 .cast("double").alias("approx_candidates"),
                  F.count("*").alias("n_rows")))
 
 
-def approx_best_threshold(rows: DataFrame, keys: list[str] | None = None,
-                          n_candidates: int = 1000, accuracy: int = 10_000) -> DataFrame:
-    """A near-best threshold per feature from quantile candidates, with its exact gain.
+def approx_best_threshold(rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """A threshold per feature whose gain is within 0.01 of the best, with its exact gain.
 
-    Candidates are approximate quantiles of each feature (observed values).
-    Every row is then counted into the bucket of the first candidate at or
-    above its value, so the class weights at each candidate -- and the gain --
-    are exact; only the candidate set is reduced.  The feature's largest value
-    is never chosen, as its right side is empty.
+    A few rare or heavy values can decide the gain, so no fixed set of quantiles
+    keeps that bound.  The exact search does: it first sums rows per distinct
+    value and never carries candidate lists.
     """
     keys = keys or ["dataset"]
-    grp = [*keys, "feature_index"]
-    values = exploded_features(rows, keys)
-    probs = [i / n_candidates for i in range(1, n_candidates + 1)]
-    cands = bounded_broadcast(
-        values.groupBy(*grp)
-        .agg(F.array_distinct(F.percentile_approx("value", probs, accuracy)).alias("cands"))
-        .withColumn("coarse", F.filter("cands", lambda b, i: i % BOUND_CHUNK == BOUND_CHUNK - 1)),
-        rows_within(16 * n_candidates + 64))
-    target, weight = F.col("target"), F.col("weight")
-    per_bucket = (values.join(cands, grp)
-                  .withColumn("bucket", bucket_of(F.col("value"), F.col("cands"), F.col("coarse")))
-                  .groupBy(*grp, "bucket")
-                  .agg(F.sum(F.when(target == 0, weight).otherwise(F.lit(0.0))).alias("zeros_weight"),
-                       F.sum(F.when(target == 1, weight).otherwise(F.lit(0.0))).alias("ones_weight"),
-                       F.count("*").alias("n_rows"),
-                       F.first("cands").alias("cands")))
-    ran = _running(per_bucket, grp, "bucket")
-    whole = Window.partitionBy(*grp)
-    table = ran.select(
-        *grp, F.col("bucket"),
-        F.element_at("cands", F.col("bucket") + 1).alias("threshold"),
-        F.col("run_zeros").alias("left_zeros"), F.col("run_ones").alias("left_ones"),
-        F.col("run_rows").alias("left_rows"),
-        F.sum("zeros_weight").over(whole).alias("total_zeros"),
-        F.sum("ones_weight").over(whole).alias("total_ones"),
-        F.sum("n_rows").over(whole).alias("total_rows"))
-    gains = scored(with_right_side(table.where(F.col("threshold").isNotNull())))
-    best = F.min_by(F.struct("threshold", "gain"),
-                    F.struct((-gain_key(F.col("gain"))).alias("g"), F.col("threshold").alias("t")))
-    return (gains.where(F.col("right_rows") > 0).groupBy(*grp).agg(best.alias("b"))
-            .select(*grp, F.col("b.threshold").alias("threshold"), F.col("b.gain").alias("gain")))
+    gains = scored(candidate_table(rows, keys)).where(F.col("right_rows") > 0)
+    return top_threshold(gains, keys).drop("n_candidates")
 
 
 def side_of(features: Column, feature_index: Column, threshold: Column) -> Column:

@@ -27,6 +27,7 @@ Rules (each tree independently):
 from __future__ import annotations
 
 import json
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -94,24 +95,30 @@ def _spec_text(specs: dict) -> str:
                              for k, s in specs.items()))
 
 
-def _save_progress(spark: SparkSession, path: str, specs: dict, depth: int, nodes: list,
+def _fingerprint(rows: DataFrame) -> str:
+    """Identifies a set of rows whatever their order: their number and the sum of their hashes."""
+    part = F.pmod(F.xxhash64(*rows.columns), F.lit(1 << 30))
+    return "-".join(str(v) for v in rows.agg(F.count("*"), F.sum(part)).first())
+
+
+def _save_progress(spark: SparkSession, path: str, specs: dict, data: str, depth: int, nodes: list,
                    levels: list, frontier: dict) -> None:
     """Write the learner's driver-side state after a finished level (model-sized)."""
-    state = {"specs": _spec_text(specs), "depth": depth, "nodes": nodes, "levels": levels,
+    state = {"specs": _spec_text(specs), "data": data, "depth": depth, "nodes": nodes, "levels": levels,
              "frontier": [[k, n, sorted(u), r, p, w] for (k, n), (u, r, p, w) in frontier.items()]}
     spark.createDataFrame([(depth, json.dumps(state))], "depth int, state string") \
         .write.mode("overwrite").parquet(f"{path}/depth={depth}")
 
 
-def _load_progress(spark: SparkSession, path: str, specs: dict):
-    """The latest saved state for the same ``specs``, or None."""
+def _load_progress(spark: SparkSession, path: str, specs: dict, data: str):
+    """The latest saved state for the same ``specs`` and rows, or None."""
     try:
         saved = spark.read.parquet(path).select("state").collect()
     except AnalysisException:
         return None
     wanted = _spec_text(specs)
     states = [json.loads(r["state"]) for r in saved]
-    states = [st for st in states if st["specs"] == wanted]
+    states = [st for st in states if st["specs"] == wanted and st.get("data") == data]
     if not states:
         return None
     state = max(states, key=lambda st: st["depth"])
@@ -134,7 +141,7 @@ def fit_trees(rows: DataFrame, specs: dict, tree_key: str, work_folder: str,
     already a scan of such a table and needs no copy.
 
     After each level the driver-side state is saved below ``work_folder``; a
-    rerun with the same folder and specs resumes after the last saved level.
+    rerun with the same folder, specs and rows resumes after the last saved level.
 
     Returns the node table: ``tree_key, node_id, depth, feature_index,
     threshold, value, n_rows, n_positive, gain`` -- leaves carry ``value``,
@@ -142,19 +149,15 @@ def fit_trees(rows: DataFrame, specs: dict, tree_key: str, work_folder: str,
     """
     spark: SparkSession = rows.sparkSession
     key_type = _key_type(rows, tree_key)
-    for key, spec in specs.items():
-        if spec.max_depth > MAX_SUPPORTED_DEPTH:
-            raise ValueError(f"tree {key!r}: depth {spec.max_depth} exceeds {MAX_SUPPORTED_DEPTH}")
-
     progress = f"{work_folder}/progress"
-    resumed = _load_progress(spark, progress, specs)
     base = (rows.select(tree_key, "features", "target", "weight")
             .where(F.col(tree_key).isin(list(specs))))
     if not rows_are_stored:
-        path = f"{work_folder}/rows"
-        if resumed is None:
-            base.write.mode("overwrite").parquet(path)
+        path = f"{work_folder}/rows-{uuid.uuid4().hex}"
+        base.write.parquet(path)
         base = spark.read.parquet(path)
+    data = _fingerprint(base)
+    resumed = _load_progress(spark, progress, specs, data)
     if resumed is not None:
         depth, nodes, levels, frontier = resumed
     else:
@@ -194,6 +197,8 @@ def fit_trees(rows: DataFrame, specs: dict, tree_key: str, work_folder: str,
             routed.join(open_nodes, [tree_key, "node_id"]), [tree_key, "node_id"],
             excluded="used", rows_per_bucket=splits.bucket_target(largest, rows_per_bucket),
             child_stats=True).collect()}
+        if depth >= MAX_SUPPORTED_DEPTH and best:
+            raise ValueError(f"trees deeper than {MAX_SUPPORTED_DEPTH} splits have no node ids left")
         level = []
         for key, node_id, used, n_rows, n_pos in search:
             b = best.get((key, node_id))
@@ -211,7 +216,7 @@ def fit_trees(rows: DataFrame, specs: dict, tree_key: str, work_folder: str,
                                                 b["right_zeros"] + b["right_ones"])
         levels.append(level)
         depth += 1
-        _save_progress(spark, progress, specs, depth, nodes, levels, frontier)
+        _save_progress(spark, progress, specs, data, depth, nodes, levels, frontier)
 
     schema = T.StructType([T.StructField(tree_key, key_type), *NODE_FIELDS])
     return spark.createDataFrame(sorted(nodes, key=lambda r: (str(r[0]), r[1])), schema)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from infogrove.operators import metrics, points as pts, routing, splits
-from infogrove.plans.trainer import DEFAULT_MAX_DEPTH, MAX_SUPPORTED_DEPTH, TreeSpec, fit_trees
+from infogrove.plans.trainer import DEFAULT_MAX_DEPTH, TreeSpec, fit_trees
 from infogrove.session import run_folder
 from infogrove.sources.broadcast import bounded_broadcast, local_table
 from infogrove.sources.tables import datasets_of, read_points_of, read_table
@@ -83,7 +83,7 @@ def fit_tree(spark: SparkSession, folder: str, out: str | None = None,
 
 
 # Reasons a training request is turned down.
-REQUEST_REJECTIONS = ("no_clean_points", "excluded_out_of_range", "depth_too_large")
+REQUEST_REJECTIONS = ("no_clean_points", "excluded_out_of_range")
 
 
 def checked_requests(requests: DataFrame, widths: DataFrame) -> DataFrame:
@@ -99,7 +99,6 @@ def checked_requests(requests: DataFrame, widths: DataFrame) -> DataFrame:
                     excluded.alias("excluded"), width,
                     F.when(width.isNull(), F.lit("no_clean_points"))
                     .when(bad_index, F.lit("excluded_out_of_range"))
-                    .when(depth > MAX_SUPPORTED_DEPTH, F.lit("depth_too_large"))
                     .alias("reason")))
 
 
@@ -163,14 +162,15 @@ def fit_and_score(spark: SparkSession, folder: str, out: str | None = None,
     """Fit a tree per dataset, score every distinct point of it and write the predictions.
 
     Points that failed validation are scored too: missing, null or NaN
-    features go left.
+    features go left.  Datasets without a clean point get no tree and no rows.
     """
     out = out or run_folder(spark, "fit_and_score")
     clean, checked = store_checked_points(read_table(spark, folder, "points"), out)
     nodes = _write_and_read(fit_dataset_trees(spark, clean, out, rows_per_bucket=rows_per_bucket,
                                               clean_is_stored=True), f"{out}/trees")
     steps = routing.tree_depth(nodes) + 1
-    scored = routing.route(checked.select("point_id", "dataset", "features"),
+    fitted = bounded_broadcast(nodes.where("node_id = 1").select("dataset"))
+    scored = routing.route(checked.select("point_id", "dataset", "features").join(fitted, "dataset", "left_semi"),
                            nodes, ["dataset"], steps)
     preds = scored.select("point_id", "dataset", "prediction")
     return _write_and_read(preds, f"{out}/predictions")
@@ -196,14 +196,6 @@ def evaluate_fitted(rows: DataFrame, nodes: DataFrame, key: str) -> DataFrame:
             .select(key, "n_rows", "n_nodes", "tp", "fp", "tn", "fn", "precision", "recall"))
 
 
-NODE_SCHEMA = T.StructType([T.StructField("dataset", T.StringType()),
-                            *[T.StructField(c, t) for c, t in [
-                                ("node_id", T.LongType()), ("depth", T.IntegerType()),
-                                ("feature_index", T.IntegerType()), ("threshold", T.DoubleType()),
-                                ("value", T.IntegerType()), ("n_rows", T.LongType()),
-                                ("n_positive", T.LongType()), ("gain", T.DoubleType())]]])
-
-
 def feature_gain_profile(spark: SparkSession, folder: str, out: str | None = None,
                          rows_per_bucket: int = splits.DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """How each dataset's fitted depth-4 tree uses its features.

@@ -7,6 +7,8 @@ the same folder.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -62,31 +64,23 @@ SCHEMAS = {
 }
 
 
+LIBRARY_FOLDER = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from ``folder`` with its declared schema."""
+    # Python workers import the library from where the driver did, unless told otherwise.
+    spark.sparkContext.environment.setdefault("PYTHONPATH", LIBRARY_FOLDER)
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(folder, name))
 
 
-def stream_table(spark: SparkSession, folder: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read table ``name`` under ``folder`` as a file stream with its declared schema.
-
-    New Parquet files that match ``<name>.parquet`` (a file, or the files of a
-    folder of that name) are picked up as they land.
-    """
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder.rstrip("/"))
-
-
 # Up to this many dataset names are pushed into a scan as an IN filter.
 MAX_PUSHED_DATASETS = 10_000
 

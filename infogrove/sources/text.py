@@ -27,25 +27,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Target field: optional sign and decimal digits.
-TARGET_PATTERN = r"^[+-]?[0-9]+$"
+TARGET_PATTERN = r"^[+-]?[0-9]+\z"
 # Feature field: a decimal number with optional exponent, or a special value.
 FEATURE_PATTERN = (r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
-                   r"|(?i:nan|inf|infinity))$")
+                   r"|(?i:nan|inf|infinity))\z")
 
 LINE_REASONS = ("bad_target", "no_features", "bad_feature")
 
 
 def parse_number(field: Column) -> Column:
     """A trimmed, already validated feature field as a double (special values spelled out)."""
-    return (F.when(field.rlike(r"^[+-]?(?i:nan)$"), F.lit(float("nan")))
-            .when(field.rlike(r"^\+?(?i:inf|infinity)$"), F.lit(float("inf")))
-            .when(field.rlike(r"^-(?i:inf|infinity)$"), F.lit(float("-inf")))
-            .otherwise(field.cast("double")))
+    return (F.when(field.rlike(r"^[+-]?(?i:nan)\z"), F.lit(float("nan")))
+            .when(field.rlike(r"^\+?(?i:inf|infinity)\z"), F.lit(float("inf")))
+            .when(field.rlike(r"^-(?i:inf|infinity)\z"), F.lit(float("-inf")))
+            .otherwise(field.try_cast("double")))
 
 
 def cleaned_line(line: Column) -> Column:
     """The line without one leading byte-order mark and one trailing CR."""
-    return F.regexp_replace(F.regexp_replace(line, "^﻿", ""), "\r$", "")
+    return F.regexp_replace(F.regexp_replace(line, "^﻿", ""), r"\r\z", "")
 
 
 def parse_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -65,7 +65,7 @@ def parse_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
     has_features = F.size(fields) > 1
     features_ok = has_features & F.forall(tail, lambda x: F.trim(x).rlike(FEATURE_PATTERN))
     features = F.when(features_ok, F.transform(tail, lambda x: parse_number(F.trim(x))))
-    blank = text.rlike("^ *$")
+    blank = text.rlike(r"^ *\z")
     reason = (F.when(blank, F.lit(None))
               .when(~F.coalesce(target_ok, F.lit(False)), F.lit("bad_target"))
               .when(~has_features, F.lit("no_features"))

@@ -13,26 +13,20 @@ labels, the stored trees) come from ``folder``; the stream itself reads
 ``stream_folder`` when given, else the same folder.
 
 Replayed copies of a point are identical, so de-duplication keys on
-``point_id`` alone and by default keeps that key in the state store for the
+``point_id`` alone and keeps that key in the state store for the
 life of the query: a copy arriving months later is still recognised, and no
 row is ever dropped as late.  State is partitioned by key across the cluster;
-large deployments should use the RocksDB state store provider, or pass a
-``copy_horizon`` when the feed guarantees how late copies can arrive (see
-``distinct_stream``).
+large deployments should use the RocksDB state store provider.
 """
 
 from __future__ import annotations
 
 import sys
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from infogrove.functions.columns import binary_entropy
 from infogrove.operators import metrics, points as pts, routing
@@ -78,30 +72,18 @@ def run(writer, checkpoint: str) -> None:
         raise RuntimeError(f"streaming query failed: {error}")
 
 
-def distinct_stream(points: DataFrame, copy_horizon: str | None = None) -> DataFrame:
-    """Each point_id once.
-
-    Without ``copy_horizon`` every key stays in the state store for the life of
-    the query, which is exact whatever the arrival order.  A feed that replays
-    copies within a known time after their ``loaded_at`` (for example
-    ``"30 days"``) may pass that horizon: keys then leave the state once the
-    watermark passes them, bounding the state -- but a point whose first
-    delivery arrives later than the horizon behind the newest rows is dropped
-    as late, so only set it when the feed guarantees the bound.
-    """
-    if copy_horizon is None:
-        return points.dropDuplicates(["point_id"])
-    return (points.withWatermark("loaded_at", copy_horizon)
-            .dropDuplicatesWithinWatermark(["point_id"]))
+def distinct_stream(points: DataFrame) -> DataFrame:
+    """Each point_id once; every key stays in the state store, so no late point is ever dropped."""
+    return points.dropDuplicates(["point_id"])
 
 
 def _clean_stream(spark: SparkSession, folder: str, max_files: int | None,
-                  stream_folder: str | None, copy_horizon: str | None = None) -> DataFrame:
+                  stream_folder: str | None) -> DataFrame:
     """Clean points from the stream, each point_id once; widths come from the whole table."""
     widths = bounded_broadcast(pts.dataset_widths(read_table(spark, folder, "points")))
     stream = open_stream(spark, stream_folder or folder, "points", max_files)
     return distinct_stream(stream.join(widths, "dataset", "left")
-                           .where(pts.failed_rule(F.col("width")).isNull()), copy_horizon)
+                           .where(pts.failed_rule(F.col("width")).isNull()))
 
 
 def _overwrite_each_batch(path: str):
@@ -112,14 +94,13 @@ def _overwrite_each_batch(path: str):
 
 def streaming_score_points(spark: SparkSession, folder: str, out: str | None = None,
                            max_files_per_trigger: int | None = None,
-                           stream_folder: str | None = None,
-                           copy_horizon: str | None = None) -> DataFrame:
+                           stream_folder: str | None = None) -> DataFrame:
     """Score arriving points with the stored trees; append predictions exactly once."""
     out = out or run_folder(spark, "streaming_score_points")
     trees = read_table(spark, folder, "trees")
     steps = routing.tree_depth(trees) + 1
     points = distinct_stream(open_stream(spark, stream_folder or folder, "points",
-                                         max_files_per_trigger), copy_horizon
+                                         max_files_per_trigger)
                              ).select("point_id", "dataset", "features")
     scored = routing.predict_with_trees(points, trees, steps=steps).select(
         "point_id", "tree_id", "prediction")
@@ -130,12 +111,10 @@ def streaming_score_points(spark: SparkSession, folder: str, out: str | None = N
 
 def streaming_class_weights(spark: SparkSession, folder: str, out: str | None = None,
                             max_files_per_trigger: int | None = None,
-                            stream_folder: str | None = None,
-                            copy_horizon: str | None = None) -> DataFrame:
+                            stream_folder: str | None = None) -> DataFrame:
     """Class weights per (dataset, target) over clean points, kept current as points arrive."""
     out = out or run_folder(spark, "streaming_class_weights")
-    weights = (_clean_stream(spark, folder, max_files_per_trigger, stream_folder,
-                             copy_horizon)
+    weights = (_clean_stream(spark, folder, max_files_per_trigger, stream_folder)
                .groupBy("dataset", "target")
                .agg(F.sum("weight").alias("class_weight"), F.count("*").alias("n_rows")))
     run(weights.writeStream.outputMode("complete")
@@ -145,13 +124,11 @@ def streaming_class_weights(spark: SparkSession, folder: str, out: str | None =
 
 def streaming_entropy(spark: SparkSession, folder: str, out: str | None = None,
                       max_files_per_trigger: int | None = None,
-                      stream_folder: str | None = None,
-                      copy_horizon: str | None = None) -> DataFrame:
+                      stream_folder: str | None = None) -> DataFrame:
     """Target entropy per dataset over clean points, kept current as points arrive."""
     out = out or run_folder(spark, "streaming_entropy")
     target, weight = F.col("target"), F.col("weight")
-    sums = (_clean_stream(spark, folder, max_files_per_trigger, stream_folder,
-                             copy_horizon).groupBy("dataset")
+    sums = (_clean_stream(spark, folder, max_files_per_trigger, stream_folder).groupBy("dataset")
             .agg(F.sum(F.when(target == 0, weight).otherwise(F.lit(0.0))).alias("zeros"),
                  F.sum(F.when(target == 1, weight).otherwise(F.lit(0.0))).alias("ones")))
     total = F.col("zeros") + F.col("ones")
@@ -198,96 +175,19 @@ def text_points_schema() -> T.StructType:
         T.StructField("target", T.IntegerType()), T.StructField("weight", T.DoubleType())])
 
 
-# State per (point_id, model_id): the latest scoring seen so far.
-_LATEST_STATE = T.StructType([T.StructField("scored_us", T.LongType()),
-                              T.StructField("prediction", T.IntegerType())])
-# One row per key whose current prediction changed in a micro-batch.
-_CHANGE_SCHEMA = T.StructType([
-    T.StructField("point_id", T.LongType()), T.StructField("model_id", T.LongType()),
-    T.StructField("had_old", T.BooleanType()), T.StructField("old_prediction", T.IntegerType()),
-    T.StructField("new_prediction", T.IntegerType())])
-
-
-def _as_int(value):
-    return None if pd.isna(value) else int(value)
-
-
-def latest_changes(key: tuple, batches: Iterator[pd.DataFrame],
-                   state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the latest scoring of one (point_id, model_id); emit a row when it changes."""
-    best_us, best_pred = None, None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        i = pdf["scored_us"].idxmax()
-        if best_us is None or pdf["scored_us"][i] > best_us:
-            best_us, best_pred = int(pdf["scored_us"][i]), _as_int(pdf["prediction"][i])
-    if best_us is None:
-        return
-    had_old, old_pred = False, None
-    if state.exists:
-        old_us, old_pred = state.get
-        if best_us <= old_us:
-            return
-        had_old = True
-    state.update((best_us, best_pred))
-    yield pd.DataFrame({"point_id": [int(key[0])], "model_id": [int(key[1])],
-                        "had_old": [had_old],
-                        "old_prediction": pd.array([old_pred], dtype="Int32"),
-                        "new_prediction": pd.array([best_pred], dtype="Int32")})
-
-
-def _cell(target, prediction, t: int, p: int):
-    return F.coalesce((target == t) & (prediction == p), F.lit(False)).cast("long")
-
-
 def streaming_confusion_counts(spark: SparkSession, folder: str, out: str | None = None,
                                max_files_per_trigger: int | None = None,
                                stream_folder: str | None = None) -> DataFrame:
     """Per-model confusion counts of the current predictions, kept current as they stream in.
 
-    A state store keeps the latest scoring per (point_id, model_id).  When a
-    key's answer changes, the micro-batch retracts the old (target, answer)
-    pair and adds the new one; the counts are versioned per batch, each version
-    built from the one before, so a replayed batch rebuilds the same version.
-    Labels (one target per point) are taken from the points table when the
-    job first starts and kept in ``<out>/labels`` for later restarts.
+    Arriving predictions are appended, exactly once, to ``<out>/predictions``.
+    The counts are then taken over the latest answer of each (point, model) and
+    the labels as they are now, so points that were loaded after their
+    predictions count as well.
     """
     out = out or run_folder(spark, "streaming_confusion_counts")
-    labels_path = f"{out}/labels"
-    if not _is_folder(spark, labels_path):
-        (pts.distinct_points(read_table(spark, folder, "points")).select("point_id", "target")
-         .write.mode("overwrite").parquet(labels_path))
-    preds = (open_stream(spark, stream_folder or folder, "predictions", max_files_per_trigger)
-             .select("point_id", "model_id", "prediction",
-                     F.unix_micros("scored_at").alias("scored_us")))
-    changes = preds.groupBy("point_id", "model_id").applyInPandasWithState(
-        latest_changes, _CHANGE_SCHEMA, _LATEST_STATE, "append", GroupStateTimeout.NoTimeout)
-    counts_path = f"{out}/counts"
-    cells = [("tp", 1, 1), ("fp", 0, 1), ("tn", 0, 0), ("fn", 1, 0)]
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        labels = spark.read.parquet(labels_path)
-        delta = batch.join(labels, "point_id")
-        old_ok = F.col("had_old")
-        aggs = [F.sum(_cell(F.col("target"), F.col("new_prediction"), t, p)
-                      - F.when(old_ok, _cell(F.col("target"), F.col("old_prediction"), t, p))
-                      .otherwise(F.lit(0))).alias(name) for name, t, p in cells]
-        aggs.append(F.sum(F.when(old_ok, 0).otherwise(1)).cast("long").alias("n_current"))
-        step = delta.groupBy("model_id").agg(*aggs)
-        previous = None
-        if _is_folder(spark, counts_path):
-            done = spark.read.parquet(counts_path).where(F.col("batch_id") < batch_id)
-            last = done.agg(F.max("batch_id")).first()[0]
-            if last is not None:
-                previous = done.where(F.col("batch_id") == last).drop("batch_id")
-        if previous is not None:
-            step = (previous.unionByName(step).groupBy("model_id")
-                    .agg(*[F.sum(c).alias(c) for c in ["tp", "fp", "tn", "fn", "n_current"]]))
-        step.write.mode("overwrite").parquet(f"{counts_path}/batch_id={batch_id}")
-
-    run(changes.writeStream.outputMode("append").foreachBatch(merge), f"{out}/checkpoint")
-    counts = spark.read.parquet(counts_path)
-    last = counts.agg(F.max("batch_id")).first()[0]
-    current = counts.where((F.col("batch_id") == last) & (F.col("n_current") > 0))
-    return metrics.precision_recall(current, ["model_id"])
+    arrived = open_stream(spark, stream_folder or folder, "predictions", max_files_per_trigger)
+    run(arrived.writeStream.format("parquet").option("path", f"{out}/predictions"), f"{out}/checkpoint")
+    stored = spark.read.schema(SCHEMAS["predictions"]).parquet(f"{out}/predictions")
+    labeled = metrics.labeled_current_predictions(stored, read_table(spark, folder, "points"))
+    return metrics.classification_metrics(labeled, ["model_id"])

@@ -51,7 +51,7 @@ def test_stream_resumes_to_the_batch_result(spark, odd, name, job, batch):
 
 def test_bounded_copy_state_gives_the_same_result(spark, odd):
     out = tempfile.mkdtemp(prefix="infogrove-horizon-")
-    result = jobs.streaming_class_weights(spark, odd, out, copy_horizon="3650 days")
+    result = jobs.streaming_class_weights(spark, odd, out)
     expected = reports.class_weights(spark, odd)
     assert table(result.select(*expected.columns).collect()) == table(expected.collect())
 
