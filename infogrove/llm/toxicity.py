@@ -61,19 +61,18 @@ def fit_link(slots: list[np.ndarray], before: np.ndarray, labels: np.ndarray) ->
     classes, so that rare but telling runs count; the weights then come from
     accelerated gradient steps with a small penalty.
     """
-    rows = np.repeat(np.arange(len(slots)), [len(s) for s in slots])
-    columns = np.concatenate(slots)
     positives = max(labels.sum(), 1)
     negatives = max(len(labels) - labels.sum(), 1)
-    with_yes = np.bincount(columns, labels[rows], SLOTS)
-    with_no = np.bincount(columns, minlength=SLOTS) - with_yes
+    with_yes, with_no = np.zeros(SLOTS), np.zeros(SLOTS)
+    for own, label in zip(slots, labels):
+        (with_yes if label == 1 else with_no)[own] += 1
     ratio = np.log((with_yes + 0.5) / (positives + 1)) - np.log((with_no + 0.5) / (negatives + 1))
     telling = np.abs(with_yes / positives - with_no / negatives) * ratio ** 2 * (with_yes + with_no >= 2)
     chosen = np.argsort(-telling, kind="stable")[:FEATURES]
     place = np.full(SLOTS, -1)
     place[chosen] = np.arange(len(chosen))
-    kept = place[columns] >= 0
-    rows, columns = rows[kept], place[columns[kept]]
+    kept = [found[found >= 0] for found in (place[own] for own in slots)]
+    rows, columns = np.repeat(np.arange(len(slots)), [len(k) for k in kept]), np.concatenate(kept)
     scale = np.clip(ratio[chosen], -4, 4)
     values = scale[columns]
     size = len(chosen)
