@@ -78,11 +78,15 @@ def failed_rule(width: Column) -> Column:
 
 
 def checked_points(points: DataFrame, widths: DataFrame | None = None) -> DataFrame:
-    """Distinct points with their dataset ``width`` and first failed ``reason``."""
+    """Distinct points with their dataset ``width`` and first failed ``reason``.
+
+    The rules are checked where the points are read, so a report that needs no
+    ``features`` afterwards removes the copies without shuffling them.
+    """
     if widths is None:
         widths = bounded_broadcast(dataset_widths(points))
-    return (distinct_points(points).join(widths, "dataset", "left")
-            .withColumn("reason", failed_rule(F.col("width"))))
+    return distinct_points(points.join(widths, "dataset", "left")
+                           .withColumn("reason", failed_rule(F.col("width"))))
 
 
 def validate_points(points: DataFrame, widths: DataFrame | None = None) -> DataFrame:

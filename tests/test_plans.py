@@ -43,6 +43,12 @@ def test_scan_prunes_columns_and_pushes_filters(spark, small):
     assert "ReadSchema: struct<point_id:bigint,dataset:string,target:int>" in plan
 
 
+def test_class_weights_do_not_shuffle_features(spark, small):
+    from infogrove.plans import reports
+    plan = plan_of(reports.class_weights(spark, small))
+    assert "first(features" not in plan and "first(target" in plan
+
+
 def test_tree_datasets_reach_the_points_scan(spark, small):
     from infogrove.plans import scoring
     plan = plan_of(scoring.predict(spark, small))
