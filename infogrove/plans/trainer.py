@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from infogrove.functions.columns import feature_at, go_right
-from infogrove.operators import splits
+from infogrove.operators import points as pts, splits
 from infogrove.sources.broadcast import local_table
 
 DEFAULT_MAX_DEPTH = 4
@@ -128,6 +128,24 @@ def _load_progress(spark: SparkSession, path: str, specs: dict, data: str):
     return state["depth"], nodes, levels, frontier
 
 
+def _check_rows(rows: DataFrame, tree_key: str, specs: dict) -> None:
+    """Raise a ValueError that says what is wrong if the learner cannot use ``rows`` or ``specs``."""
+    for key, spec in specs.items():
+        if any(not 0 <= i < spec.width for i in spec.excluded):
+            raise ValueError(f"{key}: excluded features must lie between 0 and {spec.width - 1}")
+    width = F.size("features")
+    found = rows.groupBy(tree_key).agg(F.min(pts.failed_rule(width)).alias("reason"),
+                                       F.min(width).alias("least"), F.max(width).alias("most")).collect()
+    if specs and not found:
+        raise ValueError("there are no rows to fit trees on")
+    for r in found:
+        if r["reason"]:
+            raise ValueError(f"{r[tree_key]}: some rows cannot be used ({r['reason']})")
+        if not r["least"] == r["most"] == specs[r[tree_key]].width:
+            raise ValueError(f"{r[tree_key]}: rows have {r['least']} to {r['most']} features, "
+                             f"not {specs[r[tree_key]].width}")
+
+
 def fit_trees(rows: DataFrame, specs: dict, tree_key: str, work_folder: str,
               rows_per_bucket: int = splits.DEFAULT_ROWS_PER_BUCKET,
               rows_are_stored: bool = False) -> DataFrame:
@@ -138,7 +156,8 @@ def fit_trees(rows: DataFrame, specs: dict, tree_key: str, work_folder: str,
     ``specs`` maps each key to its ``TreeSpec``.  The rows are written below
     ``work_folder`` (shared storage) so that every level re-reads them instead
     of recomputing their lineage; ``rows_are_stored`` says that ``rows`` is
-    already a scan of such a table and needs no copy.
+    already a scan of such a table and needs neither a copy nor a check.  Other
+    rows are checked first: a ValueError names the tree and the broken rule.
 
     After each level the driver-side state is saved below ``work_folder``; a
     rerun with the same folder, specs and rows resumes after the last saved level.
@@ -156,6 +175,7 @@ def fit_trees(rows: DataFrame, specs: dict, tree_key: str, work_folder: str,
         path = f"{work_folder}/rows-{uuid.uuid4().hex}"
         base.write.parquet(path)
         base = spark.read.parquet(path)
+        _check_rows(base, tree_key, specs)
     data = _fingerprint(base)
     resumed = _load_progress(spark, progress, specs, data)
     if resumed is not None:

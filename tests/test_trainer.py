@@ -10,9 +10,11 @@ from hypothesis import strategies as st
 
 from infogrove.operators import points as pts
 from infogrove.plans import training
+from infogrove.plans.trainer import TreeSpec, fit_trees
+from infogrove.session import run_folder
 from infogrove.sources.tables import read_table
 from tests import brute_force
-from tests.helpers import fit, render
+from tests.helpers import fit, points_df, render
 
 
 def as_brute(nodes: dict) -> dict:
@@ -117,3 +119,23 @@ def test_partition_count_does_not_change_the_tree(spark):
                                          run_folder(spark, "partitions_test")).collect()))
              for n in (1, 7)]
     assert trees[0] == trees[1]
+
+
+@pytest.mark.parametrize("rows, excluded, message", [
+    ([([1, 2], 1, 1), ([1], 0, 1)], (), "1 to 2 features"),
+    ([([1, 2], 1, 1), ([1, None], 0, 1)], (), "bad_element"),
+    ([([1, 2], 1, 1), ([1, float("nan")], 0, 1)], (), "bad_element"),
+    ([([1, 2], 1, 1), (None, 0, 1)], (), "features_missing"),
+    ([([1, 2], 2, 1)], (), "bad_target"),
+    ([([1, 2], 1, -1)], (), "bad_weight"),
+    ([([1, 2], 1, 1)], (2,), "excluded features"),
+    ([([1, 2], 1, 1)], (-1,), "excluded features"),
+])
+def test_unusable_input_is_named(spark, rows, excluded, message):
+    with pytest.raises(ValueError, match=message):
+        fit(spark, rows, excluded=excluded)
+
+
+def test_no_rows_is_an_error(spark):
+    with pytest.raises(ValueError, match="no rows"):
+        fit_trees(points_df(spark, []), {"d": TreeSpec(4, 2)}, "dataset", run_folder(spark, "test_fit"))
