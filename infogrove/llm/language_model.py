@@ -26,6 +26,8 @@ WIDTH = 16
 TRAINED_SHARE = 12
 ROUNDS = 2
 BATCH = 512
+# Windows scored at once: few enough that their class scores (1 MB) stay in the processor's cache.
+SCORED = 128
 # A block of texts ends when it has so many distinct words, or words in all.
 BLOCK_WORDS, BLOCK_LENGTH = 400_000, 6_000_000
 END = b"\n"
@@ -146,7 +148,7 @@ class Model:
         scores = context.reshape(-1, WIDTH) @ self.output
         scores += self.pairs[inputs[:, STEP:].ravel()]
         chosen = scores[np.arange(len(scores)), self.group[targets].ravel()]
-        return (chosen - np.log(np.exp(scores).sum(axis=1))).reshape(targets.shape) + self.within[targets]
+        return (chosen - np.log(np.exp(scores, out=scores).sum(axis=1))).reshape(targets.shape) + self.within[targets]
 
     def gradients(self, windows: np.ndarray) -> dict[str, np.ndarray]:
         """Gradients of the mean loss by parameter."""
@@ -314,10 +316,10 @@ def score_texts(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
             ids, n = expand(joined, lengths, flat)
             windows, text, valid = windows_of(ids, np.add.reduceat(n, starts), flat[0])
             sums = np.zeros(len(part))
-            for j in range(0, len(windows), BATCH):
-                scores = model.value.log_probabilities(windows[j:j + BATCH])
-                scores[np.arange(STEP) >= valid[j:j + BATCH, None]] = 0
-                sums += np.bincount(text[j:j + BATCH], scores.sum(axis=1), len(part))
+            for j in range(0, len(windows), SCORED):
+                scores = model.value.log_probabilities(windows[j:j + SCORED])
+                scores[np.arange(STEP) >= valid[j:j + SCORED, None]] = 0
+                sums += np.bincount(text[j:j + SCORED], scores.sum(axis=1), len(part))
             rows.append(pd.DataFrame({
                 "doc_id": part["doc_id"], "held_out": part["held_out"].astype(bool), "n_tokens": [len(c) for c in codes],
                 "n_known": np.add.reduceat((known > 0)[joined].astype(np.int64), starts), "train_tokens": total,
