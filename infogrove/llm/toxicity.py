@@ -18,8 +18,11 @@ CATEGORIES = ("quality", "toxic")
 TRAINING_ROWS = 10_000
 FOLDS = 3
 GRAM = 5
-SLOTS = 1 << 18
-FEATURES = 2000
+RUN_SLOTS = 1 << 18
+SLOTS = 2 * RUN_SLOTS
+FEATURES = 4000
+# Documents whose features are gone through at once in the fit.
+FITTED = 1000
 THRESHOLD = 0.5
 STEPS = 80
 # Signs other than ASCII letters and digits count as space; bytes of other scripts stay.
@@ -28,17 +31,24 @@ PLACES = np.array([pow(0x9E3779B1, i + 1, 1 << 32) for i in range(GRAM)], np.uin
 
 
 def grams(text: str | None) -> np.ndarray:
-    """Slots of the distinct runs of five bytes in a lower-cased text, word boundaries included."""
+    """Slots of the distinct runs of five bytes in a lower-cased text, word boundaries included.
+
+    Runs that occur again have a second slot: some stems are harmless once and telling when repeated.
+    """
     data = np.frombuffer(b" " + b" ".join((text or "").encode().translate(FOLD).split()) + b"    ", np.uint8)
     runs = len(data) - GRAM + 1
     mixed = np.zeros(runs, np.uint32)
     for i in range(GRAM):
         mixed += data[i:i + runs] * PLACES[i]
     slots = (mixed ^ mixed >> np.uint32(15)) * np.uint32(0x85EBCA6B) >> np.uint32(14)
-    last = np.zeros(SLOTS, np.int32)
+    last = np.zeros(RUN_SLOTS, np.int32)
     order = np.arange(runs, dtype=np.int32)
     last[slots] = order
-    return slots[last[slots] == order].astype(np.int32)
+    final = last[slots] == order
+    again = slots[~final]
+    order = order[:len(again)]
+    last[again] = order
+    return np.append(slots[final], again[last[again] == order] + np.uint32(RUN_SLOTS)).astype(np.int32)
 
 
 @dataclass
@@ -71,10 +81,12 @@ def fit_link(slots: list[np.ndarray], before: np.ndarray, labels: np.ndarray) ->
     chosen = np.argsort(-telling, kind="stable")[:FEATURES]
     place = np.full(SLOTS, -1)
     place[chosen] = np.arange(len(chosen))
-    kept = [found[found >= 0] for found in (place[own] for own in slots)]
-    rows, columns = np.repeat(np.arange(len(slots)), [len(k) for k in kept]), np.concatenate(kept)
+    parts = []
+    for i in range(0, len(slots), FITTED):
+        kept = [found[found >= 0] for found in (place[own] for own in slots[i:i + FITTED])]
+        rows = np.repeat(np.arange(len(kept), dtype=np.int32), [len(k) for k in kept])
+        parts.append((slice(i, i + len(kept)), rows, np.concatenate(kept).astype(np.int32)))
     scale = np.clip(ratio[chosen], -4, 4)
-    values = scale[columns]
     size = len(chosen)
     extra = np.hstack([before, np.ones((len(slots), 1))])
     theta = np.zeros(size + extra.shape[1])
@@ -82,9 +94,12 @@ def fit_link(slots: list[np.ndarray], before: np.ndarray, labels: np.ndarray) ->
     weight = np.where(labels == 1, 0.5 / positives, 0.5 / negatives)
     mean, square = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, STEPS + 1):
-        sums = np.bincount(rows, values * theta[columns], len(slots)) + extra @ theta[size:]
+        sums, scaled = extra @ theta[size:], theta[:size] * scale
+        for own, rows, columns in parts:
+            sums[own] += np.bincount(rows, scaled[columns], own.stop - own.start)
         error = (1 / (1 + np.exp(-np.clip(sums, -30, 30))) - labels) * weight
-        gradient = np.append(np.bincount(columns, values * error[rows], size), error @ extra) + penalty * theta
+        by_slot = sum(np.bincount(columns, error[own][rows], size) for own, rows, columns in parts)
+        gradient = np.append(by_slot * scale, error @ extra) + penalty * theta
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.99 * square + 0.01 * gradient ** 2
         theta -= 0.1 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
