@@ -22,11 +22,9 @@ STEP = 16
 EMBEDDED, ALONE, TAILS = 1024, 96, 32
 CLASSES = ALONE + TAILS
 WIDTH = 16
-# One window in so many is trained on, from every part of the training texts.
-TRAINED_SHARE = 12
 ROUNDS = 2
 BATCH = 512
-# Windows scored at once: few enough that their class scores (1 MB) stay in the processor's cache.
+# Windows computed at once: few enough that their class scores (1 MB) stay in the processor's cache.
 SCORED = 128
 # A block of texts ends when it has so many distinct words, or words in all.
 BLOCK_WORDS, BLOCK_LENGTH = 400_000, 6_000_000
@@ -68,8 +66,8 @@ def code_texts(batches: Iterator[pd.DataFrame], tokenizer: str) -> Iterator[pd.D
     Gives five kinds of rows: ``doc`` (the numbers of its words), ``word`` (its
     number, text, and how often the block's training texts have it), ``list``
     (token ids of all words of the block, and how many each has), ``tokens`` (how
-    often the training texts have each token) and ``windows`` (token windows to
-    train on).
+    often the training texts have each token) and ``training`` (the token ids of up
+    to 500 training texts, each with its end).
     """
     encoding, part, nth = byte_pair_encoding(tokenizer), TaskContext.get().partitionId(), 0
     words, docs, size = Words({END: 0}), [], 0
@@ -85,10 +83,8 @@ def code_texts(batches: Iterator[pd.DataFrame], tokenizer: str) -> Iterator[pd.D
         for i in range(0, len(training), 500):
             codes = np.concatenate(training[i:i + 500])
             counts += np.bincount(codes, minlength=len(words))
-            tokens, n = expand(codes, lengths, flat)
-            sizes = np.add.reduceat(n, np.cumsum([0, *map(len, training[i:i + 500])])[:-1])
-            windows = windows_of(tokens, sizes, flat[0])[0][i // 500 % TRAINED_SHARE::TRAINED_SHARE]
-            yield pd.DataFrame({"kind": "windows", "block": block, "ids": [windows.tobytes()]})
+            yield pd.DataFrame({"kind": "training", "block": block,
+                                "ids": [expand(codes, lengths, flat)[0].astype("<u2").tobytes()]})
         yield pd.DataFrame({"kind": "doc", "block": block, "doc_id": [d for d, _, _ in docs],
                             "held_out": [h for _, h, _ in docs], "ids": [c.astype("<i4").tobytes() for _, _, c in docs]})
         tokens = np.bincount(flat, np.repeat(counts, lengths), encoding.n_vocab).astype("<i8")
@@ -150,8 +146,8 @@ class Model:
         chosen = scores[np.arange(len(scores)), self.group[targets].ravel()]
         return (chosen - np.log(np.exp(scores, out=scores).sum(axis=1))).reshape(targets.shape) + self.within[targets]
 
-    def gradients(self, windows: np.ndarray) -> dict[str, np.ndarray]:
-        """Gradients of the mean loss by parameter."""
+    def gradients(self, windows: np.ndarray, valid: np.ndarray) -> dict[str, np.ndarray]:
+        """Gradients by parameter of the loss summed over each window's first ``valid`` targets."""
         inputs, targets = self.place[windows[:, :-1]], self.group[windows[:, STEP + 1:]].ravel()
         x = self.embedding[inputs]
         q, k, v, weights, context = self.attend(x)
@@ -159,7 +155,7 @@ class Model:
         error = np.exp(flat @ self.output + self.pairs[inputs[:, STEP:].ravel()])
         error /= error.sum(axis=1, keepdims=True)
         error[np.arange(len(error)), targets] -= 1
-        error /= len(error)
+        error[(np.arange(STEP) >= valid[:, None]).ravel()] = 0
         back = (error @ self.output.T).reshape(context.shape)
         d_weights = back @ v.transpose(0, 2, 1)
         d_scores = weights * (d_weights - (d_weights * weights).sum(axis=2, keepdims=True))
@@ -172,13 +168,15 @@ class Model:
                 "key": flat_x.T @ d_k.reshape(-1, WIDTH), "value": flat_x.T @ d_v.reshape(-1, WIDTH),
                 "output": flat.T @ error, "distance": d_scores.sum(axis=0)}
 
-    def train(self, batches: Iterator[np.ndarray], rate: float = 0.01) -> int:
-        """Adam steps over batches of windows; returns the number of windows seen."""
+    def train(self, batches: Iterator[tuple[np.ndarray, np.ndarray]], rate: float = 0.01) -> int:
+        """Adam steps over batches of windows; returns the number of targets seen."""
         state, seen, step = {n: [0.0, 0.0] for n in self.TRAINED}, 0, 0
-        for windows in batches:
+        for windows, valid in batches:
             step += 1
-            seen += len(windows)
-            for name, gradient in self.gradients(windows).items():
+            seen += (targets := int(valid.sum()))
+            parts = [self.gradients(windows[i:i + SCORED], valid[i:i + SCORED]) for i in range(0, len(windows), SCORED)]
+            for name in self.TRAINED:
+                gradient = sum(part[name] for part in parts) / targets
                 mean, square = state[name]
                 state[name] = mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient ** 2
                 change = rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
@@ -197,11 +195,23 @@ class Model:
         return Model(**parts)
 
 
-def training_batches(batches: Iterator[pd.DataFrame]) -> Iterator[np.ndarray]:
+def training_tokens(batches: Iterator[pd.DataFrame]) -> Iterator[np.ndarray]:
+    """Token ids of training texts laid end to end; the last id, the end, closes each text."""
     for batch in batches:
         for data in batch["ids"]:
-            windows = np.frombuffer(data, np.uint16).reshape(-1, 2 * STEP + 1)
-            yield from (windows[i:i + BATCH] for i in range(0, len(windows), BATCH))
+            yield np.frombuffer(data, "<u2")
+
+
+def training_batches(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All windows of the training texts, and how many targets of each count.
+
+    Every batch takes its windows from all over the texts that are stored together.
+    """
+    for ids in training_tokens(batches):
+        sizes = np.diff(np.flatnonzero(ids == ids[-1]), prepend=-1)
+        windows, _, valid = windows_of(ids, sizes, ids[-1])
+        n = -(-len(windows) // BATCH)
+        yield from ((windows[i::n], valid[i::n]) for i in range(n))
 
 
 def summed(df: DataFrame, keys: list[str]) -> pd.DataFrame:
@@ -209,7 +219,7 @@ def summed(df: DataFrame, keys: list[str]) -> pd.DataFrame:
     return df.groupBy(keys).agg(F.sum("n").alias("n")).toPandas()
 
 
-def start_model(tokens: np.ndarray, windows: DataFrame) -> Model:
+def start_model(tokens: np.ndarray, training: DataFrame) -> Model:
     """Classes and embeddings by token frequency, and class frequencies after each token."""
     order = np.argsort(-tokens, kind="stable")
     rank = np.empty(len(tokens), np.int64)
@@ -223,13 +233,13 @@ def start_model(tokens: np.ndarray, windows: DataFrame) -> Model:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros((EMBEDDED + TAILS) * CLASSES, np.int64)
-        for part in training_batches(batches):
-            counts += np.bincount((place[part[:, STEP:-1]] * CLASSES + group[part[:, STEP + 1:]]).ravel(),
-                                  minlength=len(counts))
+        for ids in training_tokens(batches):
+            # An end comes before each text, too.
+            counts += np.bincount(place[np.roll(ids, 1)] * CLASSES + group[ids], minlength=len(counts))
         seen = np.flatnonzero(counts)
         yield pd.DataFrame({"pair": seen, "n": counts[seen]})
 
-    found = summed(windows.mapInPandas(count, "pair bigint, n bigint"), ["pair"])
+    found = summed(training.mapInPandas(count, "pair bigint, n bigint"), ["pair"])
     pairs = np.bincount(found["pair"].to_numpy(np.int64), found["n"].to_numpy(float), (EMBEDDED + TAILS) * CLASSES)
     pairs = pairs.reshape(-1, CLASSES)
     overall = (pairs.sum(axis=0) + 1) / (pairs.sum() + CLASSES)
@@ -244,11 +254,11 @@ def start_model(tokens: np.ndarray, windows: DataFrame) -> Model:
                  draw(WIDTH, WIDTH), np.zeros((WIDTH, CLASSES), np.float32), np.where(later, -np.inf, 0).astype(np.float32))
 
 
-def train_model(tokens: np.ndarray, windows: DataFrame) -> Model:
+def train_model(tokens: np.ndarray, training: DataFrame) -> Model:
     """Train on all parts of the data at once: each round averages what every part learned, by its size."""
-    model = start_model(tokens, windows)
+    model = start_model(tokens, training)
     for _ in range(ROUNDS):
-        now = windows.sparkSession.sparkContext.broadcast(model)
+        now = training.sparkSession.sparkContext.broadcast(model)
 
         def learn(batches: Iterator[pd.DataFrame], now=now) -> Iterator[pd.DataFrame]:
             own = now.value.with_trained(now.value.trained())
@@ -256,7 +266,7 @@ def train_model(tokens: np.ndarray, windows: DataFrame) -> Model:
             if seen:
                 yield pd.DataFrame({"seen": [float(seen)], "learned": [np.maximum(own.trained(), -1e30)]})
 
-        learned = windows.mapInPandas(learn, "seen double, learned array<double>")
+        learned = training.mapInPandas(learn, "seen double, learned array<double>")
         mean = learned.select("seen", F.posexplode("learned").alias("place", "v")).groupBy("place").agg(
             (F.sum(F.col("seen") * F.col("v")) / F.sum("seen")).alias("v")).toPandas().sort_values("place")
         if len(mean):
@@ -299,7 +309,7 @@ def score_texts(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     found = summed(coded.where("kind = 'tokens'").select("ids").mapInPandas(tokens_of, "token bigint, n bigint"), ["token"])
     tokens = np.bincount(found["token"].to_numpy(np.int64), found["n"].to_numpy(float), vocabulary)
     model = docs.sparkSession.sparkContext.broadcast(
-        train_model(tokens, coded.where("kind = 'windows'").select("ids")))
+        train_model(tokens, coded.where("kind = 'training'").select("ids")))
 
     def score(own: pd.DataFrame, listed: pd.DataFrame) -> pd.DataFrame:
         words_list = own[own["kind"] == "list"].iloc[0]

@@ -172,6 +172,16 @@ def test_language_model_scores(spark, docs):
         assert rows[i]["n_known"] == sum(counts[w] > 0 for w in own) and rows[i]["score"] < 0
 
 
+def test_language_model_learns_from_whole_texts(spark):
+    held = [i for i in range(100) if zlib.crc32(str(i).encode()) % 10 == 0][:2]
+    learned = next(i for i in range(100) if zlib.crc32(str(i).encode()) % 10)
+    # The order of the colours shows only after the first 16 tokens.
+    texts = {learned: "the " * 20 + "red blue green " * 30, held[0]: "red blue green " * 5, held[1]: "red green blue " * 5}
+    rows = language_model.score_texts(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    score = {r["doc_id"]: r["score"] for r in rows}
+    assert score[held[0]] > score[held[1]] + 5
+
+
 def test_empty_tables(docs):
     none = docs.where("false")
     assert packing.pack(none).count() == simhash.near_duplicates(none).count() == 0
