@@ -127,7 +127,8 @@ def may_hide(text: str) -> bool:
 def find_disguised(text: str, plain: list[tuple[int, str, int]]) -> list[tuple[int, str, int]]:
     """Identifiers that appear only once disguises are written out, as spans of the source text.
 
-    Spans that overlap a plain one of their kind are not reported again.
+    Spans that lie within a plain one of their kind are not reported again;
+    longer ones are, beside the plain one.
     """
     if not may_hide(text):
         return []
@@ -149,7 +150,7 @@ def find_disguised(text: str, plain: list[tuple[int, str, int]]) -> list[tuple[i
         first = bisect_right(new_at, start - 1)
         if first < len(new_at) and new_at[first] < end:
             span = source(start)[0], source(end - 1)[1]
-            if not any(k == kind and s < span[1] and span[0] < e for s, k, e in plain):
+            if not any(k == kind and s <= span[0] and span[1] <= e for s, k, e in plain):
                 found.append((span[0], kind, span[1]))
     return found
 
@@ -177,7 +178,10 @@ def personal_data(docs: DataFrame) -> DataFrame:
 
 
 def mask(text: str | None) -> str | None:
-    """``text`` with each piece of personal data replaced by its kind, as in ``[EMAIL]``."""
+    """``text`` with each piece of personal data replaced by its kind, as in ``[EMAIL]``.
+
+    Overlapping spans are replaced together, by the kind of the first.
+    """
     if not text:
         return text
     parts, done = [], 0

@@ -114,6 +114,14 @@ def test_personal_data_plain_and_disguised(docs):
     assert masked == dict(enumerate(TEXTS)) | {6: "mail [EMAIL] or [PHONE]"}
 
 
+def test_partly_disguised_addresses_are_found_whole():
+    # Addresses made up for the test.
+    for text in ("john dot doe@example.com", "jоhn@example.com", "jo@mail.example dot com"):
+        spans = private_data.find_spans(f"to {text} .")
+        assert {"kind": "email", "start": 3, "end": 3 + len(text), "disguised": True} in spans
+        assert private_data.mask(f"to {text} .") == "to [EMAIL] ."
+
+
 def test_chat_layouts_and_escapes():
     turns = [("user", "hi"), ("assistant", "yes")]
     for record in ('{"messages":[{"role":"user","content":"hi"},{"role":"assistant","content":"yes"}],"id":3}',
