@@ -41,7 +41,8 @@ BRACKETED = re.compile(rb"[\[({<]\s?(?:[aA][tT]|@|[dD][oO][tT]|\.)\s?[\])}>]")
 LETTERS_ONLY = bytes(c if chr(c).isalpha() and c < 128 else 32 for c in bytes(range(256)).lower())
 NOT_DIGITS = bytes(c for c in range(256) if chr(c) not in "0123456789")
 SPELLED = frozenset(w.encode() for w in DIGIT_WORDS)
-FEWEST_DIGITS = 10
+# An IP address has at least four digits; cards and phone numbers have more.
+FEWEST_DIGITS = 4
 
 
 def passes_luhn(digits: str) -> bool:
@@ -99,7 +100,7 @@ def uncover(text: str) -> tuple[str, list[int], list[int], list[int]]:
         elif m["dot"]:
             plain = "."
         elif m["word"]:
-            plain = DIGIT_WORDS[m["word"].lower()]
+            plain = DIGIT_WORDS[m["word"].casefold()]
         else:
             sign = m["sign"]
             plain = LOOKALIKES.get(sign) or (str(unicodedata.digit(sign)) if sign.isdecimal()

@@ -122,6 +122,13 @@ def test_partly_disguised_addresses_are_found_whole():
         assert private_data.mask(f"to {text} .") == "to [EMAIL] ."
 
 
+def test_spelled_ip_address_among_few_digits():
+    for text in ("10.zero.zero.one", "one.one.one.one"):
+        assert private_data.mask(f"host {text} is up") == "host [IP] is up"
+    # The old long s counts as an s when case is ignored.
+    assert private_data.mask("ſix or six of 1234") == "ſix or six of 1234"
+
+
 def test_chat_layouts_and_escapes():
     turns = [("user", "hi"), ("assistant", "yes")]
     for record in ('{"messages":[{"role":"user","content":"hi"},{"role":"assistant","content":"yes"}],"id":3}',
