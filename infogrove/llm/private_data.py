@@ -33,6 +33,8 @@ DISGUISES = re.compile(
     r"|(?<=[A-Za-z0-9]) at (?=[A-Za-z0-9-]+(?: dot |\s?[\[({<]\s?(?:dot|\.)\s?[\])}>]\s?)[A-Za-z]))"
     r"|(?P<dot>\s?[\[({<]\s?(?:dot|\.)\s?[\])}>]\s?|(?<=[A-Za-z0-9]) dot (?=[A-Za-z0-9]))"
     r"|\b(?P<word>zero|one|two|three|four|five|six|seven|eight|nine|plus)\b"
+    # The space after "plus" goes with it, as a phone number has a digit right after its sign.
+    r"(?:(?<=plus)\s+(?=\d|(?:zero|one|two|three|four|five|six|seven|eight|nine)\b))?"
     rf"|(?P<sign>[！-～{''.join(LOOKALIKES)}]|(?![0-9])\d)", re.IGNORECASE)
 DISGUISED_SIGNS = frozenset([*LOOKALIKES, *map(chr, range(0xFF01, 0xFF5F)),
                              *(c for c in map(chr, range(0x80, 0x20000)) if c.isdecimal())])

@@ -129,6 +129,14 @@ def test_spelled_ip_address_among_few_digits():
     assert private_data.mask("ſix or six of 1234") == "ſix or six of 1234"
 
 
+def test_spelled_phone_number():
+    # Numbers made up for the test.
+    for text in ("plus one four one five five five five zero one zero zero", "Plus 1 415 555 0100",
+                 "plus １ 415 555 0100"):
+        assert private_data.mask(f"call {text}, please") == "call [PHONE], please"
+    assert private_data.mask("one plus one is two") == "one plus one is two"
+
+
 def test_chat_layouts_and_escapes():
     turns = [("user", "hi"), ("assistant", "yes")]
     for record in ('{"messages":[{"role":"user","content":"hi"},{"role":"assistant","content":"yes"}],"id":3}',
