@@ -24,8 +24,8 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGIT_WORDS = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6",
                "seven": "7", "eight": "8", "nine": "9", "plus": "+"}
 # Cyrillic and Greek letters that look like the Latin letters below them.
-LOOKALIKES = dict(zip("АВЕКМНОРСТУХІЈЅавекмнорстухіјѕԁɡαορν",
-                      "ABEKMHOPCTYXIJSabekmhopctyxijsdgaopv"))
+LOOKALIKES = dict(zip("АВЕКМНОРСТУХІЈЅавекмнорстухіјѕԁɡΑΒΕΖΗΙΚΜΝΟΡΤΥΧϹͿαγεηικνορστυχωϲϳ",
+                      "ABEKMHOPCTYXIJSabekmhopctyxijsdgABEZHIKMNOPTYXCJayenikvopotuxwcj"))
 # Disguises: bracketed at/dot, "at" or "dot" as words inside an address, spelled digits, and signs that
 # only look like ASCII (full-width forms, other scripts' digits, lookalike letters).
 DISGUISES = re.compile(

@@ -137,6 +137,13 @@ def test_spelled_phone_number():
     assert private_data.mask("one plus one is two") == "one plus one is two"
 
 
+def test_lookalike_letters_in_hosts():
+    # Addresses made up for the test, each with one Greek, Cyrillic or full-width sign in the host.
+    hosts = ["maιl.com", "maіl.com", "maｉl.com", *(f"ma{c}l.com" for c in "ΑΒΕΖΗΙΚΜΝΟΡΤΥΧακτυ")]
+    for host in hosts:
+        assert private_data.mask(f"to info@{host} .") == "to [EMAIL] ."
+
+
 def test_chat_layouts_and_escapes():
     turns = [("user", "hi"), ("assistant", "yes")]
     for record in ('{"messages":[{"role":"user","content":"hi"},{"role":"assistant","content":"yes"}],"id":3}',
