@@ -15,23 +15,17 @@ from infogrove.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the documents that a model fitted on the labelled ones does not call toxic.
-
-    Rows that share a doc_id go together if one is toxic; rows without a doc_id stay.
-    """
+    """Keep the documents that a model fitted on the labelled ones does not call toxic."""
     chain = toxicity.train(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
-    toxic = toxicity.score(docs, chain).where("toxic").select(F.col("doc_id").alias("toxic_id")).distinct()
-    return docs.join(toxic, docs["doc_id"] == toxic["toxic_id"], "left_anti")
+    return toxicity.without_toxic(docs, chain)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document, that of the smallest id, of each group with nearly equal fingerprints.
 
-    Texts without words form a group, too.  Rows that repeat a kept doc_id stay
-    with it, and rows without a doc_id stay.
+    Texts without words form a group, too.
     """
-    copies = simhash.near_duplicates(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("copy_id"))
-    return docs.join(copies, docs["doc_id"] == copies["copy_id"], "left_anti")
+    return simhash.without_near_copies(docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

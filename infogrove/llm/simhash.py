@@ -119,6 +119,13 @@ def fingerprint_links(nodes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return members.select("members").mapInArrow(verify, "a bigint, b bigint").distinct()
 
 
+def fingerprint_groups(nodes: DataFrame, max_bits: int) -> DataFrame:
+    """(fingerprint, component_id) of distinct fingerprints: the smallest ``node`` that each is linked to."""
+    groups = components(fingerprint_links(nodes, max_bits), "fingerprint_groups")
+    return nodes.join(groups, "node", "left").select(
+        "fingerprint", F.coalesce("component", "node").alias("component_id"))
+
+
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Group documents whose fingerprints are linked through steps of at most ``max_bits`` bits.
 
@@ -132,10 +139,30 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
     prints = stored(fingerprints(docs, words), "fingerprints")
     nodes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).where("node is not null"),
                    "distinct_fingerprints")
-    groups = components(fingerprint_links(nodes, max_bits), "fingerprint_groups")
-    named = nodes.join(groups, "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(named, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+    return prints.join(fingerprint_groups(nodes, max_bits), "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+
+
+def without_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """One row of ``docs`` for each group that ``near_duplicates`` finds: that of the smallest doc_id.
+
+    A row without a doc_id is kept only if its group has no other.  Rows are
+    numbered, and written with their numbers, so that those that share a doc_id
+    can be told apart.
+    """
+    def compute(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([fingerprint(t, words) for t in texts], dtype="int64")
+
+    rows = stored(docs.withColumn("_fingerprint", F.pandas_udf(compute, "bigint")(F.col("text").cast("string")))
+                  .withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    first = stored(rows.groupBy(F.col("_fingerprint").alias("fingerprint")).agg(F.min(order).alias("first")),
+                   "distinct_fingerprints")
+    groups = fingerprint_groups(first.select("fingerprint", F.col("first._row").alias("node")), max_bits)
+    kept = first.join(groups, "fingerprint").groupBy("component_id").agg(
+        F.min("first").alias("first")).select("first._row")
+    copies = rows.select("_row").join(kept, "_row", "left_anti")
+    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def fingerprint_hex(column: str = "fingerprint"):

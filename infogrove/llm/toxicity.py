@@ -154,6 +154,16 @@ def train(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...] = CATE
     return fit_chain([np.frombuffer(s, np.int32) for s in rows["slots"]], rows[list(categories)].to_numpy(float))
 
 
+def judge(texts: pd.Series, chain: list[Link], threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Probability of each category for each text, and whether the text is toxic."""
+    slots = [grams(t) for t in texts]
+    known = np.empty((len(texts), 0))
+    for link in chain:
+        known = np.column_stack([known, link.probability(slots, known)])
+    said = texts.fillna("").str.strip().ne("").to_numpy()
+    return known, (known[:, -1] > threshold) & said
+
+
 def score(docs: DataFrame, chain: list[Link], categories: tuple[str, ...] = CATEGORIES,
           threshold: float = THRESHOLD) -> DataFrame:
     """(doc_id, one ``<category>_probability`` each, toxic) for every row of ``docs``.
@@ -166,19 +176,26 @@ def score(docs: DataFrame, chain: list[Link], categories: tuple[str, ...] = CATE
 
     def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            slots = [grams(t) for t in batch["text"]]
-            known = np.empty((len(batch), 0))
-            for link in model.value:
-                known = np.column_stack([known, link.probability(slots, known)])
+            known, toxic = judge(batch["text"], model.value, threshold)
             result = pd.DataFrame(known, columns=[f"{c}_probability" for c in categories])
             result.insert(0, "doc_id", batch["doc_id"].to_numpy())
-            said = batch["text"].fillna("").str.strip().ne("").to_numpy()
-            yield result.assign(toxic=(known[:, -1] > threshold) & said)
+            yield result.assign(toxic=toxic)
 
     schema = "doc_id bigint, " + ", ".join(f"{c}_probability double" for c in categories) + ", toxic boolean"
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInPandas(predict, schema)
 
 
+def without_toxic(docs: DataFrame, chain: list[Link], threshold: float = THRESHOLD) -> DataFrame:
+    """``docs`` without the toxic rows; each row is judged by its own text, whatever its doc_id."""
+    model = docs.sparkSession.sparkContext.broadcast(chain)
+
+    def toxic(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series(judge(texts, model.value, threshold)[1])
+
+    return docs.where(~F.pandas_udf(toxic, "boolean")(F.col("text").cast("string")))
+
+
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Quality and toxicity of every document, from a chain fitted on the labelled ones."""
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")

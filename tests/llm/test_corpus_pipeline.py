@@ -33,6 +33,17 @@ def test_stages_keep_clean_documents_once(spark, data_root):
     assert {r["doc_id"] for r in left["packing"]} == {1, None, 4, 6}
 
 
+def test_rows_are_judged_by_their_own_text(spark, data_root):
+    toxic, other = ROWS[-1][1], "a second text that has nothing to do with the first one"
+    rows = [(1, COPY), (1, COPY), (None, COPY), (2, toxic), (2, other), (None, toxic), (3, COPY),
+            (3, "a third text about bread")]
+    docs = stored(spark.createDataFrame([(i, t, "en", "made", len(t), "kept", "kept") for i, t in rows], MORE), "test_rows")
+    for name, stage in corpus_pipeline.STAGES[:2]:
+        docs = stored(stage(spark, docs, f"{data_root}/sf0.01"), f"test_rows_{name}")
+    kept = sorted(((r["doc_id"], r["text"]) for r in docs.collect()), key=str)
+    assert kept == [(1, COPY), (2, other), (3, "a third text about bread")]
+
+
 def test_stages_on_an_empty_table(spark, data_root):
     docs = spark.createDataFrame([], MORE)
     for name, stage in corpus_pipeline.STAGES:
