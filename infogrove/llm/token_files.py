@@ -120,12 +120,12 @@ def decode_ids(words: np.ndarray, firsts: np.ndarray, escapes: np.ndarray, n_ids
     return ids
 
 
-def write_file(folder: str, doc_ids: list[int], lengths: list[int], ids: np.ndarray) -> str:
+def write_file(folder: str, doc_ids: list[int | None], lengths: list[int], ids: np.ndarray) -> str:
     """Write one file under a new name and return its path.
 
     Layout, all little-endian: header, words, first word of each block (and the
     total), escapes (position, value), then each document's id and number of
-    ids.
+    ids.  The number is negative, and the id zero, for a document without an id.
     """
     words, firsts, escapes = encode_ids(ids)
     system, root = fs.FileSystem.from_uri(folder)
@@ -135,13 +135,13 @@ def write_file(folder: str, doc_ids: list[int], lengths: list[int], ids: np.ndar
         out.write(HEADER.pack(MAGIC, len(ids), len(words), len(escapes), len(doc_ids)))
         for part in (words, firsts, escapes):
             out.write(part.astype("<u8").tobytes())
-        for part in (doc_ids, lengths):
+        for part in ([d or 0 for d in doc_ids], [-n if d is None else n for d, n in zip(doc_ids, lengths)]):
             out.write(np.array(part, "<i8").tobytes())
     return f"{folder}/{name}"
 
 
-def read_file(path: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(doc ids, number of ids of each document, all ids) of one file."""
+def read_file(path: str) -> tuple[pd.api.extensions.ExtensionArray, np.ndarray, np.ndarray]:
+    """(doc ids, which can be missing, number of ids of each document, all ids) of one file."""
     system, name = fs.FileSystem.from_uri(path)
     with system.open_input_stream(name) as source:
         data = source.read()
@@ -152,16 +152,17 @@ def read_file(path: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     sizes = [n_words, blocks + 1, 2 * n_escapes, n_docs, n_docs]
     words, firsts, escapes, doc_ids, lengths = np.split(
         np.frombuffer(data, "<u8", offset=HEADER.size), np.cumsum(sizes)[:-1])
-    return doc_ids.view("<i8"), lengths.view("<i8"), decode_ids(words, firsts, escapes.reshape(-1, 2), n_ids)
+    lengths = lengths.view("<i8")
+    named = pd.arrays.IntegerArray(doc_ids.view("<i8"), lengths < 0)
+    return named, np.abs(lengths), decode_ids(words, firsts, escapes.reshape(-1, 2), n_ids)
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int = END_ID) -> DataFrame:
     """Tokenize ``docs`` and write their ids to files in ascending doc_id order.
 
     Returns the list of files: part and file (their order), path, n_tokens,
-    start (ids in all files before it).  Files name documents by id, so rows
-    without a doc_id are left out.  Every attempt of a task writes under
-    new names and the list, itself written as a table, names only those of the
+    start (ids in all files before it).  Documents without a doc_id come
+    first.  Every attempt of a task writes under new names and the list, itself written as a table, names only those of the
     attempt that counted, so a repeated or lost task leaves no trace in it.
     """
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -174,8 +175,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
 
         size = 0
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                waiting.append(doc_id)
+            for doc_id, named, text in zip(batch["doc_id"], batch["named"], batch["text"]):
+                waiting.append(doc_id if named else None)
                 ids.append(np.append(token_ids(text, tokenizer), np.uint32(end_id)))
                 size += len(ids[-1])
                 if size >= FILE_IDS:
@@ -184,8 +185,11 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
         if waiting:
             yield flush()
 
-    ordered = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).where(
-        "doc_id is not null").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ordered = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).repartitionByRange(
+        "doc_id").sortWithinPartitions("doc_id", "text")
+    # Without nulls, ids stay whole numbers in pandas.
+    ordered = ordered.select(
+        F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.col("doc_id").isNotNull().alias("named"), "text")
     files = stored(ordered.mapInPandas(write, "part bigint, file bigint, path string, n_tokens bigint"), "token_files")
     starts = running_starts(files, ["part", "file"], "n_tokens")
     return files.join(F.broadcast(starts), ["part", "file"]).withColumnRenamed("base", "start")

@@ -69,6 +69,19 @@ def test_token_files_round_trip(docs, tmp_path):
         start += len(ids)
 
 
+def test_token_files_keep_documents_without_an_id(spark, tmp_path):
+    path, large = tokenizer_file("byte_bpe_50k.json"), 2 ** 60 + 1
+    docs = spark.createDataFrame([(large, "one"), (None, "two words"), (0, "three"), (None, None)],
+                                 "doc_id long, text string")
+    rows = token_files.read_token_files(token_files.write_token_files(docs, str(tmp_path), path)).collect()
+    start = 0
+    for r, (doc_id, text) in zip(sorted(rows, key=lambda r: r["start"]),
+                                 [(None, None), (None, "two words"), (0, "three"), (large, "one")], strict=True):
+        ids = np.append(token_ids(text, path), np.uint32(0)).astype("<u4")
+        assert (r["doc_id"], r["start"], r["n_tokens"], r["ids"]) == (doc_id, start, len(ids), ids.tobytes())
+        start += len(ids)
+
+
 def slow_fingerprint(text: str | None) -> int:
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     if not words:
