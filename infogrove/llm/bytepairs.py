@@ -8,6 +8,7 @@ from functools import lru_cache
 
 import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 # The split pattern of byte-level BPE tokenizers: contractions, words, numbers, other signs, white space.
 SPLIT = (r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -39,8 +40,24 @@ def byte_pair_encoding(path: str) -> tiktoken.Encoding:
                              special_tokens=special)
 
 
-def token_ids(text: str | None, path: str) -> np.ndarray:
-    """Token ids (uint32) of a whole text; a null text is empty."""
+@lru_cache(maxsize=4)
+def library_tokenizer(path: str, plain: bool) -> Tokenizer:
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = plain
+    return tokenizer
+
+
+def token_ids(text: str | None, path: str, plain: bool = False) -> np.ndarray:
+    """Token ids (uint32) of a whole text; a null text is empty.
+
+    Names of special tokens in the text are those tokens, or plain text if
+    ``plain`` is set.  The fast encoder gives up on very long runs of white space;
+    such a text is left to the ``tokenizers`` library.
+    """
     if not text:
         return np.empty(0, np.uint32)
-    return byte_pair_encoding(path).encode_to_numpy(text, allowed_special="all")
+    special = {"allowed_special": set(), "disallowed_special": ()} if plain else {"allowed_special": "all"}
+    try:
+        return byte_pair_encoding(path).encode_to_numpy(text, **special)
+    except ValueError:
+        return np.array(library_tokenizer(path, plain).encode(text, add_special_tokens=False).ids, np.uint32)
