@@ -293,6 +293,26 @@ def best_split(rows: DataFrame, keys: list[str] | None = None, excluded: str | N
     return top_split(scored(table), keys, CHILD_STATS if child_stats else ())
 
 
+def best_split_per_variant(rows: DataFrame, keys: list[str], variants: DataFrame, excluded: str | None = None,
+                           rows_per_bucket: int | None = None) -> DataFrame:
+    """The best split of each group under several sets of excluded features, from one search.
+
+    ``variants`` holds ``keys, variant`` and ``excluded`` (an array) and is small;
+    ``excluded`` names a column of ``rows`` with the features that no variant of
+    the group may use.  Each feature is searched once; every variant then chooses
+    among the winners of its features, as ``best_split`` does.
+    """
+    carried = ["threshold", "gain", *CHILD_STATS]
+    candidates = scored(candidate_table(rows, keys, excluded, rows_per_bucket, True)).where("right_rows > 0")
+    order = F.struct((-gain_key(F.col("gain"))).alias("g"), F.col("threshold").alias("t"))
+    per_feature = (candidates.groupBy(*keys, "feature_index").agg(F.min_by(F.struct(*carried), order).alias("b"))
+                   .select(*keys, "feature_index", "b.*"))
+    allowed = per_feature.join(variants, keys).where(~F.array_contains("excluded", F.col("feature_index")))
+    order = F.struct((-gain_key(F.col("gain"))).alias("g"), F.col("feature_index").alias("f"))
+    return (allowed.groupBy(*keys, "variant").agg(F.min_by(F.struct("feature_index", *carried), order).alias("b"))
+            .select(*keys, "variant", "b.*"))
+
+
 def candidate_counts(rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Exact number of distinct values of each feature, with the group's row count."""
     keys = keys or ["dataset"]

@@ -4,11 +4,16 @@ Many trees grow at once, one per value of ``tree_key`` (a dataset, a training
 request, ...).  Rows are written once to the shared folder and the roots are
 counted; then each level costs one small collect: route the rows through the
 splits chosen so far (broadcast joins, no shuffle) and, for the nodes that
-stay open, run the exact threshold search of ``infogrove.operators.splits``
-grouped by (tree, node), leaving out the features already used on each
-node's path.  Each winning split also carries the row counts, positive rows
-and class weights of its two children, so the next level's stop rules need
-no pass of their own.
+stay open, run the exact threshold search of ``infogrove.operators.splits``,
+leaving out the features already used on each node's path.  Each winning split
+also carries the row counts, positive rows and class weights of its two
+children, so the next level's stop rules need no pass of their own.
+
+Trees may share their rows and differ in depth or excluded features.  Nodes of
+different trees that are reached by the same splits from the same rows hold the
+same rows: they form one *region*, which is routed and searched once.  Trees
+that differ in one excluded feature thus cost extra only below the first node
+where it matters.
 
 Only per-node summaries reach the driver; the rows never do.
 
@@ -46,11 +51,12 @@ MAX_SUPPORTED_DEPTH = 62
 
 @dataclass(frozen=True)
 class TreeSpec:
-    """Growth settings of one tree."""
+    """Growth settings of one tree; ``rows`` names the rows it grows on (by default those of its own key)."""
 
     max_depth: int
     width: int
     excluded: frozenset = field(default_factory=frozenset)
+    rows: str | int | None = None
 
 
 NODE_FIELDS = [
@@ -69,29 +75,29 @@ def _key_type(rows: DataFrame, tree_key: str) -> T.DataType:
     return rows.schema[tree_key].dataType
 
 
-def _route_to_level(base: DataFrame, levels: list[list[tuple]], tree_key: str,
-                    key_type: T.DataType) -> DataFrame:
-    """Rows with the ``node_id`` they reach after the splits of ``levels``.
+def _route_to_level(base: DataFrame, levels: list[list[tuple]], rows_key: str) -> DataFrame:
+    """Rows with the ``region`` they reach after the splits of ``levels``.
 
     Rows that stopped at a leaf on an earlier level are dropped by the inner joins.
+    Where trees split a region differently, its rows go on in the regions of each.
     """
-    spark = base.sparkSession
-    schema = T.StructType([T.StructField(tree_key, key_type),
-                           T.StructField("node_id", T.LongType()),
+    schema = T.StructType([T.StructField(rows_key, _key_type(base, rows_key)),
+                           T.StructField("region", T.LongType()),
                            T.StructField("_fi", T.IntegerType()),
-                           T.StructField("_thr", T.DoubleType())])
-    cur = base.withColumn("node_id", F.lit(1).cast("long"))
+                           T.StructField("_thr", T.DoubleType()),
+                           T.StructField("_left", T.LongType())])
+    cur = base.withColumn("region", F.lit(0).cast("long"))
     for level in levels:
-        table = local_table(spark, level, schema)
+        table = local_table(base.sparkSession, level, schema)
         right = go_right(feature_at(F.col("features"), F.col("_fi")), F.col("_thr"))
-        cur = (cur.join(table, [tree_key, "node_id"])
-               .withColumn("node_id", 2 * F.col("node_id") + F.when(right, 1).otherwise(0))
-               .drop("_fi", "_thr"))
+        cur = (cur.join(table, [rows_key, "region"])
+               .withColumn("region", F.col("_left") + F.when(right, 1).otherwise(0))
+               .drop("_fi", "_thr", "_left"))
     return cur
 
 
 def _spec_text(specs: dict) -> str:
-    return json.dumps(sorted([str(k), s.max_depth, s.width, sorted(s.excluded)]
+    return json.dumps(sorted([str(k), s.max_depth, s.width, sorted(s.excluded), str(s.rows)]
                              for k, s in specs.items()))
 
 
@@ -105,7 +111,7 @@ def _save_progress(spark: SparkSession, path: str, specs: dict, data: str, depth
                    levels: list, frontier: dict) -> None:
     """Write the learner's driver-side state after a finished level (model-sized)."""
     state = {"specs": _spec_text(specs), "data": data, "depth": depth, "nodes": nodes, "levels": levels,
-             "frontier": [[k, n, sorted(u), r, p, w] for (k, n), (u, r, p, w) in frontier.items()]}
+             "frontier": [[k, n, g, sorted(u), r, p, w] for (k, n), (g, u, r, p, w) in frontier.items()]}
     spark.createDataFrame([(depth, json.dumps(state))], "depth int, state string") \
         .write.mode("overwrite").parquet(f"{path}/depth={depth}")
 
@@ -122,42 +128,71 @@ def _load_progress(spark: SparkSession, path: str, specs: dict, data: str):
     if not states:
         return None
     state = max(states, key=lambda st: st["depth"])
-    frontier = {(k, n): (frozenset(u), r, p, w) for k, n, u, r, p, w in state["frontier"]}
+    frontier = {(k, n): (g, frozenset(u), r, p, w) for k, n, g, u, r, p, w in state["frontier"]}
     nodes = [tuple(x) for x in state["nodes"]]
     levels = [[tuple(x) for x in level] for level in state["levels"]]
     return state["depth"], nodes, levels, frontier
 
 
-def _check_rows(rows: DataFrame, tree_key: str, specs: dict) -> None:
+def _check_rows(rows: DataFrame, rows_key: str, specs: dict) -> None:
     """Raise a ValueError that says what is wrong if the learner cannot use ``rows`` or ``specs``."""
     for key, spec in specs.items():
         if any(not 0 <= i < spec.width for i in spec.excluded):
             raise ValueError(f"{key}: excluded features must lie between 0 and {spec.width - 1}")
     width = F.size("features")
-    found = rows.groupBy(tree_key).agg(F.min(pts.failed_rule(width)).alias("reason"),
-                                       F.min(width).alias("least"), F.max(width).alias("most")).collect()
+    found = {r[rows_key]: r for r in rows.groupBy(rows_key).agg(
+        F.min(pts.failed_rule(width)).alias("reason"), F.min(width).alias("least"), F.max(width).alias("most")).collect()}
     if specs and not found:
         raise ValueError("there are no rows to fit trees on")
-    for r in found:
+    for key, r in found.items():
         if r["reason"]:
-            raise ValueError(f"{r[tree_key]}: some rows cannot be used ({r['reason']})")
-        if not r["least"] == r["most"] == specs[r[tree_key]].width:
-            raise ValueError(f"{r[tree_key]}: rows have {r['least']} to {r['most']} features, "
-                             f"not {specs[r[tree_key]].width}")
+            raise ValueError(f"{key}: some rows cannot be used ({r['reason']})")
+    for key, spec in specs.items():
+        r = found.get(_rows_of(key, spec))
+        if r and not r["least"] == r["most"] == spec.width:
+            raise ValueError(f"{key}: rows have {r['least']} to {r['most']} features, not {spec.width}")
+
+
+def _rows_of(key, spec: TreeSpec):
+    return key if spec.rows is None else spec.rows
+
+
+def _search(base: DataFrame, levels: list, rows_key: str, wanted: dict, rows_per_bucket: int | None) -> dict:
+    """The best split of each wanted (rows, region, used features): ``wanted`` maps them to numbers."""
+    where = [rows_key, "region"]
+    by_region: dict = {}
+    for (rows, region, used), variant in wanted.items():
+        by_region.setdefault((rows, region), []).append((variant, used))
+    schema = T.StructType([T.StructField(rows_key, _key_type(base, rows_key)), T.StructField("region", T.LongType()),
+                           T.StructField("used", T.ArrayType(T.IntegerType()))])
+    open_regions = local_table(base.sparkSession, [(*at, sorted(frozenset.intersection(*(u for _, u in variants))))
+                                                   for at, variants in by_region.items()], schema)
+    rows = _route_to_level(base, levels, rows_key).join(open_regions, where)
+    if len(by_region) == len(wanted):
+        best = splits.best_split(rows, where, excluded="used", rows_per_bucket=rows_per_bucket, child_stats=True)
+        return {by_region[r[rows_key], r["region"]][0][0]: r for r in best.collect()}
+    variants = local_table(base.sparkSession, [(*at, sorted(u), v) for at, own in by_region.items() for v, u in own],
+                           T.StructType([*schema.fields[:2], T.StructField("excluded", T.ArrayType(T.IntegerType())),
+                                         T.StructField("variant", T.LongType())]))
+    best = splits.best_split_per_variant(rows, where, variants, "used", rows_per_bucket)
+    return {r["variant"]: r for r in best.collect()}
 
 
 def fit_trees(rows: DataFrame, specs: dict, tree_key: str, work_folder: str,
               rows_per_bucket: int = splits.DEFAULT_ROWS_PER_BUCKET,
-              rows_are_stored: bool = False) -> DataFrame:
+              rows_are_stored: bool = False, rows_key: str | None = None) -> DataFrame:
     """Grow one tree per ``tree_key`` value in ``specs`` on ``rows``.
 
-    ``rows`` holds ``tree_key, features, target, weight``: clean rows (equal
+    ``rows`` holds ``rows_key, features, target, weight``: clean rows (equal
     widths, no null or NaN element, targets 0/1, finite non-negative weights).
-    ``specs`` maps each key to its ``TreeSpec``.  The rows are written below
+    ``specs`` maps each tree's key to its ``TreeSpec``, whose ``rows`` names the
+    value of ``rows_key`` it grows on; without ``rows_key``, ``tree_key`` is a
+    column of ``rows`` and each tree has its own.  The rows are written below
     ``work_folder`` (shared storage) so that every level re-reads them instead
     of recomputing their lineage; ``rows_are_stored`` says that ``rows`` is
-    already a scan of such a table and needs neither a copy nor a check.  Other
-    rows are checked first: a ValueError names the tree and the broken rule.
+    already a scan of such a table, or cheaply made from one, and needs neither a
+    copy nor a check.  Other rows are checked first: a ValueError names the tree
+    and the broken rule.
 
     After each level the driver-side state is saved below ``work_folder``; a
     rerun with the same folder, specs and rows resumes after the last saved level.
@@ -167,15 +202,18 @@ def fit_trees(rows: DataFrame, specs: dict, tree_key: str, work_folder: str,
     splits carry ``feature_index``, ``threshold`` and ``gain``.
     """
     spark: SparkSession = rows.sparkSession
-    key_type = _key_type(rows, tree_key)
     progress = f"{work_folder}/progress"
-    base = (rows.select(tree_key, "features", "target", "weight")
-            .where(F.col(tree_key).isin(list(specs))))
+    if rows_key is None:
+        rows_key, key_type = tree_key, _key_type(rows, tree_key)
+    else:
+        key_type = T.LongType() if all(isinstance(k, int) for k in specs) else T.StringType()
+    base = (rows.select(rows_key, "features", "target", "weight")
+            .where(F.col(rows_key).isin(list({_rows_of(k, s) for k, s in specs.items()}))))
     if not rows_are_stored:
         path = f"{work_folder}/rows-{uuid.uuid4().hex}"
         base.write.parquet(path)
         base = spark.read.parquet(path)
-        _check_rows(base, tree_key, specs)
+        _check_rows(base, rows_key, specs)
     data = _fingerprint(base)
     resumed = _load_progress(spark, progress, specs, data)
     if resumed is not None:
@@ -183,19 +221,16 @@ def fit_trees(rows: DataFrame, specs: dict, tree_key: str, work_folder: str,
     else:
         nodes: list[tuple] = []
         levels: list[list[tuple]] = []
-        # Open nodes of the current level: (key, node_id) -> (used, n_rows, n_positive, weight).
-        frontier = {}
-        for row in (base.groupBy(tree_key)
-                    .agg(F.count("*").alias("n_rows"),
-                         F.count_if(F.col("target") == 1).alias("n_positive"),
-                         F.sum("weight").alias("weight")).collect()):
-            key = row[tree_key]
-            frontier[(key, 1)] = (frozenset(specs[key].excluded), row["n_rows"],
-                                  row["n_positive"], row["weight"])
+        roots = {r[rows_key]: (r["n_rows"], r["n_positive"], r["weight"]) for r in
+                 base.groupBy(rows_key).agg(F.count("*").alias("n_rows"), F.count_if(F.col("target") == 1).alias("n_positive"),
+                                            F.sum("weight").alias("weight")).collect()}
+        # Open nodes of the current level: (key, node_id) -> (region, used, n_rows, n_positive, weight).
+        frontier = {(key, 1): (0, frozenset(spec.excluded), *roots[_rows_of(key, spec)])
+                    for key, spec in specs.items() if _rows_of(key, spec) in roots}
         depth = 0
     while frontier:
-        search, largest = [], 0
-        for (key, node_id), (used, n_rows, n_pos, weight) in sorted(
+        search, wanted, largest = [], {}, 0
+        for (key, node_id), (region, used, n_rows, n_pos, weight) in sorted(
                 frontier.items(), key=lambda kv: (str(kv[0][0]), kv[0][1])):
             spec = specs[key]
             if (n_pos == 0 or n_pos == n_rows or depth >= spec.max_depth
@@ -203,38 +238,32 @@ def fit_trees(rows: DataFrame, specs: dict, tree_key: str, work_folder: str,
                 nodes.append((key, node_id, depth, None, None, int(2 * n_pos > n_rows),
                               n_rows, n_pos, None))
             else:
-                search.append((key, node_id, used, n_rows, n_pos))
+                variant = wanted.setdefault((_rows_of(key, spec), region, used), len(wanted))
+                search.append((key, node_id, region, used, n_rows, n_pos, variant))
                 largest = max(largest, n_rows)
         frontier = {}
         if not search:
             break
-        routed = _route_to_level(base, levels, tree_key, key_type)
-        open_nodes = local_table(spark, [(k, n, sorted(u)) for k, n, u, _, _ in search],
-                                 T.StructType([T.StructField(tree_key, key_type),
-                                               T.StructField("node_id", T.LongType()),
-                                               T.StructField("used", T.ArrayType(T.IntegerType()))]))
-        best = {(r[tree_key], r["node_id"]): r for r in splits.best_split(
-            routed.join(open_nodes, [tree_key, "node_id"]), [tree_key, "node_id"],
-            excluded="used", rows_per_bucket=splits.bucket_target(largest, rows_per_bucket),
-            child_stats=True).collect()}
+        best = _search(base, levels, rows_key, wanted, splits.bucket_target(largest, rows_per_bucket))
         if depth >= MAX_SUPPORTED_DEPTH and best:
             raise ValueError(f"trees deeper than {MAX_SUPPORTED_DEPTH} splits have no node ids left")
-        level = []
-        for key, node_id, used, n_rows, n_pos in search:
-            b = best.get((key, node_id))
+        # Splits of the level: (rows, region, feature, threshold) -> region of the left side; the right one follows.
+        level: dict = {}
+        for key, node_id, region, used, n_rows, n_pos, variant in search:
+            b = best.get(variant)
             if b is None:
                 nodes.append((key, node_id, depth, None, None, int(2 * n_pos > n_rows),
                               n_rows, n_pos, None))
                 continue
             fi, thr = b["feature_index"], b["threshold"]
             nodes.append((key, node_id, depth, fi, thr, None, n_rows, n_pos, b["gain"]))
-            level.append((key, node_id, fi, thr))
+            left = level.setdefault((_rows_of(key, specs[key]), region, fi, thr), 2 * len(level))
             child_used = used | {fi}
-            frontier[(key, 2 * node_id)] = (child_used, b["left_rows"], b["left_pos"],
+            frontier[(key, 2 * node_id)] = (left, child_used, b["left_rows"], b["left_pos"],
                                             b["left_zeros"] + b["left_ones"])
-            frontier[(key, 2 * node_id + 1)] = (child_used, b["right_rows"], b["right_pos"],
+            frontier[(key, 2 * node_id + 1)] = (left + 1, child_used, b["right_rows"], b["right_pos"],
                                                 b["right_zeros"] + b["right_ones"])
-        levels.append(level)
+        levels.append([(*at, left) for at, left in level.items()])
         depth += 1
         _save_progress(spark, progress, specs, data, depth, nodes, levels, frontier)
 

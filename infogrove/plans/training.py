@@ -102,34 +102,29 @@ def checked_requests(requests: DataFrame, widths: DataFrame) -> DataFrame:
                     .alias("reason")))
 
 
-def _request_inputs(spark: SparkSession, folder: str):
-    requested = datasets_of(read_table(spark, folder, "fit_requests"))
-    points = read_points_of(spark, folder, requested)
-    clean, widths = clean_with_widths(points)
-    requests = checked_requests(read_table(spark, folder, "fit_requests"),
-                                bounded_broadcast(pts.clean_widths(points, widths)))
-    return clean, requests
-
-
 def fit_tree_per_request(spark: SparkSession, folder: str, out: str | None = None,
                          rows_per_bucket: int = splits.DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """One tree per distinct accepted training request, with its own depth and exclusions.
 
     Rejected requests are written to ``<out>/rejected`` with their reason; the
-    node tables of accepted ones to ``<out>/trees``.
+    node tables of accepted ones to ``<out>/trees``.  Requests for one dataset
+    share its points and the search of every node they have in common.
     """
-    out = out or run_folder(spark, "fit_tree_per_request")
-    clean, requests = _request_inputs(spark, folder)
-    requests = _write_and_read(requests, f"{out}/requests")
+    return _fit_requests(spark, folder, out or run_folder(spark, "fit_tree_per_request"), rows_per_bucket, None)
+
+
+def _fit_requests(spark: SparkSession, folder: str, out: str, rows_per_bucket: int, depth: int | None) -> DataFrame:
+    """Fit the accepted requests, down to ``depth`` at most if it is given."""
+    requested = datasets_of(read_table(spark, folder, "fit_requests"))
+    clean, _ = store_checked_points(read_points_of(spark, folder, requested), out)
+    widths = bounded_broadcast(clean.groupBy("dataset").agg(F.max(F.size("features")).alias("width")))
+    requests = _write_and_read(checked_requests(read_table(spark, folder, "fit_requests"), widths), f"{out}/requests")
     requests.where(F.col("reason").isNotNull()).select("request_id", "dataset", "reason") \
         .write.mode("overwrite").parquet(f"{out}/rejected")
-    accepted = requests.where(F.col("reason").isNull()).collect()
-    specs = {r["request_id"]: TreeSpec(max_depth=r["depth_limit"], width=r["width"],
-                                       excluded=frozenset(r["excluded"])) for r in accepted}
-    pairs = local_table(spark, [(r["request_id"], r["dataset"]) for r in accepted],
-                        "request_id bigint, dataset string")
-    rows = clean.join(pairs, "dataset").select("request_id", "features", "target", "weight")
-    nodes = fit_trees(rows, specs, "request_id", f"{out}/fit", rows_per_bucket)
+    specs = {r["request_id"]: TreeSpec(max_depth=r["depth_limit"] if depth is None else min(depth, r["depth_limit"]),
+                                       width=r["width"], excluded=frozenset(r["excluded"]), rows=r["dataset"])
+             for r in requests.where(F.col("reason").isNull()).collect()}
+    nodes = fit_trees(clean, specs, "request_id", f"{out}/fit", rows_per_bucket, rows_are_stored=True, rows_key="dataset")
     return _write_and_read(nodes.select("request_id", *NODE_COLUMNS), f"{out}/trees")
 
 
@@ -138,23 +133,12 @@ def root_split_per_request(spark: SparkSession, folder: str, out: str | None = N
     """The root split each accepted request would take, given its excluded features.
 
     Requests whose root is a leaf (pure, zero weight, depth limit 0 or less, or
-    every feature excluded) give no row.  The request rows are written once to
-    ``<out>/rows`` and read by the three passes that need them.
+    every feature excluded) give no row.  Every feature of a dataset is searched
+    once, however many requests name the dataset.
     """
-    out = out or run_folder(spark, "root_split_per_request")
-    clean, requests = _request_inputs(spark, folder)
-    accepted = bounded_broadcast(
-        requests.where(F.col("reason").isNull() & (F.col("depth_limit") > 0)
-                       & (F.size("excluded") < F.col("width")))
-        .select("request_id", "dataset", "excluded"))
-    rows = _write_and_read(clean.join(accepted, "dataset")
-                           .select("request_id", "excluded", "features", "target", "weight"),
-                           f"{out}/rows")
-    roots = pts.leaf_decision(rows, ["request_id"]).where(~F.col("is_leaf")).select("request_id")
-    largest = int(rows.groupBy("request_id").count().agg(F.max("count")).first()[0] or 0)
-    best = splits.best_split(rows, ["request_id"], excluded="excluded",
-                             rows_per_bucket=splits.bucket_target(largest, rows_per_bucket))
-    return best.join(roots, "request_id")
+    nodes = _fit_requests(spark, folder, out or run_folder(spark, "root_split_per_request"), rows_per_bucket, 1)
+    return nodes.where("node_id = 1 and feature_index is not null").select(
+        "request_id", "feature_index", "threshold", "gain")
 
 
 def fit_and_score(spark: SparkSession, folder: str, out: str | None = None,
