@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from infogrove.functions.columns import feature_at, go_right
+from infogrove.operators.points import majority_label
 from infogrove.sources.broadcast import bounded_broadcast
 
 
@@ -61,6 +62,26 @@ def route(rows: DataFrame, nodes: DataFrame, keys: list[str], steps: int,
     return cur.drop("_node")
 
 
+def votes_by_depth(rows: DataFrame, nodes: DataFrame, keys: list[str], max_depth: int) -> DataFrame:
+    """Add ``votes``: the answer of each row's tree if it were cut at depth 0, 1, ... ``max_depth``.
+
+    ``nodes`` is a fitted node table with row counts; a cut node answers by the
+    majority of its training rows.  Rows without a tree have null votes.
+    """
+    table = bounded_broadcast(nodes.select(
+        *keys, F.col("node_id").alias("_node"), F.col("feature_index").alias("_fi"), F.col("threshold").alias("_thr"),
+        majority_label(F.col("n_positive"), F.col("n_rows")).alias("_vote")))
+    columns, votes = list(rows.columns), []
+    cur = rows.withColumn("_node", F.lit(1).cast("long"))
+    for depth in range(max_depth + 1):
+        vote = F.coalesce("_vote", votes[-1]) if votes else F.col("_vote")
+        right = go_right(feature_at(F.col("features"), F.col("_fi")), F.col("_thr"))
+        child = F.when(F.col("_fi").isNotNull(), 2 * F.col("_node") + F.when(right, 1).otherwise(0))
+        cur = cur.join(table, [*keys, "_node"], "left").select(*columns, *votes, vote.alias(f"_vote{depth}"), child.alias("_node"))
+        votes.append(f"_vote{depth}")
+    return cur.select(*columns, F.array(*votes).alias("votes"))
+
+
 def trees_for_rows(rows: DataFrame, trees: DataFrame, on: str = "dataset",
                    tree_key: str = "tree_id") -> DataFrame:
     """Pair every row with each tree of its ``on`` value (a broadcast of the tree list)."""
