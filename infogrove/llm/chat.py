@@ -27,7 +27,7 @@ LAYOUTS = [
     {"turns": [("=system", "system"), ("=user", "prompt"), ("=assistant", "response")]},
     {"turns": [("=system", "system"), ("=user", "instruction+input"), ("=assistant", "output")]},
 ]
-# Names some layouts use for the speakers.
+# Names for the speakers in records that have a "from".
 SPEAKERS = {"human": "user", "gpt": "assistant", "bot": "assistant"}
 TRAINED_ROLE = "assistant"
 
@@ -69,26 +69,36 @@ def paths_of(value, prefix: str = "") -> Iterator[str]:
         yield prefix
 
 
+def layout_of(paths: set[str]) -> dict | None:
+    """The layout with exactly these fields, or else the one that reads most of them and misses none of its own."""
+    known = BY_FINGERPRINT.get(fingerprint(KNOWN_FIELDS & paths))
+    return known or max((x for x in LAYOUTS if paths.issuperset(fields_of(x))), key=lambda x: len(fields_of(x)), default=None)
+
+
 def canonical_turns(record: str | None) -> list[tuple[str, str]] | None:
     """(role, text) turns of a JSON record, or None if no layout has its fields.
 
     Fields that no layout reads, such as ids and sources, do not count.  Null
     roles and texts are empty; an empty ``input`` adds nothing to its
-    instruction.
+    instruction.  A record nested too deeply to read, or with a list or an object
+    where its layout has a text, is of no layout.
     """
     try:
         value = json.loads(record or "null")
-    except ValueError:
+        layout = layout_of(set(paths_of(value)))
+    except (ValueError, RecursionError):
         return None
-    layout = BY_FINGERPRINT.get(fingerprint(KNOWN_FIELDS.intersection(paths_of(value))))
     if layout is None:
         return None
     turns = []
     for part in value[layout["each"]] if "each" in layout else [value]:
+        names_read = [n for role, names in layout["turns"] for n in (role, *names.split("+"))]
+        if not isinstance(part, dict) or any(isinstance(part.get(n), (list, dict)) for n in names_read):
+            return None
         for role, names in layout["turns"]:
             speaker = role[1:] if role.startswith("=") else str(part.get(role) or "")
             first, *rest = [str(part.get(n) or "") for n in names.split("+")]
-            turns.append((SPEAKERS.get(speaker, speaker), "\n\n".join([first, *filter(None, rest)])))
+            turns.append((SPEAKERS.get(speaker, speaker) if role == "from" else speaker, "\n\n".join([first, *filter(None, rest)])))
     return turns
 
 

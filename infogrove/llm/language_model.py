@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from infogrove.llm.bytepairs import byte_pair_encoding, tokenizer_file
+from infogrove.llm.bytepairs import byte_pair_encoding, token_ids, tokenizer_file
 from infogrove.llm.shared import stored
 from infogrove.sources.tables import read_table
 
@@ -76,7 +76,7 @@ def code_texts(batches: Iterator[pd.DataFrame], tokenizer: str) -> Iterator[pd.D
         block = part << 24 | nth
         ids, lengths, counts = [encoding.encode_to_numpy("<|endoftext|>", allowed_special="all")], [1], np.zeros(len(words), np.int64)
         for word in list(words)[1:]:
-            ids.append(encoding.encode_to_numpy(" " + word.decode()))
+            ids.append(token_ids(" " + word.decode(), tokenizer, plain=True))
             lengths.append(len(ids[-1]))
         lengths, flat = np.array(lengths), np.concatenate(ids).astype(np.uint16)
         training = [codes for _, held_out, codes in docs if not held_out]
@@ -104,13 +104,13 @@ def code_texts(batches: Iterator[pd.DataFrame], tokenizer: str) -> Iterator[pd.D
             docs.append((doc_id, held_out, np.fromiter(map(words.__getitem__, own), np.int32, len(own))))
             size += len(own)
             if size >= BLOCK_LENGTH or len(words) >= BLOCK_WORDS:
-                yield from (rows.reindex(columns=columns) for rows in close())
+                yield from (rows.reindex(columns=columns).astype({"doc_id": object}) for rows in close())
                 words, docs, size, nth = Words({END: 0}), [], 0, nth + 1
     if docs:
-        yield from (rows.reindex(columns=columns) for rows in close())
+        yield from (rows.reindex(columns=columns).astype({"doc_id": object}) for rows in close())
 
 
-CODED = ("kind string, block bigint, doc_id bigint, held_out boolean, code int, word binary, n bigint, ids binary")
+CODED = ("kind string, block bigint, doc_id string, held_out boolean, code int, word binary, n bigint, ids binary")
 
 
 @dataclass
@@ -290,8 +290,9 @@ def score_texts(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     is shuffled per word of text.
     """
     path = tokenizer or tokenizer_file("byte_bpe_50k.json")
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).withColumn(
-        "held_out", F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0, F.lit(False)))
+    # As text, ids stay exact beside missing ones.
+    texts = docs.select(F.col("doc_id").cast("string"), F.col("text").cast("string")).withColumn(
+        "held_out", F.coalesce(F.crc32(F.col("doc_id").cast("binary")) % 10 == 0, F.lit(False)))
     coded = stored(texts.mapInPandas(lambda batches: code_texts(batches, path), CODED), "coded_texts")
     words = coded.where("kind = 'word'").select("block", "code", "word", "n")
     counts = stored(words.where("n > 0").groupBy("word").agg(F.sum("n").alias("total")), "word_counts")
@@ -336,7 +337,7 @@ def score_texts(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
                 "base_score": np.add.reduceat(plain[joined], starts), "score": sums / np.log(10)}))
         return pd.concat(rows) if rows else pd.DataFrame(columns=[c.split()[0] for c in schema.split(", ")])
 
-    schema = ("doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
+    schema = ("doc_id string, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
               "base_score double, score double")
     counted = words.join(counts.select("word", "total"), "word").select(
         "block", "code", "total")
@@ -344,7 +345,7 @@ def score_texts(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
         F.col("block").alias("own_block"), "kind", "doc_id", "held_out", F.col("ids").alias("codes"),
         F.col("word").alias("lengths"))
     return texts.groupBy("own_block").cogroup(
-        counted.groupBy("block")).applyInPandas(score, schema)
+        counted.groupBy("block")).applyInPandas(score, schema).withColumn("doc_id", F.col("doc_id").cast("bigint"))
 
 
 def scored_documents(spark: SparkSession, folder: str) -> DataFrame:

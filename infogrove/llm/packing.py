@@ -34,8 +34,9 @@ def tokenize_in_parts(docs: DataFrame, tokenizer: str, end_id: int = END_ID) ->
             yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": [x.astype("<u4").tobytes() for x in ids],
                                 "n_tokens": n, "part": part, "part_start": before})
 
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInPandas(
-        encode, "doc_id bigint, ids binary, n_tokens bigint, part bigint, part_start bigint")
+    # As text, ids stay exact beside missing ones.
+    return docs.select(F.col("doc_id").cast("string"), F.col("text").cast("string")).mapInPandas(
+        encode, "doc_id string, ids binary, n_tokens bigint, part bigint, part_start bigint")
 
 
 def cut(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
@@ -74,7 +75,8 @@ def pack(docs: DataFrame, tokenizer: str | None = None, size: int = SEQUENCE_TOK
     placed = parts.join(F.broadcast(running_starts(totals, ["part"], "tokens")), "part")
     pieces = placed.select("doc_id", "ids", "n_tokens", (F.col("base") + F.col("part_start")).alias("at")).mapInPandas(
         lambda batches: cut(batches, size),
-        "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint")
+        "doc_id string, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint")
+    pieces = pieces.withColumn("doc_id", F.col("doc_id").cast("bigint"))
     total = parts.agg(F.coalesce(F.sum("n_tokens"), F.lit(0))).first()[0]
     last, rest = divmod(total, size)
     alone = rest > 0 and rest & (rest - 1) == 0

@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from infogrove.llm.shared import map_texts
 from infogrove.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -78,7 +79,7 @@ def find_plain(text: str) -> list[tuple[int, str, int]]:
     """
     found = [(start, "email", end) for start, end in emails(text)]
     found += [(m.start(), "ip", m.end()) for m in IP.finditer(text)
-              if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+              if all(len(p) <= 3 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in m[0].split(".")))]
     for m in CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
         if 14 <= len(digits) <= 19 and passes_luhn(digits):
@@ -169,15 +170,15 @@ def find_spans(text: str | None) -> list[dict]:
 def personal_data(docs: DataFrame) -> DataFrame:
     """(doc_id, spans) for every row: whole texts, offsets in code points, ends exclusive.
 
-    Null and empty texts have no spans; repeated rows come back as often as they
-    came; other columns are ignored.
+    Null and empty texts have no spans; texts may be of any length; repeated rows
+    come back as often as they came; an empty table gives no rows; other columns
+    are ignored.
     """
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "spans": [find_spans(t) for t in batch["text"]]})
 
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInPandas(
-        search, "doc_id bigint, spans array<struct<kind:string,start:int,end:int,disguised:boolean>>")
+    return map_texts(docs, search, "spans array<struct<kind:string,start:int,end:int,disguised:boolean>>")
 
 
 def mask(text: str | None) -> str | None:

@@ -9,10 +9,10 @@ same anchor:
    grams in it, its anchor; neighbouring windows with one anchor form a segment;
 2. equal segments are counted, so a million copies of a passage cost no more
    than one, and all their windows are repeats;
-3. different segments around equal anchors are sorted into shards; each shard
-   has its own suffix array, and common prefixes show its repeats;
-4. where the segments of one anchor fill several shards, the windows left over
-   in each shard are looked up in the sorted windows of all of them.
+3. different segments around equal anchors meet in a shard; each shard has its own
+   suffix array, and common prefixes show its repeats;
+4. an anchor with very many different segments is shared out over several shards,
+   and the windows left over in each are looked up in the sorted windows of all.
 """
 
 from __future__ import annotations
@@ -35,8 +35,9 @@ GRAM = 48
 # Windows of a text worked on at once; their places take this many bits of a key.
 PLACE_BITS = 19
 BASE = 0x9E3779B97F4A7C15
-# Bytes of segments in one suffix array.
+# Bytes of segments in one suffix array, and segments of one anchor that are kept together.
 SHARD_BYTES = 2 << 20
+SHARE = 3000
 # Windows compared in one group when shards are merged.
 MERGED = 200_000
 # Segments handed over at once.
@@ -176,36 +177,22 @@ def cut_texts(docs: DataFrame, length: int) -> DataFrame:
         cut, "key binary, first bigint, windows bigint, anchor bigint, whole bigint")
 
 
-def shards(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, set]]:
-    """Segments sorted by anchor, in shards of about SHARD_BYTES, each with the anchors that other shards may hold, too.
-
-    Shards end between two anchors where they can. The first and last anchor of a
-    partition may go on in its neighbours.
-    """
-    held, size, spread, started = [], 0, set(), False
+def shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Segments sorted by anchor and share, in shards of SHARD_BYTES or a little more that keep each share whole."""
+    held, size = [], 0
     for batch in batches:
         for i in range(0, len(batch), 500):
-            part = batch.iloc[i:i + 500]
-            if not started and len(part):
-                spread, started = {part["anchor"].iloc[0]}, True
-            held.append(part)
-            size += int(part["text"].map(len).sum())
+            held.append(batch.iloc[i:i + 500])
+            size += int(held[-1]["text"].map(len).sum())
             if size >= SHARD_BYTES:
                 rows = pd.concat(held, ignore_index=True)
-                last = rows["anchor"].iloc[-1]
-                rest = rows["anchor"].to_numpy() == last
-                if rest.all():
-                    spread.add(last)
-                    yield rows, spread
-                    held, size = [], 0
-                else:
-                    yield rows[~rest], spread
-                    held = [rows[rest]]
-                    size, spread = int(held[0]["text"].map(len).sum()), spread & {last}
+                last = ((rows["anchor"] == rows["anchor"].iloc[-1]) & (rows["share"] == rows["share"].iloc[-1])).to_numpy()
+                if not last.all():
+                    yield rows[~last].reset_index(drop=True)
+                held = [rows[last]]
+                size = int(held[0]["text"].map(len).sum()) if not last.all() else 0
     if held:
-        rows = pd.concat(held, ignore_index=True)
-        if len(rows):
-            yield rows, spread | {rows["anchor"].iloc[-1]}
+        yield pd.concat(held, ignore_index=True)
 
 
 def search_shard(rows: pd.DataFrame, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -233,19 +220,21 @@ def runs(segment: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def search_shards(segments: DataFrame, length: int) -> DataFrame:
-    """Repeated windows within shards, and single ones of anchors that other shards hold, too.
+    """Repeated windows within shards, and single ones of anchors that have several shares.
 
     Rows of the first kind have key, first and windows. The others have one window
     (``print``, a hash, is not null); of windows that a shard repeats, one row
     without a key stands for all of them.
     """
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows, spread in shards(batches):
+        for rows in shards(batches):
+            if rows.empty:
+                continue
             segment, place, repeated = search_shard(rows, length)
             keys, firsts = rows["key"].to_numpy(), rows["first"].to_numpy()
             s, p, n = runs(segment[repeated], place[repeated])
             yield pd.DataFrame({"key": keys[s], "first": firsts[s] + p, "windows": n, "print": None})
-            open_segments = np.flatnonzero(rows["anchor"].isin(spread).to_numpy())
+            open_segments = np.flatnonzero(rows["shares"].to_numpy() > 1)
             seen = set()
             for i in open_segments.tolist():
                 mine = slice(*np.searchsorted(segment, [i, i + 1]))
@@ -283,15 +272,17 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     kinds = stored(cuts.groupBy("anchor", "whole").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "first", "windows")).alias("place")), "repeats_kinds")
     copied = cuts.join(kinds.where("n > 1").select("anchor", "whole"), ["anchor", "whole"]).select("key", "first", "windows")
-    varied = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("anchor")
-    wanted = kinds.join(varied, "anchor").select("anchor", "whole", "place.*").groupBy("key").agg(
-        F.collect_list(F.struct("anchor", "whole", "first", "windows")).alias("segments"))
+    varied = kinds.groupBy("anchor").agg(F.ceil(F.count(F.lit(1)) / SHARE).alias("shares"), F.count(F.lit(1)).alias("kinds"))
+    varied = varied.where("kinds > 1").select("anchor", "shares")
+    wanted = kinds.join(varied, "anchor").select(
+        "anchor", "shares", F.expr("pmod(whole, shares)").alias("share"), "place.*").groupBy("key").agg(
+        F.collect_list(F.struct("anchor", "shares", "share", "first", "windows")).alias("segments"))
     texts = docs.select(text_key().alias("key"), F.col("text").cast("string").cast("binary").alias("text"))
     texts = texts.where(F.length("text") >= length).dropDuplicates(["key"])
     named = texts.join(wanted, "key").select("key", "text", F.explode("segments").alias("s"))
     segments = named.select("key", "s.*", F.substring("text", F.col("s.first").cast("int") + 1, F.col("s.windows").cast("int") + length - 1).alias("text"))
-    segments = segments.repartitionByRange("anchor", "whole").sortWithinPartitions("anchor", "whole")
-    searched = stored(search_shards(segments.select("key", "first", "anchor", "text"), length), "repeats_shards")
+    segments = segments.repartition("anchor", "share").sortWithinPartitions("anchor", "share")
+    searched = stored(search_shards(segments.select("key", "first", "anchor", "shares", "share", "text"), length), "repeats_shards")
     within = searched.where("print is null").select("key", "first", "windows")
     across = merge_shards(searched.where("print is not null"))
     return copied.union(within).union(across).groupBy("key").agg(F.collect_set(F.struct("first", "windows")).alias("found"))

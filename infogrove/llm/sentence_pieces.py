@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
 from infogrove.llm.bytepairs import tokenizer_file
+from infogrove.llm.shared import map_texts
 from infogrove.sources.tables import read_table
 
 SPACE = "▁"
@@ -214,8 +215,7 @@ def encode_texts(docs: DataFrame, model: str) -> DataFrame:
                 part = batch.iloc[i:i + 2000]
                 yield part.assign(ids=codec(model).encode(list(part["text"])))
 
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInPandas(
-        encode, "doc_id bigint, text string, ids array<int>")
+    return map_texts(docs, encode, "text string, ids array<int>")
 
 
 def decode_ids(encoded: DataFrame, model: str) -> DataFrame:

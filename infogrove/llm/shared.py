@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -23,6 +23,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def map_texts(docs: DataFrame, function: Callable, schema: str) -> DataFrame:
+    """``mapInPandas`` over doc_id and text; ``function`` hands doc_id on, before the columns of ``schema``.
+
+    Python sees ids as text: as numbers, one missing id would round all others of its batch.
+    """
+    mapped = docs.select(F.col("doc_id").cast("string"), F.col("text").cast("string")).mapInPandas(
+        function, f"doc_id string, {schema}")
+    return mapped.withColumn("doc_id", F.col("doc_id").cast("bigint"))
+
+
 def whole_groups(batches: Iterable[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:
     """The groups of a partition that is sorted by ``key``, one frame each.
 

@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from infogrove.llm.shared import components, stored
+from infogrove.llm.shared import components, map_texts, stored
 from infogrove.sources.tables import read_table
 
 SHINGLE_WORDS = 3
@@ -54,8 +54,7 @@ def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
             yield pd.DataFrame({"doc_id": batch["doc_id"],
                                 "fingerprint": np.array([fingerprint(t, words) for t in batch["text"]], np.int64)})
 
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInPandas(
-        compute, "doc_id bigint, fingerprint bigint")
+    return map_texts(docs, compute, "fingerprint bigint")
 
 
 def near_pairs(values: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -153,8 +152,9 @@ def without_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: i
         for texts in batches:
             yield pd.Series([fingerprint(t, words) for t in texts], dtype="int64")
 
-    rows = stored(docs.withColumn("_fingerprint", F.pandas_udf(compute, "bigint")(F.col("text").cast("string")))
-                  .withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
+    rows = stored(docs.select(F.struct("*").alias("document"), F.col("doc_id").alias("doc_id"),
+                              F.pandas_udf(compute, "bigint")(F.col("text").cast("string")).alias("_fingerprint"),
+                              F.monotonically_increasing_id().alias("_row")), "numbered_documents")
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
     first = stored(rows.groupBy(F.col("_fingerprint").alias("fingerprint")).agg(F.min(order).alias("first")),
                    "distinct_fingerprints")
@@ -162,7 +162,7 @@ def without_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: i
     kept = first.join(groups, "fingerprint").groupBy("component_id").agg(
         F.min("first").alias("first")).select("first._row")
     copies = rows.select("_row").join(kept, "_row", "left_anti")
-    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
+    return rows.join(copies, "_row", "left_anti").select("document.*")
 
 
 def fingerprint_hex(column: str = "fingerprint"):

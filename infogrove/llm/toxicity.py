@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from infogrove.llm.shared import map_texts
 from infogrove.sources.tables import read_table
 
 CATEGORIES = ("quality", "toxic")
@@ -181,8 +182,7 @@ def score(docs: DataFrame, chain: list[Link], categories: tuple[str, ...] = CATE
             result.insert(0, "doc_id", batch["doc_id"].to_numpy())
             yield result.assign(toxic=toxic)
 
-    schema = "doc_id bigint, " + ", ".join(f"{c}_probability double" for c in categories) + ", toxic boolean"
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInPandas(predict, schema)
+    return map_texts(docs, predict, ", ".join(f"{c}_probability double" for c in categories) + ", toxic boolean")
 
 
 def without_toxic(docs: DataFrame, chain: list[Link], threshold: float = THRESHOLD) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 import random
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from infogrove.llm import repeats
@@ -62,30 +61,20 @@ def sample_texts(rng):
     return [*texts, texts[0], texts[0], near, looped + looped + "x" + looped, "y" * 900, "é" * 700, "", None, "short"]
 
 
-@pytest.mark.parametrize("shard_bytes", [repeats.SHARD_BYTES, 3000])
-def test_removal_matches_comparison(spark, monkeypatch, shard_bytes):
+@pytest.mark.parametrize("shard_bytes, share", [(repeats.SHARD_BYTES, repeats.SHARE), (3000, 3)])
+def test_removal_matches_comparison(spark, monkeypatch, shard_bytes, share):
     length = 100
     texts = sample_texts(random.Random(5))
     want = removed_by_comparison(texts, length)
-    # The smaller size makes the segments around common passages fill several shards.
+    # The smaller sizes share out the segments around common passages over several shards.
     monkeypatch.setattr(repeats, "SHARD_BYTES", shard_bytes)
+    monkeypatch.setattr(repeats, "SHARE", share)
     docs = spark.createDataFrame([(i, t, "other") for i, t in enumerate(texts)], "doc_id bigint, text string, key string")
     got = repeats.without_repeats(docs, length).orderBy("doc_id").collect()
     assert [(bytes(r.kept), [(s.start, s.end) for s in r.removed]) for r in got] == want
     assert [r.n_bytes for r in got] == [len((t or "").encode()) for t in texts]
 
 
-def test_shards_of_one_anchor_find_each_other(monkeypatch):
-    """Windows that are single in two shards are given with their hashes; other windows are not."""
-    rng = random.Random(2)
-    core = bytes(rng.randrange(97, 123) for _ in range(150))
-    texts = [bytes(rng.randrange(97, 123) for _ in range(60)) + core for _ in range(12)]
-    frame = pd.DataFrame({"key": [b"%d" % i for i in range(12)], "first": 0, "anchor": 7, "text": texts})
-    monkeypatch.setattr(repeats, "SHARD_BYTES", 1000)
-    parts = list(repeats.shards(iter([frame[:5], frame[5:]])))
-    assert sum(len(rows) for rows, _ in parts) == 12 and all(7 in spread for _, spread in parts)
-
-
 def test_empty_table_and_repeated_rows(spark):
     schema = "doc_id bigint, text string"
     assert repeats.without_repeats(spark.createDataFrame([], schema)).collect() == []

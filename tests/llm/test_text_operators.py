@@ -170,6 +170,39 @@ def test_chat_layouts_and_escapes():
         assert formatted[start:end].count("<|im_end|>") == 0
 
 
+def test_odd_chat_records():
+    # Made-up records: extra fields that other layouts use, roles as written, and shapes that no layout has.
+    assert chat.canonical_turns('{"instruction":"a","input":"b","output":"c","text":"abc"}') == [("user", "a\n\nb"), ("assistant", "c")]
+    assert chat.canonical_turns('{"messages":[{"role":"bot","content":"x"}],"prompt":"p"}') == [("bot", "x")]
+    for record in ('{"messages":["plain",{"role":"user","content":"x"}]}', "[" * 100_000,
+                   '{"messages":[{"role":"user","content":"x"},{"role":"user","content":["y"]}]}'):
+        assert chat.canonical_turns(record) is None
+
+
+def test_long_runs_of_one_sign():
+    path = tokenizer_file("byte_bpe_50k.json")
+    for text in (" " * 1_000_000 + "x", "\xa0" * 200_000):
+        ids = token_ids(text, path)
+        assert Tokenizer.from_file(path).decode(ids.tolist(), skip_special_tokens=False) == text
+    address = "0" * 5000 + ".0.0.7"
+    assert private_data.find_plain("at " + address) == [(3, "ip", 3 + len(address))]
+
+
+def test_ids_stay_exact_beside_missing_ones(spark):
+    large = 1152921504606846977
+    rows = spark.createDataFrame([(large, "one two three four"), (None, "other")], "doc_id bigint, text string")
+    model = tokenizer_file("piece_bpe_32k.model")
+    for result in (private_data.personal_data(rows), simhash.fingerprints(rows), packing.pack(rows),
+                   sentence_pieces.encode_texts(rows, model), language_model.score_texts(rows)):
+        assert {r.doc_id for r in result.collect()} == {large, None}
+
+
+def test_columns_of_any_name_survive(spark):
+    rows = spark.createDataFrame([(1, "a b c", 5, 6), (2, "a b c", 7, 8), (3, "x y z w", 9, 10)],
+                                 "doc_id bigint, text string, _row int, _fingerprint int")
+    assert sorted(map(tuple, simhash.without_near_copies(rows).collect())) == [(1, "a b c", 5, 6), (3, "x y z w", 9, 10)]
+
+
 def test_pieces_equal_the_library(tmp_path):
     path, draw = tokenizer_file("piece_bpe_32k.model"), random.Random(2)
     texts = [t or "" for t in TEXTS] + ["".join(draw.choice("  aabe-1é日\n▁.,The") for _ in range(30)) for _ in range(500)]
