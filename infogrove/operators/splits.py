@@ -7,11 +7,10 @@ Every distinct value of a feature is a candidate threshold; rows with a value
    per distinct value (a partial aggregate, so duplicates shrink map-side).
 2. ``split_candidates``: running sums of those weights in value order.  A plain
    window would put all values of one (group, feature) in one task, so when a
-   group is large, values are first placed in ordered buckets (about one bound
-   per ``rows_per_bucket`` values, taken from a fixed-rate sample, so a big
-   group gets many buckets and a small one none); the window runs per bucket
-   and each bucket adds the totals of the buckets before it.  Bounds only
-   balance the work -- the sums are exact either way.
+   group is large, the whole distribution is partitioned by ranges of (group,
+   feature, value); the sums run within each range, and the totals of the ranges
+   before it are added.  Ranges only balance the work -- the sums are exact
+   either way.
 3. ``split_gains``: entropy after each split and the information gain.
 4. ``best_threshold`` / ``best_split``: argmax with the documented tie-breaks,
    computed as ``min_by`` aggregates (partial, shuffle-light).
@@ -32,14 +31,11 @@ from infogrove.functions.columns import (
 )
 from infogrove.operators.impurity import class_sums
 from infogrove.operators.points import CLEAN_POINTS_CTE
+from infogrove.session import run_folder
 from infogrove.sources.broadcast import bounded_broadcast
 
-# Target number of distinct values per running-sum window partition.
+# Values of one (group, feature) that a single task may sum; larger groups are spread over ranges.
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
-# Sampled values per bucket used to place the bucket bounds.
-SAMPLES_PER_BUCKET = 50
-# Bounds per chunk of the two-level bucket lookup.
-BOUND_CHUNK = 64
 
 
 def exploded_features(rows: DataFrame, keys: list[str], excluded: str | None = None) -> DataFrame:
@@ -78,46 +74,10 @@ def feature_distribution(rows: DataFrame, keys: list[str] | None = None,
 
 def bucket_target(max_group_rows: int, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
                   ) -> int | None:
-    """``rows_per_bucket`` when the largest group needs buckets, else None (one window)."""
+    """``rows_per_bucket`` when the largest group has to be spread, else None (one window)."""
     return rows_per_bucket if max_group_rows > rows_per_bucket else None
 
 
-def bucket_bounds(rows: DataFrame, keys: list[str], rows_per_bucket: int,
-                  excluded: str | None = None, seed: int = 7) -> DataFrame:
-    """Ordered bucket bounds per (``keys``, feature_index), from a fixed-rate sample.
-
-    Every ``step``-th sampled value of a group becomes a bound, so a group gets
-    about one bound per ``rows_per_bucket`` values: a group holding a third of
-    all rows gets a third of all bounds, a small group none.  The bounds steer
-    only the balance of the running sums, never their values.  The table holds
-    about (exploded rows / ``rows_per_bucket``) values in all, and ``coarse``
-    keeps every ``BOUND_CHUNK``-th bound for the two-level lookup.
-    """
-    fraction = min(1.0, SAMPLES_PER_BUCKET / rows_per_bucket)
-    step = max(1, int(round(fraction * rows_per_bucket)))
-    sample = rows.sample(fraction=fraction, seed=seed) if fraction < 1.0 else rows
-    grp = [*keys, "feature_index"]
-    ranked = (exploded_features(sample, keys, excluded).select(*grp, "value")
-              .withColumn("_rank", F.row_number().over(Window.partitionBy(*grp).orderBy("value"))))
-    return (ranked.where(F.col("_rank") % step == 0)
-            .groupBy(*grp)
-            .agg(F.array_distinct(F.array_sort(F.collect_list("value"))).alias("bounds"))
-            .withColumn("coarse", F.filter("bounds", lambda b, i: i % BOUND_CHUNK
-                                           == BOUND_CHUNK - 1)))
-
-
-def bucket_of(value: Column, bounds: Column, coarse: Column) -> Column:
-    """Number of ``bounds`` below ``value``: a coarse pass, then one chunk of fine bounds.
-
-    ``bounds`` is sorted and ``coarse`` holds its every ``BOUND_CHUNK``-th
-    element, so the lookup costs about ``len(bounds) / BOUND_CHUNK + BOUND_CHUNK``
-    comparisons instead of ``len(bounds)``.
-    """
-    c = F.size(F.filter(coarse, lambda b: b < value))
-    fine = F.slice(bounds, c * BOUND_CHUNK + 1, F.lit(BOUND_CHUNK))
-    return F.coalesce(c * BOUND_CHUNK + F.size(F.filter(fine, lambda b: b < value)), F.lit(0))
-
-
 # Additive columns of a value distribution and the names of their sums.
 _SUMMED = {"zeros_weight": "zeros", "ones_weight": "ones", "n_rows": "rows", "n_positive": "pos"}
 
@@ -134,42 +94,44 @@ def _running(df: DataFrame, part: list[str], order: str) -> DataFrame:
     return df
 
 
-def running_class_weights(dist: DataFrame, keys: list[str], bounds: DataFrame | None = None
-                          ) -> DataFrame:
+def in_ranges(dist: DataFrame, order: list[str]) -> DataFrame:
+    """``dist`` with ``part``, the number of the range that holds a row when all rows are put in ``order``.
+
+    Ranges are of similar size, whatever the groups' sizes.  They are written
+    before they are used, so that every later step sees the same ones.
+    """
+    path = run_folder(dist.sparkSession, "value_ranges")
+    dist.repartitionByRange(*order).withColumn("part", F.spark_partition_id()).write.parquet(path)
+    return dist.sparkSession.read.parquet(path)
+
+
+def running_class_weights(dist: DataFrame, keys: list[str], spread: bool = False) -> DataFrame:
     """Running class weights at or below each value, plus the group totals.
 
     Returns ``keys, feature_index, threshold`` with ``left_<x>`` and
     ``total_<x>`` for each summed column (``zeros``, ``ones``, ``rows`` and,
-    when present, ``pos``).  With ``bounds`` (from ``bucket_bounds``) the
-    running sum is split into ordered buckets; without, one window covers
-    each (group, feature).
+    when present, ``pos``).  With ``spread`` no task sums more than one range of
+    values; without, one window covers each (group, feature).
     """
     grp = [*keys, "feature_index"]
     summed = _summed(dist)
-    if bounds is None:
-        whole = Window.partitionBy(*grp)
+    whole = Window.partitionBy(*grp)
+    if not spread:
         ran = _running(dist, grp, "threshold")
         return ran.select(
             *grp, "threshold",
             *[F.col(f"run_{n}").alias(f"left_{n}") for _, n in summed],
             *[F.sum(c).over(whole).alias(f"total_{n}") for c, n in summed])
 
-    placed = (dist.join(bounds, grp, "left")
-              .withColumn("bucket", bucket_of(F.col("threshold"), F.col("bounds"),
-                                              F.col("coarse")))
-              .drop("bounds", "coarse"))
-    per_bucket = placed.groupBy(*grp, "bucket").agg(
-        *[F.sum(c).alias(f"b_{n}") for c, n in summed])
-    before = Window.partitionBy(*grp).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*grp)
-    offsets = per_bucket.select(
-        *grp, "bucket",
-        *[F.coalesce(F.sum(f"b_{n}").over(before), F.lit(0).cast(per_bucket.schema[f"b_{n}"]
-                                                                   .dataType))
-          .alias(f"off_{n}") for _, n in summed],
-        *[F.sum(f"b_{n}").over(whole).alias(f"total_{n}") for _, n in summed])
-    ran = _running(placed, [*grp, "bucket"], "threshold")
-    return (ran.join(offsets, [*grp, "bucket"])
+    placed = in_ranges(dist, [*grp, "threshold"])
+    per_part = placed.groupBy(*grp, "part").agg(*[F.sum(c).alias(f"p_{n}") for c, n in summed])
+    before = whole.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.select(
+        *grp, "part",
+        *[F.coalesce(F.sum(f"p_{n}").over(before), F.lit(0)).alias(f"off_{n}") for _, n in summed],
+        *[F.sum(f"p_{n}").over(whole).alias(f"total_{n}") for _, n in summed])
+    ran = _running(placed, [*grp, "part"], "threshold")
+    return (ran.join(offsets, [*grp, "part"])
             .select(*grp, "threshold",
                     *[(F.col(f"off_{n}") + F.col(f"run_{n}")).alias(f"left_{n}")
                       for _, n in summed],
@@ -194,15 +156,11 @@ def candidate_table(rows: DataFrame, keys: list[str], excluded: str | None = Non
                     with_positives: bool = False) -> DataFrame:
     """Distribution plus running sums: the full candidate table of a threshold search.
 
-    ``rows_per_bucket`` splits each (group, feature) running sum into ordered
-    buckets of about that many values; None runs one window per group.
+    With ``rows_per_bucket`` (see ``bucket_target``) the running sums are spread
+    over ranges of values; None runs one window per (group, feature).
     """
     dist = feature_distribution(rows, keys, excluded, with_positives)
-    bounds = None
-    if rows_per_bucket:
-        # The bound table is about 1/rows_per_bucket of the exploded rows.
-        bounds = bounded_broadcast(bucket_bounds(rows, keys, rows_per_bucket, excluded))
-    return with_right_side(running_class_weights(dist, keys, bounds))
+    return with_right_side(running_class_weights(dist, keys, rows_per_bucket is not None))
 
 
 def split_candidates(rows: DataFrame, keys: list[str] | None = None,
@@ -337,7 +295,8 @@ def approx_candidate_counts(rows: DataFrame, keys: list[str] | None = None,
                  F.count("*").alias("n_rows")))
 
 
-def approx_best_threshold(rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
+def approx_best_threshold(rows: DataFrame, keys: list[str] | None = None,
+                          rows_per_bucket: int | None = None) -> DataFrame:
     """A threshold per feature whose gain is within 0.01 of the best, with its exact gain.
 
     A few rare or heavy values can decide the gain, so no fixed set of quantiles
@@ -345,7 +304,7 @@ def approx_best_threshold(rows: DataFrame, keys: list[str] | None = None) -> Dat
     value and never carries candidate lists.
     """
     keys = keys or ["dataset"]
-    gains = scored(candidate_table(rows, keys)).where(F.col("right_rows") > 0)
+    gains = scored(candidate_table(rows, keys, None, rows_per_bucket)).where(F.col("right_rows") > 0)
     return top_threshold(gains, keys).drop("n_candidates")
 
 

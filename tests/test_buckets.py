@@ -1,10 +1,7 @@
-"""The bucketed running sums: lookup correctness and agreement with one plain window."""
+"""Running sums spread over ranges of values: agreement with one plain window, and even work."""
 
 from __future__ import annotations
 
-import bisect
-import random
-
 from pyspark.sql import functions as F
 
 from infogrove.operators import splits
@@ -12,35 +9,25 @@ from infogrove.plans import reports
 from tests.helpers import table
 
 
-def test_two_level_lookup_matches_bisect(spark):
-    rng = random.Random(3)
-    rows = []
-    for n in [0, 1, 5, 63, 64, 65, 200, 1000]:
-        bounds = sorted({round(rng.uniform(-50, 50), 1) for _ in range(n)})
-        for v in [rng.uniform(-60, 60) for _ in range(40)] + bounds[:5]:
-            rows.append((bounds, float(v), bisect.bisect_left(bounds, v)))
-    df = spark.createDataFrame(rows, "bounds array<double>, v double, expected int")
-    chunk = splits.BOUND_CHUNK
-    df = df.withColumn("coarse", F.filter("bounds", lambda b, i: i % chunk == chunk - 1))
-    got = df.select(splits.bucket_of(F.col("v"), F.col("bounds"), F.col("coarse")).alias("b"),
-                    "expected").collect()
-    assert all(r.b == r.expected for r in got)
-
-
-def test_bucketed_candidates_equal_plain_window(spark, small):
-    plain = reports.split_candidates(spark, small)
-    bucketed = reports.split_candidates(spark, small, rows_per_bucket=20)
-    assert table(plain.collect()) == table(bucketed.collect())
-    plain = reports.best_split(spark, small)
-    bucketed = reports.best_split(spark, small, rows_per_bucket=20)
-    assert table(plain.collect()) == table(bucketed.collect())
-
-
-def test_bounds_grow_with_the_group(spark, small):
-    clean = reports.clean_points(spark, small)
-    sizes = {r.dataset: r["count"] for r in clean.groupBy("dataset").count().collect()}
-    bounds = splits.bucket_bounds(clean, ["dataset"], 20).where(F.col("feature_index") == 0)
-    got = {r.dataset: len(r.bounds) for r in bounds.collect()}
-    big, small_ds = max(sizes, key=sizes.get), min(sizes, key=sizes.get)
-    assert got.get(big, 0) >= got.get(small_ds, 0)
-    assert got.get(big, 0) >= 2
+def test_spread_candidates_equal_plain_window(spark, small):
+    # Without this setting, Spark would put so few values in one range.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        spread = [table(f(spark, small, rows_per_bucket=20).collect()) for f in (reports.split_candidates, reports.best_split)]
+        assert table(reports.approx_best_threshold(spark, small, rows_per_bucket=20).collect()) == table(
+            reports.approx_best_threshold(spark, small).collect())
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert spread == [table(f(spark, small).collect()) for f in (reports.split_candidates, reports.best_split)]
+
+
+def test_one_large_group_is_spread(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = spark.range(4000).select(F.lit("d").alias("dataset"), F.lit(0).alias("feature_index"), (F.col("id") / 7).alias("threshold"))
+        parts = splits.in_ranges(rows, ["dataset", "feature_index", "threshold"]).groupBy("part").agg(
+            F.count(F.lit(1)).alias("n"), F.min("threshold").alias("low"), F.max("threshold").alias("high")).orderBy("part").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(parts) == 4 and max(p.n for p in parts) < 2000
+    assert all(a.high < b.low for a, b in zip(parts, parts[1:]))
