@@ -27,7 +27,7 @@ UNKNOWN_PENALTY = 10.0
 LONGEST = 128
 # Cells of a substring table, and words remembered between batches.
 CELLS = 1 << 21
-REMEMBERED = 600_000
+REMEMBERED = 250_000
 
 
 class Codec:
@@ -228,8 +228,18 @@ def decode_ids(encoded: DataFrame, model: str) -> DataFrame:
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Piece ids of every document, and whether decoding them gives its text back."""
+    """Piece ids of every document, and whether decoding them gives its text back.
+
+    Both directions run in one step, so that each task holds one model.
+    """
     model = tokenizer_file("piece_bpe_32k.model")
-    decoded = decode_ids(encode_texts(read_table(spark, folder, "documents"), model), model)
-    return decoded.select("doc_id", F.size("ids").cast("bigint").alias("n_pieces"), "ids",
-                          (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
+
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for i in range(0, len(batch), 500):
+                part = batch.iloc[i:i + 500]
+                ids = codec(model).encode(list(part["text"]))
+                restored = [codec(model).decode(x) == (t or "") for x, t in zip(ids, part["text"])]
+                yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "n_pieces": list(map(len, ids)), "ids": ids, "restored": restored})
+
+    return map_texts(read_table(spark, folder, "documents"), encode, "n_pieces bigint, ids array<int>, restored boolean")
