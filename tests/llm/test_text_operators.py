@@ -210,6 +210,10 @@ def test_pieces_equal_the_library(tmp_path):
     ids = codec.encode(texts)
     assert [x.tolist() for x in ids] == codec.library.encode(texts)
     assert [codec.decode(x) for x in ids] == codec.library.decode([x.tolist() for x in ids])
+    # Words of more than 128 signs: made-up keys, and runs that repeat.
+    long = ["".join(draw.choice("abcdefghinorst0123456789/+=") for _ in range(2000)), "x" + "ab" * 3000 + "=" * 3001,
+            " " * 5003 + "the", "日é" * 400]
+    assert [x.tolist() for x in codec.encode(long)] == codec.library.encode(long)
     # The same pieces as a unigram model: the best path must score as well as the library's.
     model = sentencepiece_model_pb2.ModelProto.FromString(codec.library.serialized_model_proto())
     model.trainer_spec.model_type = sentence_pieces.UNIGRAM
