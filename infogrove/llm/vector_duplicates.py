@@ -68,8 +68,10 @@ def link_group(rows: pd.DataFrame, cosine: float) -> pd.DataFrame:
         if first != second:
             keep &= piece[a] != piece[b]
         a, b = a[keep], b[keep]
-        new = ~(codes[a, :table] == codes[b, :table]).any(axis=1)
-        a, b = a[new], b[new]
+        # Near copies share most tables, so few pairs are left after the first of them.
+        for earlier in codes.T[:table]:
+            new = earlier[a] != earlier[b]
+            a, b = a[new], b[new]
         np.add.at(links, a, copies[b])
         np.add.at(links, b, copies[a])
         pairs.append((a, b))
@@ -92,10 +94,11 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = MIN_COSINE) -> Da
     One row per input row: vec_id, n_links (other rows linked directly),
     component_id (smallest vec_id reachable, its own included), kept (true for
     the one row that stands for its group).  Rows without a usable vector or a
-    label link with nothing.  Equal vectors are compared once and counted as
-    often as they occur.  Each vector falls into one bucket in each of several
-    tables; only vectors that share a bucket are compared, and a bucket too
-    large for one task is compared piece by piece.
+    label link with nothing, and an empty table gives an empty one.  Equal
+    vectors are compared once and counted as often as they occur.  Each vector
+    falls into one bucket in each of several tables; only vectors that share a
+    bucket are compared, and a bucket too large for one task is compared piece
+    by piece.
     """
     rows = stored(vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>"),
                                  F.col("label").cast("bigint")), "vectors")
