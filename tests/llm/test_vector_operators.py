@@ -49,3 +49,9 @@ def test_links_match_brute_force(vectors, monkeypatch, piece_rows):
         assert (found[i]["n_links"], found[i]["component_id"]) == (near[i].sum() - 1, np.flatnonzero(reach[i])[0])
     for i in [*range(1000, 1005), 2000]:
         assert (found[i]["n_links"], found[i]["component_id"], found[i]["kept"]) == (0, i, True)
+
+
+def test_empty_tables_give_no_rows(vectors):
+    none = vectors[1].where("vec_id < 0")
+    assert vector_duplicates.near_duplicate_vectors(none).collect() == []
+    assert vector_search.nearest(none, none).collect() == []
