@@ -36,6 +36,10 @@ from infogrove.sources.broadcast import bounded_broadcast
 
 # Values of one (group, feature) that a single task may sum; larger groups are spread over ranges.
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
+# Largest share of a feature's weight between two candidates of the approximate search: the entropy
+# of (0.0008, 0.9992) is 0.0094 bits.
+BIN_SHARE = 0.0008
+BIN_PARTS = 256
 
 
 def exploded_features(rows: DataFrame, keys: list[str], excluded: str | None = None) -> DataFrame:
@@ -295,16 +299,50 @@ def approx_candidate_counts(rows: DataFrame, keys: list[str] | None = None,
                  F.count("*").alias("n_rows")))
 
 
-def approx_best_threshold(rows: DataFrame, keys: list[str] | None = None,
-                          rows_per_bucket: int | None = None) -> DataFrame:
+def approx_best_threshold(rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """A threshold per feature whose gain is within 0.01 of the best, with its exact gain.
 
-    A few rare or heavy values can decide the gain, so no fixed set of quantiles
-    keeps that bound.  The exact search does: it first sums rows per distinct
-    value and never carries candidate lists.
+    Only the ends of bins of neighbouring values are candidates.  Between two
+    ends lies at most ``BIN_SHARE`` of the feature's weight, or a single value.
+    Moving a share d of the weight to the other side changes the entropy after a
+    split by no more than the entropy of (d, 1 - d), which keeps the bound
+    whatever the values and labels are.
+
+    Bins start as sixteenths of a power of two.  Those with too much weight are
+    cut into ``BIN_PARTS`` parts, again and again, by another pass over the rows.
+    A pass sums bins before it shuffles them, so its shuffle and the candidates of
+    a feature stay small however many distinct values there are.  ``rows`` is
+    read once per pass and should be a stored table.
     """
     keys = keys or ["dataset"]
-    gains = scored(candidate_table(rows, keys, None, rows_per_bucket)).where(F.col("right_rows") > 0)
+    grp, value, spark = [*keys, "feature_index"], F.col("value"), rows.sparkSession
+    octave = F.floor(F.log2(F.abs(value)) * 16).cast("double") + 20_000
+    values = exploded_features(rows, keys).select(
+        "*", F.lit(0.0).alias("first"), F.when(value == 0, F.lit(0.0)).otherwise(F.signum(value) * octave).alias("part"))
+    target, weight, finished, totals = F.col("target"), F.col("weight"), None, None
+    while True:
+        path = run_folder(spark, "value_bins")
+        values.groupBy(*grp, "first", "part").agg(
+            F.min("value").alias("low"), F.max("value").alias("threshold"), F.count("*").alias("n_rows"),
+            F.sum("weight").alias("weight"),
+            F.sum(F.when(target == 0, weight).otherwise(F.lit(0.0))).alias("zeros_weight"),
+            F.sum(F.when(target == 1, weight).otherwise(F.lit(0.0))).alias("ones_weight")).write.parquet(path)
+        bins = spark.read.parquet(path)
+        if totals is None:
+            totals = bins.groupBy(*grp).agg(F.sum("n_rows").alias("all_rows"), F.sum("weight").alias("all_weight"))
+        # Rows count like weight, so that features without any weight are cut, too.
+        heavy = (F.col("low") < F.col("threshold")) & (
+            (F.col("weight") > BIN_SHARE * F.col("all_weight")) | (F.col("n_rows") > BIN_SHARE * F.col("all_rows")))
+        judged = bins.join(totals, grp).withColumn("heavy", heavy)
+        kept = judged.where("not heavy").select(*grp, "threshold", "zeros_weight", "ones_weight", "n_rows")
+        finished = kept if finished is None else finished.unionByName(kept)
+        cut = judged.where("heavy").select(*grp, "first", "part", "low", "threshold")
+        if cut.isEmpty():
+            break
+        place = F.floor((value - F.col("low")) / (F.col("threshold") - F.col("low")) * BIN_PARTS).cast("double")
+        values = values.join(bounded_broadcast(cut), [*grp, "first", "part"]).select(
+            *grp, "value", "target", "weight", F.col("low").alias("first"), place.alias("part"))
+    gains = scored(with_right_side(running_class_weights(finished, keys))).where(F.col("right_rows") > 0)
     return top_threshold(gains, keys).drop("n_candidates")
 
 

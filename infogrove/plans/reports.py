@@ -183,8 +183,6 @@ def approx_candidate_counts(spark: SparkSession, folder: str) -> DataFrame:
     return splits.approx_candidate_counts(clean_points(spark, folder))
 
 
-def approx_best_threshold(spark: SparkSession, folder: str,
-                          rows_per_bucket: int = splits.DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+def approx_best_threshold(spark: SparkSession, folder: str) -> DataFrame:
     """A threshold per feature whose gain is within 0.01 of the best, with its exact gain."""
-    clean = clean_points(spark, folder)
-    return splits.approx_best_threshold(clean, ["dataset"], **_search_args(spark, folder, rows_per_bucket))
+    return splits.approx_best_threshold(validate_points(spark, folder))

@@ -14,8 +14,6 @@ def test_spread_candidates_equal_plain_window(spark, small):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
         spread = [table(f(spark, small, rows_per_bucket=20).collect()) for f in (reports.split_candidates, reports.best_split)]
-        assert table(reports.approx_best_threshold(spark, small, rows_per_bucket=20).collect()) == table(
-            reports.approx_best_threshold(spark, small).collect())
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert spread == [table(f(spark, small).collect()) for f in (reports.split_candidates, reports.best_split)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -85,6 +86,29 @@ def test_approx_best_threshold_within_bound(spark, data_root):
         assert exact_gain >= best[(r.dataset, r.feature_index)] - 0.01
 
 
+def test_approx_best_threshold_on_uneven_values(spark):
+    """Values across all magnitudes, one crowded spot, heavy single rows, and a feature without weight."""
+    draw, rows = random.Random(3), []
+    for i in range(6000):
+        wide = draw.choice([-1, 1]) * 10.0 ** draw.uniform(-300, 300)
+        crowded = 1 + draw.randrange(1 << 20) * 2.0 ** -52 if i % 50 else draw.uniform(-5, 5)
+        label = int((crowded > 1 + 2.0 ** -33) != (draw.random() < 0.2))
+        rows.append(("a", [wide, crowded, float(i % 2), 7.0], label, 500.0 if i % 997 == 0 else draw.random()))
+    rows += [("b", [float(i), 1.0, 0.0, -float(i)], i % 2, 0.0) for i in range(5)]
+    points = spark.createDataFrame(rows, "dataset string, features array<double>, target int, weight double")
+    exact = {(r.dataset, r.feature_index, r.threshold): r.gain for r in splits.scored(
+        splits.candidate_table(points, ["dataset"])).where("right_rows > 0").collect()}
+    found = splits.approx_best_threshold(points).collect()
+    assert {(r.dataset, r.feature_index) for r in found} == {k[:2] for k in exact}
+    for r in found:
+        gain = exact[r.dataset, r.feature_index, r.threshold]
+        if r.dataset == "b":
+            assert r.gain is None and gain is None
+        else:
+            assert r.gain == pytest.approx(gain, abs=1e-9)
+            assert gain >= max(g for k, g in exact.items() if k[:2] == ("a", r.feature_index)) - 0.01
+
+
 def test_rejected_requests_have_reasons(spark, odd):
     out = f"{spark.conf.get('spark.checkpoint.dir')}/requests-test"
     training.fit_tree_per_request(spark, odd, out)
