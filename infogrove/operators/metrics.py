@@ -47,6 +47,16 @@ def classification_metrics(pairs: DataFrame, keys: list[str], target: str = "tar
     return precision_recall(confusion_counts(pairs, keys, target, prediction), keys)
 
 
+def metrics_of_counts(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """``classification_metrics`` of pairs that are counted already: ``n`` per target and prediction."""
+    def pairs(target: int, prediction: int) -> Column:
+        counted = F.when((F.col("target") == target) & (F.col("prediction") == prediction), F.col("n"))
+        return F.sum(F.coalesce(counted, F.lit(0)))
+
+    return precision_recall(counts.groupBy(*keys).agg(
+        pairs(1, 1).alias("tp"), pairs(0, 1).alias("fp"), pairs(0, 0).alias("tn"), pairs(1, 0).alias("fn")), keys)
+
+
 def align_predictions(predictions: DataFrame, points: DataFrame) -> DataFrame:
     """Each stored prediction row with its point's target, joined on ``point_id``.
 

@@ -175,19 +175,67 @@ def text_points_schema() -> T.StructType:
         T.StructField("target", T.IntegerType()), T.StructField("weight", T.DoubleType())])
 
 
+def changed_pairs(points: DataFrame) -> DataFrame:
+    """What a batch changes in the counts of (model_id, target, prediction), from its touched points.
+
+    ``points`` holds each touched point's label and every answer it ever got,
+    with the time of the batch that brought it.  The answer scored last counts
+    (+1); the one that counted before this batch, if any, is taken back (-1).
+    """
+    earlier = F.col("labeled_before") & (F.col("a.seen") != F.col("now"))
+    latest = points.where("target is not null").select("*", F.explode("answers").alias("a")).groupBy(
+        "point_id", "a.model_id", "target").agg(
+        F.max_by("a.prediction", "a.scored_at").alias("new"),
+        F.max_by("a.prediction", F.when(earlier, F.col("a.scored_at"))).alias("old"))
+    return latest.select("model_id", "target", F.explode(F.array(
+        F.struct(F.col("new").alias("prediction"), F.lit(1).cast("bigint").alias("n")),
+        F.struct(F.col("old").alias("prediction"), F.lit(-1).cast("bigint").alias("n")))).alias("p")).select(
+        "model_id", "target", "p.*").where("prediction is not null")
+
+
+PAIR_COUNTS = "model_id bigint, target int, prediction int, n bigint"
+
+
 def streaming_confusion_counts(spark: SparkSession, folder: str, out: str | None = None,
                                max_files_per_trigger: int | None = None,
                                stream_folder: str | None = None) -> DataFrame:
     """Per-model confusion counts of the current predictions, kept current as they stream in.
 
-    Arriving predictions are appended, exactly once, to ``<out>/predictions``.
-    The counts are then taken over the latest answer of each (point, model) and
-    the labels as they are now, so points that were loaded after their
-    predictions count as well.
+    Points and predictions are both read as streams and meet by ``point_id``, so
+    a label may come before or after its predictions.  The state keeps each
+    point's label and answers.  Each batch adds only its changes to the counts of
+    the batch before: its work grows with what arrived, not with history.  Two
+    folders below ``<out>/counts`` take turns, so a batch that is replayed after a
+    failure starts from the same counts again.
     """
     out = out or run_folder(spark, "streaming_confusion_counts")
-    arrived = open_stream(spark, stream_folder or folder, "predictions", max_files_per_trigger)
-    run(arrived.writeStream.format("parquet").option("path", f"{out}/predictions"), f"{out}/checkpoint")
-    stored = spark.read.schema(SCHEMAS["predictions"]).parquet(f"{out}/predictions")
-    labeled = metrics.labeled_current_predictions(stored, read_table(spark, folder, "points"))
-    return metrics.classification_metrics(labeled, ["model_id"])
+    # Missing answers and labels become -1, which counts like any other that is neither 0 nor 1.
+    labels = open_stream(spark, folder, "points", max_files_per_trigger).select(
+        "point_id", F.coalesce("target", F.lit(-1)).alias("target"))
+    arrived = open_stream(spark, stream_folder or folder, "predictions", max_files_per_trigger).select(
+        "point_id", "model_id", "scored_at", F.coalesce("prediction", F.lit(-1)).alias("prediction"))
+    # All rows of a batch carry the batch's own time, also when it is replayed.
+    both = labels.unionByName(arrived, allowMissingColumns=True).where("point_id is not null").withColumn(
+        "seen", F.current_timestamp())
+    label_seen = F.when(F.col("target").isNotNull(), F.col("seen"))
+    answer = F.when(F.col("target").isNull(), F.struct("model_id", "scored_at", "prediction", "seen"))
+    now = F.current_timestamp()
+    touched = both.groupBy("point_id").agg(
+        F.max("target").alias("target"), F.min(label_seen).alias("first_label"), F.max(label_seen).alias("last_label"),
+        F.collect_set(answer).alias("answers")).select(
+        "point_id", "target", "answers", now.alias("now"),
+        ((F.col("first_label") != now) | (F.col("last_label") != now)).alias("labeled_before"))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        changes = changed_pairs(batch)
+        if batch_id:
+            changes = changes.unionByName(
+                batch.sparkSession.read.schema(PAIR_COUNTS).parquet(f"{out}/counts/turn={(batch_id - 1) % 2}"))
+        (changes.groupBy("model_id", "target", "prediction").agg(F.sum("n").alias("n")).coalesce(1)
+         .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+         .write.mode("overwrite").parquet(f"{out}/counts/turn={batch_id % 2}"))
+
+    run(touched.writeStream.outputMode("update").foreachBatch(add), f"{out}/checkpoint")
+    counts = spark.read.schema(f"{PAIR_COUNTS}, batch_id bigint").parquet(f"{out}/counts")
+    last = counts.agg(F.max("batch_id")).first()[0]
+    return metrics.metrics_of_counts(counts.where(F.col("batch_id") == last), ["model_id"])

@@ -9,7 +9,7 @@ from infogrove.plans import evaluation, training
 from infogrove.sources.tables import FIT_REQUESTS_SCHEMA, POINTS_SCHEMA, PREDICTIONS_SCHEMA
 from infogrove.sources.text import parse_fields
 from infogrove.streaming import jobs
-from tests.helpers import points_df
+from tests.helpers import points_df, table
 
 DAY = dt.datetime(2026, 1, 1)
 
@@ -83,3 +83,21 @@ def test_streamed_counts_use_labels_loaded_later(spark, tmp_path):
     streamed = jobs.streaming_confusion_counts(spark, folder, out).collect()
     assert streamed[0]["tp"] == 15
     assert streamed == evaluation.evaluate_predictions(spark, folder).select(streamed[0].__fields__).collect()
+
+
+def test_streamed_counts_follow_answers_that_change(spark, tmp_path):
+    """Rescored, repeated and late answers, and labels that come last, over several batches."""
+    folder, out = str(tmp_path / "tables"), str(tmp_path / "out")
+    hours = [DAY + dt.timedelta(hours=h) for h in range(4)]
+    batches = [[(1, 1, 0, hours[1]), (2, 1, 1, hours[1]), (7, 1, 1, hours[0])],
+               [(1, 1, 1, hours[2]), (1, 1, 0, hours[1]), (2, 1, 0, hours[0]), (2, 2, None, hours[0])],
+               [(1, 1, None, hours[3]), (2, 1, 1, hours[1]), (7, 1, 0, hours[2]), (7, 1, 1, hours[1])]]
+    write_points(spark, folder, [(1, "d", [1.0], 1), (2, "d", [1.0], 0)])
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, PREDICTIONS_SCHEMA).coalesce(1).write.mode("append").parquet(
+            f"{folder}/predictions.parquet")
+        if i == 2:
+            write_points(spark, folder, [(7, "d", [1.0], 0), (1, "d", [1.0], 1)])
+        streamed = jobs.streaming_confusion_counts(spark, folder, out)
+        expected = evaluation.evaluate_predictions(spark, folder).select(streamed.columns)
+        assert table(streamed.collect()) == table(expected.collect())
