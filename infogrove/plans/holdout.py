@@ -170,6 +170,35 @@ def suspect_labels(spark: SparkSession, folder: str, out: str | None = None,
         "point_id", "dataset", "target", "n_models", "doubt")
 
 
+def choose_alert_cutoff(spark: SparkSession, folder: str, out: str | None = None,
+                        rows_per_bucket: int = BUCKET) -> DataFrame:
+    """Confusion counts of every cutoff from which a point's score may raise an alert, and the best one.
+
+    A point scores the share of positive training rows in the leaf it reaches, in
+    the tree of a fold that never saw it.  The chosen cutoff has the highest F1;
+    on a tie, the highest cutoff wins.  A dataset has no more scores than its
+    fold trees have leaves, so the running counts stay small.
+    """
+    out = out or run_folder(spark, "choose_alert_cutoff")
+    clean, _ = store_checked_points(read_table(spark, folder, "points"), out)
+    held_out, nodes = fold_trees(clean, out, DEFAULT_MAX_DEPTH, rows_per_bucket)
+    routed = routing.route(held_out.select("dataset", "target", "tree", "features"), nodes, ["tree"], DEFAULT_MAX_DEPTH + 1)
+    shares = bounded_broadcast(nodes.where("feature_index is null").select(
+        "tree", F.col("node_id").alias("leaf_id"), (F.col("n_positive") / F.col("n_rows")).alias("cutoff")))
+    scores = routed.join(shares, ["tree", "leaf_id"]).groupBy("dataset", "cutoff").agg(
+        F.count_if(F.col("target") == 1).alias("ones"), F.count_if(F.col("target") == 0).alias("zeros"))
+    whole = Window.partitionBy("dataset")
+    above = whole.orderBy(F.col("cutoff").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = scores.select("dataset", "cutoff", F.sum("ones").over(above).alias("tp"), F.sum("zeros").over(above).alias("fp"),
+                           F.sum("ones").over(whole).alias("all_ones"), F.sum("zeros").over(whole).alias("all_zeros"))
+    counts = counts.withColumns({"tn": F.col("all_zeros") - F.col("fp"), "fn": F.col("all_ones") - F.col("tp")})
+    f1 = 2 * F.col("tp") / (2 * F.col("tp") + F.col("fp") + F.col("fn"))
+    best = F.row_number().over(whole.orderBy(F.col("f1").desc(), F.col("cutoff").desc())) == 1
+    judged = counts.withColumn("f1", f1).withColumn("chosen", best)
+    return metrics.precision_recall(judged, ["dataset", "cutoff", "chosen"]).select(
+        "dataset", "cutoff", "tp", "fp", "tn", "fn", "precision", "recall", "chosen")
+
+
 def promote_trees(spark: SparkSession, folder: str, out: str | None = None,
                   rows_per_bucket: int = BUCKET) -> DataFrame:
     """For each dataset the stored or freshly fitted tree that is right about most recent points.

@@ -8,7 +8,7 @@ from datetime import date, datetime
 import pytest
 
 from infogrove.operators import metrics, points as pts
-from infogrove.plans import holdout, scoring
+from infogrove.plans import explaining, holdout, scoring
 from infogrove.sources.tables import read_table
 from tests import brute_force
 
@@ -141,3 +141,44 @@ def test_promote_trees(spark, folder, clean, tmp_path):
     assert got == want
     winners = spark.read.parquet(f"{tmp_path}/winners")
     assert {(r.dataset, r.tree_id) for r in winners.where("node_id = 1").collect()} == {(d, w[0]) for d, w in want.items()}
+
+
+def test_choose_alert_cutoff(spark, folder, clean):
+    got = {(r.dataset, r.cutoff): tuple(r)[2:] for r in holdout.choose_alert_cutoff(spark, folder).collect()}
+    want = {}
+    for dataset, points in clean.items():
+        scores = []
+        for f in range(5):
+            own, tree = [p for p in points if p.point_id % 5 == f], grow([p for p in points if p.point_id % 5 != f])
+            for p in own if tree else []:
+                _, n, positive = leaf(tree, p.features)
+                scores.append((positive / n, p.target))
+        rows = {}
+        for cutoff in {s for s, _ in scores}:
+            tp, fp = (sum(s >= cutoff and t == label for s, t in scores) for label in (1, 0))
+            fn, tn = (sum(s < cutoff and t == label for s, t in scores) for label in (1, 0))
+            rows[cutoff] = (tp, fp, tn, fn, tp / (tp + fp), tp / (tp + fn) if tp + fn else None)
+        best = max(rows, key=lambda c: (2 * rows[c][0] / (2 * rows[c][0] + rows[c][1] + rows[c][3]), c), default=None)
+        want |= {(dataset, c): (*row, c == best) for c, row in rows.items()}
+    assert got == want
+
+
+def test_explain_predictions(spark, folder, clean):
+    got = {r.point_id: tuple(r)[1:] for r in explaining.explain_predictions(spark, folder).collect()}
+    want = {}
+    for dataset, points in clean.items():
+        tree = grow(points)
+        for p in points:
+            goes_right = {n: p.features[node[1]] > node[2] for n, node in tree.items() if node[1] is not None}
+            own = 1
+            while own in goes_right:
+                own = 2 * own + goes_right[own]
+            options = []
+            for end, node in tree.items():
+                if node[1] is None and node[3] != tree[own][3]:
+                    way = [(end >> up, bool(end >> up - 1 & 1)) for up in range(1, node[0] + 1)]
+                    changes = sorted(tree[n][1] for n, to_right in way if goes_right[n] != to_right)
+                    options.append((len(changes), -node[4], end, changes))
+            _, _, flip, changes = min(options, default=(None,) * 4)
+            want[p.point_id] = (dataset, tree[own][3], own, flip, changes)
+    assert got == want
