@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ from infogrove.sources.tables import read_table
 
 FOLDS = 5
 DEEPEST = 6
+PRUNED_DEPTH = 10
 # Points observed from here on judge trees that were grown on earlier ones.
 CUTOFF = datetime(2026, 5, 1, tzinfo=timezone.utc)
 BUCKET = splits.DEFAULT_ROWS_PER_BUCKET
@@ -199,6 +201,65 @@ def choose_alert_cutoff(spark: SparkSession, folder: str, out: str | None = None
         "dataset", "cutoff", "tp", "fp", "tn", "fn", "precision", "recall", "chosen")
 
 
+def branches_worth_keeping(nodes: DataFrame) -> DataFrame:
+    """The nodes left after cutting each split that is no better than a leaf in its place.
+
+    ``nodes`` has, beside each node's training rows, ``zeros`` and ``ones``: the
+    held-out points that reach it, by label.  Splits are judged from the deepest
+    level up.  Gives dataset, node_id, ``is_leaf`` and ``n_correct``, the held-out
+    points that the remaining tree predicts rightly.  One tree is one small group.
+    """
+    def prune(tree: pd.DataFrame) -> pd.DataFrame:
+        rows = {r.node_id: r for r in tree.itertuples()}
+        right, leaves = {}, set()
+        for at in sorted(rows, reverse=True):
+            node = rows[at]
+            right[at] = node.ones if 2 * node.n_positive > node.n_rows else node.zeros
+            below = -1 if node.is_leaf else right[2 * at] + right[2 * at + 1]
+            if right[at] >= below:
+                leaves.add(at)
+            right[at] = max(right[at], below)
+        # A dict keeps the order of its keys: parents come before their children.
+        kept = {1: right[1]}
+        for at in sorted(rows):
+            if at // 2 in kept and at // 2 not in leaves:
+                kept[at] = right[at]
+        return pd.DataFrame({"dataset": tree["dataset"].iloc[0], "node_id": list(kept),
+                             "is_leaf": [at in leaves for at in kept], "n_correct": list(kept.values())})
+
+    return nodes.select("dataset", "node_id", F.col("feature_index").isNull().alias("is_leaf"), "n_rows", "n_positive",
+                        "zeros", "ones").groupBy("dataset").applyInPandas(
+        prune, "dataset string, node_id bigint, is_leaf boolean, n_correct bigint")
+
+
+def prune_trees(spark: SparkSession, folder: str, out: str | None = None, rows_per_bucket: int = BUCKET) -> DataFrame:
+    """Trees of depth 10 without the branches that do not pay on held-out points (every fifth point_id).
+
+    The pruned trees are written as one node table to ``<out>/trees``, with the
+    held-out points that reach each node and those predicted rightly.
+    """
+    out = out or run_folder(spark, "prune_trees")
+    clean, _ = store_checked_points(read_table(spark, folder, "points"), out)
+    held_out = F.col("point_id") % 5 == 0
+    training = clean.where(~held_out)
+    nodes = _write_and_read(fit_trees(training.select("dataset", "features", "target", "weight"), dataset_specs(training, PRUNED_DEPTH),
+                                      "dataset", f"{out}/fit", rows_per_bucket, rows_are_stored=True), f"{out}/grown")
+    routed = routing.route(clean.where(held_out).select("dataset", "target", "features"), nodes, ["dataset"],
+                           routing.tree_depth(nodes) + 1)
+    ends = routed.where("leaf_id is not null").groupBy("dataset", "leaf_id").agg(
+        F.count_if(F.col("target") == 0).alias("zeros"), F.count_if(F.col("target") == 1).alias("ones"))
+    # A point that ends in a leaf also reached every node above it.
+    above = F.sequence(F.lit(0), routing.node_depth(F.col("leaf_id")))
+    reached = ends.select("*", F.explode(above).alias("up")).groupBy("dataset", F.expr("shiftright(leaf_id, up)").alias("node_id")).agg(
+        F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"))
+    counted = _write_and_read(nodes.join(reached, ["dataset", "node_id"], "left").fillna(0, ["zeros", "ones"]), f"{out}/counted")
+    leaf, majority = F.col("is_leaf"), pts.majority_label(F.col("n_positive"), F.col("n_rows"))
+    return _write_and_read(counted.join(branches_worth_keeping(counted), ["dataset", "node_id"]).select(
+        "dataset", "node_id", "depth", F.when(~leaf, F.col("feature_index")).alias("feature_index"),
+        F.when(~leaf, F.col("threshold")).alias("threshold"), F.when(leaf, majority).alias("value"), "n_rows", "n_positive",
+        (F.col("zeros") + F.col("ones")).alias("n_heldout"), "n_correct"), f"{out}/trees")
+
+
 def promote_trees(spark: SparkSession, folder: str, out: str | None = None,
                   rows_per_bucket: int = BUCKET) -> DataFrame:
     """For each dataset the stored or freshly fitted tree that is right about most recent points.

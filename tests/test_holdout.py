@@ -182,3 +182,27 @@ def test_explain_predictions(spark, folder, clean):
             _, _, flip, changes = min(options, default=(None,) * 4)
             want[p.point_id] = (dataset, tree[own][3], own, flip, changes)
     assert got == want
+
+
+def test_prune_trees(spark, folder, clean):
+    got = {(r.dataset, r.node_id): tuple(r)[2:] for r in holdout.prune_trees(spark, folder).collect()}
+    want = {}
+    for dataset, points in clean.items():
+        tree = grow([p for p in points if p.point_id % 5], 10)
+
+        def cut(at, tested):
+            """Nodes of the pruned branch, and how many of ``tested`` it predicts rightly."""
+            depth, feature, threshold, _, n, positive, _ = tree[at]
+            answer = int(2 * positive > n)
+            correct = sum(p.target == answer for p in tested)
+            if feature is not None:
+                low, n_low = cut(2 * at, [p for p in tested if p.features[feature] <= threshold])
+                high, n_high = cut(2 * at + 1, [p for p in tested if p.features[feature] > threshold])
+                if n_low + n_high > correct:
+                    own = (depth, feature, threshold, None, n, positive, len(tested), n_low + n_high)
+                    return {(dataset, at): own} | low | high, n_low + n_high
+            return {(dataset, at): (depth, None, None, answer, n, positive, len(tested), correct)}, correct
+
+        if tree:
+            want |= cut(1, [p for p in points if p.point_id % 5 == 0])[0]
+    assert got == want
