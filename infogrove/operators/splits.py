@@ -64,16 +64,18 @@ def feature_distribution(rows: DataFrame, keys: list[str] | None = None,
 
     ``with_positives`` adds ``n_positive``, the rows with target 1 at the value.
     """
-    keys = keys or ["dataset"]
+    return value_sums(exploded_features(rows, keys or ["dataset"], excluded), keys or ["dataset"], with_positives)
+
+
+def value_sums(exploded: DataFrame, keys: list[str], with_positives: bool = False) -> DataFrame:
+    """``feature_distribution`` of rows that hold one feature value each."""
     target, weight = F.col("target"), F.col("weight")
     aggs = [F.sum(F.when(target == 0, weight).otherwise(F.lit(0.0))).alias("zeros_weight"),
             F.sum(F.when(target == 1, weight).otherwise(F.lit(0.0))).alias("ones_weight"),
             F.count("*").alias("n_rows")]
     if with_positives:
         aggs.append(F.count_if(target == 1).alias("n_positive"))
-    return (exploded_features(rows, keys, excluded)
-            .groupBy(*keys, "feature_index", F.col("value").alias("threshold"))
-            .agg(*aggs))
+    return exploded.groupBy(*keys, "feature_index", F.col("value").alias("threshold")).agg(*aggs)
 
 
 def bucket_target(max_group_rows: int, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
@@ -109,13 +111,14 @@ def in_ranges(dist: DataFrame, order: list[str]) -> DataFrame:
     return dist.sparkSession.read.parquet(path)
 
 
-def running_class_weights(dist: DataFrame, keys: list[str], spread: bool = False) -> DataFrame:
+def running_class_weights(dist: DataFrame, keys: list[str], spread: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
     """Running class weights at or below each value, plus the group totals.
 
     Returns ``keys, feature_index, threshold`` with ``left_<x>`` and
     ``total_<x>`` for each summed column (``zeros``, ``ones``, ``rows`` and,
     when present, ``pos``).  With ``spread`` no task sums more than one range of
-    values; without, one window covers each (group, feature).
+    values; without, one window covers each (group, feature).  ``carry`` names
+    further columns to keep.
     """
     grp = [*keys, "feature_index"]
     summed = _summed(dist)
@@ -123,7 +126,7 @@ def running_class_weights(dist: DataFrame, keys: list[str], spread: bool = False
     if not spread:
         ran = _running(dist, grp, "threshold")
         return ran.select(
-            *grp, "threshold",
+            *grp, "threshold", *carry,
             *[F.col(f"run_{n}").alias(f"left_{n}") for _, n in summed],
             *[F.sum(c).over(whole).alias(f"total_{n}") for c, n in summed])
 
@@ -136,7 +139,7 @@ def running_class_weights(dist: DataFrame, keys: list[str], spread: bool = False
         *[F.sum(f"p_{n}").over(whole).alias(f"total_{n}") for _, n in summed])
     ran = _running(placed, [*grp, "part"], "threshold")
     return (ran.join(offsets, [*grp, "part"])
-            .select(*grp, "threshold",
+            .select(*grp, "threshold", *carry,
                     *[(F.col(f"off_{n}") + F.col(f"run_{n}")).alias(f"left_{n}")
                       for _, n in summed],
                     *[f"total_{n}" for _, n in summed]))
@@ -264,10 +267,14 @@ def best_split_per_variant(rows: DataFrame, keys: list[str], variants: DataFrame
     the group may use.  Each feature is searched once; every variant then chooses
     among the winners of its features, as ``best_split`` does.
     """
+    return top_split_per_variant(scored(candidate_table(rows, keys, excluded, rows_per_bucket, True)), keys, variants)
+
+
+def top_split_per_variant(gains: DataFrame, keys: list[str], variants: DataFrame) -> DataFrame:
+    """``top_split`` with ``CHILD_STATS`` for each of ``variants``, among the features it does not exclude."""
     carried = ["threshold", "gain", *CHILD_STATS]
-    candidates = scored(candidate_table(rows, keys, excluded, rows_per_bucket, True)).where("right_rows > 0")
     order = F.struct((-gain_key(F.col("gain"))).alias("g"), F.col("threshold").alias("t"))
-    per_feature = (candidates.groupBy(*keys, "feature_index").agg(F.min_by(F.struct(*carried), order).alias("b"))
+    per_feature = (gains.where("right_rows > 0").groupBy(*keys, "feature_index").agg(F.min_by(F.struct(*carried), order).alias("b"))
                    .select(*keys, "feature_index", "b.*"))
     allowed = per_feature.join(variants, keys).where(~F.array_contains("excluded", F.col("feature_index")))
     order = F.struct((-gain_key(F.col("gain"))).alias("g"), F.col("feature_index").alias("f"))

@@ -5,7 +5,9 @@ request, ...).  Rows are written once to the shared folder and the roots are
 counted; then each level costs one small collect: route the rows through the
 splits chosen so far (broadcast joins, no shuffle) and, for the nodes that
 stay open, run the exact threshold search of ``infogrove.operators.splits``,
-leaving out the features already used on each node's path.  Each winning split
+leaving out the features already used on each node's path.  Levels with many rows
+do so by way of ``infogrove.operators.narrowing``, which finds the same splits but
+reads few values singly.  Each winning split
 also carries the row counts, positive rows and class weights of its two
 children, so the next level's stop rules need no pass of their own.
 
@@ -41,12 +43,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from infogrove.functions.columns import feature_at, go_right
-from infogrove.operators import points as pts, splits
+from infogrove.operators import narrowing, points as pts, splits
 from infogrove.sources.broadcast import local_table
 
 DEFAULT_MAX_DEPTH = 4
 # Node ids are bigint: node k has children 2k and 2k+1.
 MAX_SUPPORTED_DEPTH = 62
+# Levels with more rows than this first find out which values can win.
+DIRECT_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -87,10 +91,11 @@ def _route_to_level(base: DataFrame, levels: list[list[tuple]], rows_key: str) -
                            T.StructField("_thr", T.DoubleType()),
                            T.StructField("_left", T.LongType())])
     cur = base.withColumn("region", F.lit(0).cast("long"))
-    for level in levels:
+    for depth, level in enumerate(levels):
         table = local_table(base.sparkSession, level, schema)
         right = go_right(feature_at(F.col("features"), F.col("_fi")), F.col("_thr"))
-        cur = (cur.join(table, [rows_key, "region"])
+        # Below the roots, the number of a region tells whose rows it holds.
+        cur = (cur.join(table.drop(rows_key) if depth else table, ["region"] if depth else [rows_key, "region"])
                .withColumn("region", F.col("_left") + F.when(right, 1).otherwise(0))
                .drop("_fi", "_thr", "_left"))
     return cur
@@ -112,7 +117,8 @@ def _save_progress(spark: SparkSession, path: str, specs: dict, data: str, depth
     """Write the learner's driver-side state after a finished level (model-sized)."""
     state = {"specs": _spec_text(specs), "data": data, "depth": depth, "nodes": nodes, "levels": levels,
              "frontier": [[k, n, g, sorted(u), r, p, w] for (k, n), (g, u, r, p, w) in frontier.items()]}
-    spark.createDataFrame([(depth, json.dumps(state))], "depth int, state string") \
+    schema = T.StructType([T.StructField("depth", T.IntegerType()), T.StructField("state", T.StringType())])
+    local_table(spark, [(depth, json.dumps(state))], schema) \
         .write.mode("overwrite").parquet(f"{path}/depth={depth}")
 
 
@@ -157,6 +163,23 @@ def _rows_of(key, spec: TreeSpec):
     return key if spec.rows is None else spec.rows
 
 
+def _search_large(base: DataFrame, levels: list, rows_key: str, wanted: dict, sizes: dict, widths: dict, quantiles: dict,
+                  rows_per_bucket: int) -> dict:
+    """``_search`` for levels with many rows; ``sizes`` gives the rows of each (rows, region)."""
+    slots = {at: slot for slot, at in enumerate(dict.fromkeys((rows, region) for rows, region, _ in wanted))}
+    unusable: dict = {}
+    for rows, region, used in wanted:
+        unusable[rows, region] = used & unusable.get((rows, region), used)
+    schema = T.StructType([T.StructField(rows_key, _key_type(base, rows_key)), T.StructField("region", T.LongType()),
+                           T.StructField("slot", T.IntegerType())])
+    numbered = local_table(base.sparkSession, [(*at, slot) for at, slot in slots.items()], schema)
+    rows = _route_to_level(base, levels, rows_key).join(numbered, [rows_key, "region"])
+    regions = narrowing.open_regions([(at[0], unusable[at], sizes[at]) for at in slots], quantiles, widths)
+    variants = [(slots[rows, region], sorted(used), variant) for (rows, region, used), variant in wanted.items()]
+    best = narrowing.best_splits(rows.select("slot", "features", "target", "weight"), regions, variants, rows_per_bucket)
+    return {r["variant"]: r for r in best.collect()}
+
+
 def _search(base: DataFrame, levels: list, rows_key: str, wanted: dict, rows_per_bucket: int | None) -> dict:
     """The best split of each wanted (rows, region, used features): ``wanted`` maps them to numbers."""
     where = [rows_key, "region"]
@@ -228,8 +251,10 @@ def fit_trees(rows: DataFrame, specs: dict, tree_key: str, work_folder: str,
         frontier = {(key, 1): (0, frozenset(spec.excluded), *roots[_rows_of(key, spec)])
                     for key, spec in specs.items() if _rows_of(key, spec) in roots}
         depth = 0
+    widths = {_rows_of(key, spec): spec.width for key, spec in specs.items()}
+    quantiles = None
     while frontier:
-        search, wanted, largest = [], {}, 0
+        search, wanted, sizes = [], {}, {}
         for (key, node_id), (region, used, n_rows, n_pos, weight) in sorted(
                 frontier.items(), key=lambda kv: (str(kv[0][0]), kv[0][1])):
             spec = specs[key]
@@ -240,11 +265,19 @@ def fit_trees(rows: DataFrame, specs: dict, tree_key: str, work_folder: str,
             else:
                 variant = wanted.setdefault((_rows_of(key, spec), region, used), len(wanted))
                 search.append((key, node_id, region, used, n_rows, n_pos, variant))
-                largest = max(largest, n_rows)
+                sizes[_rows_of(key, spec), region] = n_rows
         frontier = {}
         if not search:
             break
-        best = _search(base, levels, rows_key, wanted, splits.bucket_target(largest, rows_per_bucket))
+        if sum(sizes.values()) > min(DIRECT_ROWS, rows_per_bucket):
+            if quantiles is None:
+                totals: dict = {}
+                for (rows_of, _), n_rows in sizes.items():
+                    totals[rows_of] = totals.get(rows_of, 0) + n_rows
+                quantiles = narrowing.value_quantiles(base, rows_key, totals, widths)
+            best = _search_large(base, levels, rows_key, wanted, sizes, widths, quantiles, rows_per_bucket)
+        else:
+            best = _search(base, levels, rows_key, wanted, splits.bucket_target(max(sizes.values()), rows_per_bucket))
         if depth >= MAX_SUPPORTED_DEPTH and best:
             raise ValueError(f"trees deeper than {MAX_SUPPORTED_DEPTH} splits have no node ids left")
         # Splits of the level: (rows, region, feature, threshold) -> region of the left side; the right one follows.

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Derived tables above this many rows are joined with a regular shuffle join.
 DEFAULT_MAX_BROADCAST_ROWS = 200_000
@@ -32,7 +34,11 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS)
     return F.broadcast(local)
 
 
-def local_table(spark, rows: list, schema, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """A small table built on the driver, broadcast when its row count is within bound."""
-    df = spark.createDataFrame(rows, schema)
+def local_table(spark, rows: list, schema: T.StructType, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """A small table built on the driver, broadcast when its row count is within bound.
+
+    It goes to Spark as one Arrow table: unlike a list of rows, that takes no job to read.
+    """
+    columns = list(zip(*rows)) or [()] * len(schema)
+    df = spark.createDataFrame(pa.table({f.name: pa.array(c) for f, c in zip(schema, columns)}), schema)
     return F.broadcast(df) if len(rows) <= max_rows else df
