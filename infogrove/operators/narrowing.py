@@ -95,6 +95,10 @@ class OpenRegions:
     Regions of the same rows form a group and share bins: ``group`` and ``place``
     give a slot's group and its place there; ``slots``, ``ends`` (per feature) and
     ``allowed`` (place, feature) describe each group.
+
+    Rows are read with a number in place of their slots.  ``paths`` lists for each
+    number the ways to the slots that hold its rows: a way is a slot, or a split
+    (feature, threshold, ways on the left, ways on the right).
     """
 
     group: np.ndarray
@@ -102,10 +106,14 @@ class OpenRegions:
     slots: list
     ends: list
     allowed: list
+    paths: list
+
 
+def open_regions(regions: list[tuple], quantiles: dict, widths: dict, paths: list | None = None) -> OpenRegions:
+    """``regions`` lists (rows, unusable features, number of rows) in the order of their slots.
 
-def open_regions(regions: list[tuple], quantiles: dict, widths: dict) -> OpenRegions:
-    """``regions`` lists (rows, unusable features, number of rows) in the order of their slots."""
+    Without ``paths``, rows come with the number of their slot.
+    """
     members: dict = {}
     for slot, (rows, _, _) in enumerate(regions):
         members.setdefault(rows, []).append(slot)
@@ -119,7 +127,21 @@ def open_regions(regions: list[tuple], quantiles: dict, widths: dict) -> OpenReg
         for at, slot in enumerate(slots):
             usable[at, list(regions[slot][1])] = False
         allowed.append(usable)
-    return OpenRegions(group, place, [np.array(s, np.int32) for s in members.values()], ends, allowed)
+    return OpenRegions(group, place, [np.array(s, np.int32) for s in members.values()], ends, allowed,
+                       [[slot] for slot in range(len(regions))] if paths is None else paths)
+
+
+def _arrivals(paths: list, rows: np.ndarray, values: np.ndarray, starts: np.ndarray) -> Iterator[tuple]:
+    """(slot, rows that reach it), where the features of a row begin at its place in ``starts``."""
+    for way in paths:
+        if isinstance(way, int):
+            yield way, rows
+        elif len(rows):
+            feature, threshold, left, right = way
+            over = values[starts[rows] + feature] > threshold
+            for ways, side in ((left, ~over), (right, over)):
+                if ways:
+                    yield from _arrivals(ways, rows[side], values, starts)
 
 
 def _cells(batches: Iterator[pa.RecordBatch], regions: OpenRegions, wanted=None) -> Iterator[tuple]:
@@ -136,21 +158,29 @@ def _cells(batches: Iterator[pa.RecordBatch], regions: OpenRegions, wanted=None)
             yield pa.Table.from_batches(held)
 
     for table in joined():
-        slot, target, weight = (table.column(c).to_numpy() for c in ("slot", "target", "weight"))
+        number, target, weight = (table.column(c).to_numpy() for c in ("slot", "target", "weight"))
         features = pa.concat_arrays(table.column("features").chunks)
         starts, values = features.offsets.to_numpy()[:-1], features.values.to_numpy(zero_copy_only=False)
-        groups = regions.group[slot]
-        for g in np.unique(groups):
-            rows = np.flatnonzero(groups == g)
-            place = regions.place[slot[rows]]
+        for n in np.unique(number):
+            own = np.flatnonzero(number == n)
+            first = starts[own]
+            arrived = list(_arrivals(regions.paths[n], np.arange(len(own)), values, first))
+            if not arrived:
+                continue
+            slots, reached = map(list, zip(*arrived))
+            g, places = regions.group[slots[0]], regions.place[slots]
+            place, rows = np.repeat(places, [len(r) for r in reached]), np.concatenate(reached)
+            row_target, row_weight = target[own[rows]], weight[own[rows]]
             for f, ends in enumerate(regions.ends[g]):
-                if wanted is not None and (g, f) not in wanted:
+                usable = regions.allowed[g][places, f]
+                if not usable.any() or wanted is not None and (g, f) not in wanted:
                     continue
-                usable = regions.allowed[g][place, f]
-                own = rows[usable]
-                if len(own):
-                    value = values[starts[own] + f] + 0.0
-                    yield g, f, place[usable] * (len(ends) + 1) + np.searchsorted(ends, value), value, target[own], weight[own]
+                value = values[first + f] + 0.0
+                cell, among = np.searchsorted(ends, value), slice(None)
+                if not usable.all():
+                    among = np.flatnonzero(regions.allowed[g][place, f])
+                at = rows[among]
+                yield g, f, place[among] * (len(ends) + 1) + cell[at], value[at], row_target[among], row_weight[among]
 
 
 def _batch(columns: list[list], names: list[str]) -> pa.RecordBatch:

@@ -77,6 +77,11 @@ def failed_rule(width: Column) -> Column:
                   | (weight == F.lit(float("inf"))), F.lit("bad_weight")))
 
 
+def with_reason(points: DataFrame, widths: DataFrame) -> DataFrame:
+    """Adds each point's dataset ``width`` and the first rule it fails, ``reason``."""
+    return points.join(widths, "dataset", "left").withColumn("reason", failed_rule(F.col("width")))
+
+
 def checked_points(points: DataFrame, widths: DataFrame | None = None) -> DataFrame:
     """Distinct points with their dataset ``width`` and first failed ``reason``.
 
@@ -85,8 +90,7 @@ def checked_points(points: DataFrame, widths: DataFrame | None = None) -> DataFr
     """
     if widths is None:
         widths = bounded_broadcast(dataset_widths(points))
-    return distinct_points(points.join(widths, "dataset", "left")
-                           .withColumn("reason", failed_rule(F.col("width"))))
+    return distinct_points(with_reason(points, widths))
 
 
 def validate_points(points: DataFrame, widths: DataFrame | None = None) -> DataFrame:

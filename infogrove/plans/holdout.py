@@ -1,8 +1,8 @@
 """Trees judged on points they have not seen: choosing depths, features and models, and finding wrong labels.
 
 Training sets overlap here: a point trains the trees of all folds but its own, or
-those of every month after it arrived.  Such sets are made from the stored clean
-points while they are read, and never written.
+those of every month after it arrived.  Each tree names the parts of its dataset
+that it grows on, so that points are stored and read once for all trees.
 """
 
 from __future__ import annotations
@@ -47,11 +47,10 @@ def fold_trees(clean: DataFrame, out: str, max_depth: int, rows_per_bucket: int
     """
     fold = F.pmod("point_id", F.lit(FOLDS))
     held_out = clean.withColumn("tree", _tree(fold))
-    seen_by = F.filter(F.array(*map(F.lit, range(FOLDS))), lambda other: other != fold)
-    training = clean.select("dataset", "features", "target", "weight", F.explode(seen_by).alias("fold"))
-    found = held_out.groupBy("tree").agg(F.max(F.size("features")).alias("width")).collect()
-    specs = {r["tree"]: TreeSpec(max_depth, r["width"]) for r in found}
-    return held_out, _grow(training.withColumn("tree", _tree(F.col("fold"))), specs, out, rows_per_bucket)
+    found = held_out.groupBy("tree", "dataset", fold.alias("fold")).agg(F.max(F.size("features")).alias("width")).collect()
+    specs = {r["tree"]: TreeSpec(max_depth, r["width"], rows=r["dataset"], parts=frozenset(range(FOLDS)) - {r["fold"]})
+             for r in found}
+    return held_out, _grow(clean.withColumn("part", fold.cast("int")), specs, out, rows_per_bucket, rows_key="dataset")
 
 
 def choose_tree_depth(spark: SparkSession, folder: str, out: str | None = None,

@@ -15,7 +15,8 @@ Trees may share their rows and differ in depth or excluded features.  Nodes of
 different trees that are reached by the same splits from the same rows hold the
 same rows: they form one *region*, which is routed and searched once.  Trees
 that differ in one excluded feature thus cost extra only below the first node
-where it matters.
+where it matters.  A tree may also grow on some *parts* of its rows, such as all
+folds but one; a row is stored and read once, however many trees it trains.
 
 Only per-node summaries reach the driver; the rows never do.
 
@@ -55,12 +56,17 @@ DIRECT_ROWS = 1_000_000
 
 @dataclass(frozen=True)
 class TreeSpec:
-    """Growth settings of one tree; ``rows`` names the rows it grows on (by default those of its own key)."""
+    """Growth settings of one tree.
+
+    ``rows`` names the rows it grows on (by default those of its own key);
+    ``parts``, if given, limits them to these values of their column ``part``.
+    """
 
     max_depth: int
     width: int
     excluded: frozenset = field(default_factory=frozenset)
     rows: str | int | None = None
+    parts: frozenset | None = None
 
 
 NODE_FIELDS = [
@@ -79,7 +85,12 @@ def _key_type(rows: DataFrame, tree_key: str) -> T.DataType:
     return rows.schema[tree_key].dataType
 
 
-def _route_to_level(base: DataFrame, levels: list[list[tuple]], rows_key: str) -> DataFrame:
+def _part_sets(specs: dict) -> list:
+    """The different ``parts`` of ``specs``: the place of one is the region that its trees start from."""
+    return sorted({s.parts for s in specs.values()}, key=lambda parts: (parts is not None, sorted(parts or ())))
+
+
+def _route_to_level(base: DataFrame, levels: list[list[tuple]], rows_key: str, part_sets: list) -> DataFrame:
     """Rows with the ``region`` they reach after the splits of ``levels``.
 
     Rows that stopped at a leaf on an earlier level are dropped by the inner joins.
@@ -90,7 +101,9 @@ def _route_to_level(base: DataFrame, levels: list[list[tuple]], rows_key: str) -
                            T.StructField("_fi", T.IntegerType()),
                            T.StructField("_thr", T.DoubleType()),
                            T.StructField("_left", T.LongType())])
-    cur = base.withColumn("region", F.lit(0).cast("long"))
+    starts = [F.lit(i).cast("long") if parts is None else F.when(F.col("part").isin(list(parts)), F.lit(i).cast("long"))
+              for i, parts in enumerate(part_sets)]
+    cur = base.withColumn("region", F.explode(F.array_compact(F.array(*starts))) if len(starts) > 1 else starts[0])
     for depth, level in enumerate(levels):
         table = local_table(base.sparkSession, level, schema)
         right = go_right(feature_at(F.col("features"), F.col("_fi")), F.col("_thr"))
@@ -102,14 +115,31 @@ def _route_to_level(base: DataFrame, levels: list[list[tuple]], rows_key: str) -
 
 
 def _spec_text(specs: dict) -> str:
-    return json.dumps(sorted([str(k), s.max_depth, s.width, sorted(s.excluded), str(s.rows)]
+    return json.dumps(sorted([str(k), s.max_depth, s.width, sorted(s.excluded), str(s.rows), str(s.parts and sorted(s.parts))]
                              for k, s in specs.items()))
 
 
-def _fingerprint(rows: DataFrame) -> str:
-    """Identifies a set of rows whatever their order: their number and the sum of their hashes."""
-    part = F.pmod(F.xxhash64(*rows.columns), F.lit(1 << 30))
-    return "-".join(str(v) for v in rows.agg(F.count("*"), F.sum(part)).first())
+def _counted(base: DataFrame, rows_key: str) -> tuple[dict, str]:
+    """(rows, positive rows and weight of each (rows, part); what identifies the rows whatever their order)."""
+    part = F.col("part") if "part" in base.columns else F.lit(None)
+    found = base.groupBy(rows_key, part.alias("part")).agg(
+        F.count("*").alias("n_rows"), F.count_if(F.col("target") == 1).alias("n_positive"), F.sum("weight").alias("weight"),
+        F.sum(F.pmod(F.xxhash64(*base.columns), F.lit(1 << 30))).alias("hashes")).collect()
+    counts = {(r[rows_key], r["part"]): (r["n_rows"], r["n_positive"], r["weight"]) for r in found}
+    return counts, f"{sum(r['n_rows'] for r in found)}-{sum(r['hashes'] for r in found)}"
+
+
+def _roots(counts: dict, specs: dict) -> dict:
+    """Rows, positive rows and weight of each tree that has any rows."""
+    by_rows: dict = {}
+    for (rows, part), sums in sorted(counts.items(), key=str):
+        by_rows.setdefault(rows, []).append((part, sums))
+    roots = {}
+    for key, spec in specs.items():
+        own = [sums for part, sums in by_rows.get(_rows_of(key, spec), []) if spec.parts is None or part in spec.parts]
+        if own:
+            roots[key] = tuple(map(sum, zip(*own)))
+    return roots
 
 
 def _save_progress(spark: SparkSession, path: str, specs: dict, data: str, depth: int, nodes: list,
@@ -163,24 +193,49 @@ def _rows_of(key, spec: TreeSpec):
     return key if spec.rows is None else spec.rows
 
 
-def _search_large(base: DataFrame, levels: list, rows_key: str, wanted: dict, sizes: dict, widths: dict, quantiles: dict,
-                  rows_per_bucket: int) -> dict:
+def _paths(rows, region: int, levels: list[dict], slots: dict) -> list:
+    """The ways from a region to the slots below it, as ``narrowing.OpenRegions`` describes them."""
+    if not levels:
+        return [slots[rows, region]] if (rows, region) in slots else []
+    found = []
+    for feature, threshold, left in levels[0].get((rows, region), []):
+        sides = [_paths(rows, side, levels[1:], slots) for side in (left, left + 1)]
+        if any(sides):
+            found.append((feature, threshold, *sides))
+    return found
+
+
+def _search_large(base: DataFrame, levels: list, rows_key: str, part_sets: list, counts: dict, wanted: dict, sizes: dict,
+                  widths: dict, quantiles: dict, rows_per_bucket: int) -> dict:
     """``_search`` for levels with many rows; ``sizes`` gives the rows of each (rows, region)."""
     slots = {at: slot for slot, at in enumerate(dict.fromkeys((rows, region) for rows, region, _ in wanted))}
     unusable: dict = {}
     for rows, region, used in wanted:
         unusable[rows, region] = used & unusable.get((rows, region), used)
-    schema = T.StructType([T.StructField(rows_key, _key_type(base, rows_key)), T.StructField("region", T.LongType()),
+    by_region: list[dict] = [{} for _ in levels]
+    for splits_of, level in zip(by_region, levels):
+        for rows, region, *split in level:
+            splits_of.setdefault((rows, region), []).append(split)
+    # Rows are read once, whatever the number of trees they train: each (rows, part) has its own way to the open regions.
+    from_root = {(rows, i): _paths(rows, i, by_region, slots) for rows in {at[0] for at in slots} for i in range(len(part_sets))}
+    starts, paths = [], []
+    for rows, part in counts:
+        own = [path for i, parts in enumerate(part_sets) if parts is None or part in parts for path in from_root.get((rows, i), [])]
+        if own:
+            starts.append((rows, part, len(paths)))
+            paths.append(own)
+    parted = "part" in base.columns
+    schema = T.StructType([T.StructField(rows_key, _key_type(base, rows_key)), T.StructField("part", T.IntegerType()),
                            T.StructField("slot", T.IntegerType())])
-    numbered = local_table(base.sparkSession, [(*at, slot) for at, slot in slots.items()], schema)
-    rows = _route_to_level(base, levels, rows_key).join(numbered, [rows_key, "region"])
-    regions = narrowing.open_regions([(at[0], unusable[at], sizes[at]) for at in slots], quantiles, widths)
+    numbered = local_table(base.sparkSession, starts, schema)
+    rows = base.join(numbered if parted else numbered.drop("part"), [rows_key, "part"] if parted else rows_key)
+    regions = narrowing.open_regions([(at[0], unusable[at], sizes[at]) for at in slots], quantiles, widths, paths)
     variants = [(slots[rows, region], sorted(used), variant) for (rows, region, used), variant in wanted.items()]
     best = narrowing.best_splits(rows.select("slot", "features", "target", "weight"), regions, variants, rows_per_bucket)
     return {r["variant"]: r for r in best.collect()}
 
 
-def _search(base: DataFrame, levels: list, rows_key: str, wanted: dict, rows_per_bucket: int | None) -> dict:
+def _search(base: DataFrame, levels: list, rows_key: str, part_sets: list, wanted: dict, rows_per_bucket: int | None) -> dict:
     """The best split of each wanted (rows, region, used features): ``wanted`` maps them to numbers."""
     where = [rows_key, "region"]
     by_region: dict = {}
@@ -190,7 +245,7 @@ def _search(base: DataFrame, levels: list, rows_key: str, wanted: dict, rows_per
                            T.StructField("used", T.ArrayType(T.IntegerType()))])
     open_regions = local_table(base.sparkSession, [(*at, sorted(frozenset.intersection(*(u for _, u in variants))))
                                                    for at, variants in by_region.items()], schema)
-    rows = _route_to_level(base, levels, rows_key).join(open_regions, where)
+    rows = _route_to_level(base, levels, rows_key, part_sets).join(open_regions, where)
     if len(by_region) == len(wanted):
         best = splits.best_split(rows, where, excluded="used", rows_per_bucket=rows_per_bucket, child_stats=True)
         return {by_region[r[rows_key], r["region"]][0][0]: r for r in best.collect()}
@@ -210,7 +265,8 @@ def fit_trees(rows: DataFrame, specs: dict, tree_key: str, work_folder: str,
     widths, no null or NaN element, targets 0/1, finite non-negative weights).
     ``specs`` maps each tree's key to its ``TreeSpec``, whose ``rows`` names the
     value of ``rows_key`` it grows on; without ``rows_key``, ``tree_key`` is a
-    column of ``rows`` and each tree has its own.  The rows are written below
+    column of ``rows`` and each tree has its own.  If a spec names ``parts``,
+    ``rows`` also has an int column ``part``.  The rows are written below
     ``work_folder`` (shared storage) so that every level re-reads them instead
     of recomputing their lineage; ``rows_are_stored`` says that ``rows`` is
     already a scan of such a table, or cheaply made from one, and needs neither a
@@ -230,26 +286,25 @@ def fit_trees(rows: DataFrame, specs: dict, tree_key: str, work_folder: str,
         rows_key, key_type = tree_key, _key_type(rows, tree_key)
     else:
         key_type = T.LongType() if all(isinstance(k, int) for k in specs) else T.StringType()
-    base = (rows.select(rows_key, "features", "target", "weight")
+    part_sets = _part_sets(specs)
+    parted = any(parts is not None for parts in part_sets)
+    base = (rows.select(rows_key, "features", "target", "weight", *["part"] * parted)
             .where(F.col(rows_key).isin(list({_rows_of(k, s) for k, s in specs.items()}))))
     if not rows_are_stored:
         path = f"{work_folder}/rows-{uuid.uuid4().hex}"
         base.write.parquet(path)
         base = spark.read.parquet(path)
         _check_rows(base, rows_key, specs)
-    data = _fingerprint(base)
+    counts, data = _counted(base, rows_key)
     resumed = _load_progress(spark, progress, specs, data)
     if resumed is not None:
         depth, nodes, levels, frontier = resumed
     else:
         nodes: list[tuple] = []
         levels: list[list[tuple]] = []
-        roots = {r[rows_key]: (r["n_rows"], r["n_positive"], r["weight"]) for r in
-                 base.groupBy(rows_key).agg(F.count("*").alias("n_rows"), F.count_if(F.col("target") == 1).alias("n_positive"),
-                                            F.sum("weight").alias("weight")).collect()}
         # Open nodes of the current level: (key, node_id) -> (region, used, n_rows, n_positive, weight).
-        frontier = {(key, 1): (0, frozenset(spec.excluded), *roots[_rows_of(key, spec)])
-                    for key, spec in specs.items() if _rows_of(key, spec) in roots}
+        frontier = {(key, 1): (part_sets.index(specs[key].parts), frozenset(specs[key].excluded), *root)
+                    for key, root in _roots(counts, specs).items()}
         depth = 0
     widths = {_rows_of(key, spec): spec.width for key, spec in specs.items()}
     quantiles = None
@@ -272,12 +327,12 @@ def fit_trees(rows: DataFrame, specs: dict, tree_key: str, work_folder: str,
         if sum(sizes.values()) > min(DIRECT_ROWS, rows_per_bucket):
             if quantiles is None:
                 totals: dict = {}
-                for (rows_of, _), n_rows in sizes.items():
+                for (rows_of, _), (n_rows, _, _) in counts.items():
                     totals[rows_of] = totals.get(rows_of, 0) + n_rows
                 quantiles = narrowing.value_quantiles(base, rows_key, totals, widths)
-            best = _search_large(base, levels, rows_key, wanted, sizes, widths, quantiles, rows_per_bucket)
+            best = _search_large(base, levels, rows_key, part_sets, counts, wanted, sizes, widths, quantiles, rows_per_bucket)
         else:
-            best = _search(base, levels, rows_key, wanted, splits.bucket_target(max(sizes.values()), rows_per_bucket))
+            best = _search(base, levels, rows_key, part_sets, wanted, splits.bucket_target(max(sizes.values()), rows_per_bucket))
         if depth >= MAX_SUPPORTED_DEPTH and best:
             raise ValueError(f"trees deeper than {MAX_SUPPORTED_DEPTH} splits have no node ids left")
         # Splits of the level: (rows, region, feature, threshold) -> region of the left side; the right one follows.

@@ -40,10 +40,12 @@ def store_checked_points(points: DataFrame, out: str) -> tuple[DataFrame, DataFr
     scans of that one table, and writes the unusable points with their first
     failed rule to ``<out>/quarantine``.  Later passes read the table instead
     of shuffling the raw points again.  The points of a dataset lie together, so
-    that a task sums the values of few datasets.
+    that a task sums the values of few datasets.  The one shuffle that puts them
+    there also brings the copies of a point together, as these share its dataset.
     """
     widths = bounded_broadcast(pts.dataset_widths(points))
-    checked = _write_and_read(pts.checked_points(points, widths).repartitionByRange("dataset", "point_id"), f"{out}/checked_points")
+    single = points.repartitionByRange("dataset", "point_id").dropDuplicates(["dataset", "point_id"])
+    checked = _write_and_read(pts.with_reason(single, widths), f"{out}/checked_points")
     reason = F.col("reason")
     (checked.where(reason.isNotNull()).select("point_id", "dataset", "reason")
      .write.mode("overwrite").parquet(f"{out}/quarantine"))

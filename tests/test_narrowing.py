@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import random
+from functools import reduce
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from infogrove.operators import narrowing, splits
 from infogrove.plans import trainer
@@ -55,3 +58,17 @@ def test_a_common_value_has_a_bin_of_its_own():
     quantiles = np.array([0.0, 1.0, 1.0, 1.0, 2.0, 3.0, 4.0])
     assert narrowing.bin_ends(quantiles, 8).tolist() == [0.0, np.nextafter(1.0, 0.0), 1.0, 2.0, 3.0, 4.0]
     assert narrowing.bin_ends(None, 8).tolist() == []
+
+
+def test_trees_on_parts_of_shared_rows(spark, monkeypatch):
+    """A tree on some parts of the rows equals one fitted on a copy of just these rows, however they are searched."""
+    rows = points_df(spark, some_rows(6000)).withColumn("part", F.pmod(F.hash("features", "weight"), F.lit(3))).persist()
+    chosen = {"a": frozenset([0, 1]), "b": frozenset([1, 2]), "c": None, "none": frozenset()}
+    specs = {name: trainer.TreeSpec(3, 5, rows="d", parts=parts) for name, parts in chosen.items()}
+    copies = [rows.where(F.col("part").isin(list(parts)) if parts is not None else F.lit(True)).withColumn("dataset", F.lit(name))
+              for name, parts in chosen.items() if name != "none"]
+    alone = {name: trainer.TreeSpec(3, 5) for name in "abc"}
+    expected = table(trainer.fit_trees(reduce(DataFrame.union, copies), alone, "dataset", run_folder(spark, "test_fit")).collect())
+    for direct_rows in (1_000_000, 0):
+        monkeypatch.setattr(trainer, "DIRECT_ROWS", direct_rows)
+        assert table(trainer.fit_trees(rows, specs, "tree", run_folder(spark, "test_fit"), rows_key="dataset").collect()) == expected
