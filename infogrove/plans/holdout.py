@@ -7,7 +7,7 @@ that it grows on, so that points are stored and read once for all trees.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -25,6 +25,7 @@ DEEPEST = 6
 PRUNED_DEPTH = 10
 # Points observed from here on judge trees that were grown on earlier ones.
 CUTOFF = datetime(2026, 5, 1, tzinfo=timezone.utc)
+EPOCH = date(1970, 1, 1)
 BUCKET = splits.DEFAULT_ROWS_PER_BUCKET
 
 
@@ -94,13 +95,13 @@ def backtest_trees(spark: SparkSession, folder: str, out: str | None = None,
     clean, _ = store_checked_points(read_table(spark, folder, "points"), out)
     tested = clean.select("dataset", "features", "target", month_of(F.col("observed_at")).alias("month"))
     tested = tested.withColumn("tree", _tree(F.col("month")))
-    found = tested.groupBy("tree").agg(F.max(F.size("features")).alias("width"), F.max("month").alias("month")).collect()
-    last = F.lit(max((r["month"] for r in found), default=None)).cast("date")
-    first = F.add_months(month_of(F.greatest("observed_at", "loaded_at")), 1)
-    later = F.when(first <= last, F.sequence(first, last, F.expr("interval 1 month")))
-    training = clean.select("dataset", "features", "target", "weight", F.explode(later).alias("month"))
-    nodes = _grow(training.withColumn("tree", _tree(F.col("month"))),
-                  {r["tree"]: TreeSpec(DEFAULT_MAX_DEPTH, r["width"]) for r in found}, out, rows_per_bucket)
+    found = tested.groupBy("tree", "dataset", "month").agg(F.max(F.size("features")).alias("width")).collect()
+    # Points are parted by the month they arrived in, counted in days like all dates.
+    training = clean.withColumn("part", F.unix_date(month_of(F.greatest("observed_at", "loaded_at"))))
+    arrived = [r["part"] for r in training.select("part").distinct().collect()]
+    specs = {r["tree"]: TreeSpec(DEFAULT_MAX_DEPTH, r["width"], rows=r["dataset"], parts=frozenset(
+        part for part in arrived if part < (r["month"] - EPOCH).days)) for r in found}
+    nodes = _grow(training, specs, out, rows_per_bucket, rows_key="dataset")
     sizes = bounded_broadcast(nodes.where("node_id = 1").select("tree", F.col("n_rows").alias("n_train")))
     scored = routing.route(tested.join(sizes, "tree"), nodes, ["tree"], DEFAULT_MAX_DEPTH + 1)
     keys = ["dataset", "month", "n_train"]
