@@ -34,11 +34,13 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS)
     return F.broadcast(local)
 
 
-def local_table(spark, rows: list, schema: T.StructType, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+def local_table(spark, rows: list, schema: T.StructType | str, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """A small table built on the driver, broadcast when its row count is within bound.
 
     It goes to Spark as one Arrow table: unlike a list of rows, that takes no job to read.
     """
+    if isinstance(schema, str):
+        schema = T.StructType.fromDDL(schema)
     columns = list(zip(*rows)) or [()] * len(schema)
     df = spark.createDataFrame(pa.table({f.name: pa.array(c) for f, c in zip(schema, columns)}), schema)
     return F.broadcast(df) if len(rows) <= max_rows else df
