@@ -231,7 +231,8 @@ def streaming_confusion_counts(spark: SparkSession, folder: str, out: str | None
         if batch_id:
             changes = changes.unionByName(
                 batch.sparkSession.read.schema(PAIR_COUNTS).parquet(f"{out}/counts/turn={(batch_id - 1) % 2}"))
-        (changes.groupBy("model_id", "target", "prediction").agg(F.sum("n").alias("n")).coalesce(1)
+        # One small file, by a shuffle: coalesce(1) would sum all partitions in one task, which holds memory for each.
+        (changes.groupBy("model_id", "target", "prediction").agg(F.sum("n").alias("n")).repartition(1)
          .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").parquet(f"{out}/counts/turn={batch_id % 2}"))
 

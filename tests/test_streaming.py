@@ -7,6 +7,7 @@ import shutil
 import tempfile
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from infogrove.plans import evaluation, loading, reports, scoring
 from infogrove.streaming import jobs
@@ -68,3 +69,23 @@ def test_stream_quarantine_equals_batch(spark, odd):
     got = spark.read.parquet(f"{out}/quarantine").drop("batch_id")
     expected = text.bad_lines(text.parse_fields(read_table(spark, odd, "tsv_lines")))
     assert table(got.select(*expected.columns).collect()) == table(expected.collect())
+
+
+def test_counts_of_a_batch_are_not_summed_in_one_task(spark, monkeypatch):
+    """One task that sums every partition in turn holds the memory of all of them at once."""
+    folder = tempfile.mkdtemp(prefix="infogrove-counts-")
+    spark.createDataFrame([(1, 1), (2, 0), (3, 1)], "point_id long, target int").write.parquet(f"{folder}/points.parquet")
+    spark.sql("SELECT id AS point_id, 7L AS model_id, 1 AS prediction, timestamp'2026-01-01' AS scored_at FROM range(1, 4)") \
+        .write.parquet(f"{folder}/predictions.parquet")
+    plans = []
+    write = DataFrameWriter.parquet
+
+    def keep_plan(writer, path, *args, **kwargs):
+        plans.append(writer._df._jdf.queryExecution().optimizedPlan().toString())
+        return write(writer, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", keep_plan)
+    result = jobs.streaming_confusion_counts(spark, folder, f"{folder}/out")
+    assert [tuple(r)[:5] for r in result.collect()] == [(7, 2, 1, 0, 0)]
+    repartitions = [line for plan in plans for line in plan.splitlines() if "Repartition 1" in line]
+    assert repartitions and all("Repartition 1, true" in line for line in repartitions)
