@@ -33,6 +33,15 @@ def clean_with_widths(points: DataFrame) -> tuple[DataFrame, DataFrame]:
     return pts.validate_points(points, widths), widths
 
 
+def single_by_dataset(points: DataFrame) -> DataFrame:
+    """One row per point, the points of a dataset in few partitions, by a single shuffle.
+
+    Copies are sought by ``point_id`` first: a sort compares numbers much faster
+    than names that many points share.
+    """
+    return points.repartitionByRange("dataset", "point_id").dropDuplicates(["point_id", "dataset"])
+
+
 def store_checked_points(points: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
     """De-duplicate and check the points once, writing them to ``<out>/checked_points``.
 
@@ -44,8 +53,7 @@ def store_checked_points(points: DataFrame, out: str) -> tuple[DataFrame, DataFr
     there also brings the copies of a point together, as these share its dataset.
     """
     widths = bounded_broadcast(pts.dataset_widths(points))
-    single = points.repartitionByRange("dataset", "point_id").dropDuplicates(["dataset", "point_id"])
-    checked = _write_and_read(pts.with_reason(single, widths), f"{out}/checked_points")
+    checked = _write_and_read(pts.with_reason(single_by_dataset(points), widths), f"{out}/checked_points")
     reason = F.col("reason")
     (checked.where(reason.isNotNull()).select("point_id", "dataset", "reason")
      .write.mode("overwrite").parquet(f"{out}/quarantine"))

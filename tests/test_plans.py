@@ -49,6 +49,15 @@ def test_class_weights_do_not_shuffle_features(spark, small):
     assert "first(features" not in plan and "first(target" in plan
 
 
+def test_copies_are_sought_by_number_in_one_shuffle(spark):
+    from infogrove.plans.training import single_by_dataset
+    rows = [(1, "a", [1.0]), (2, "a", [2.0]), (1, "a", [1.0]), (3, "b", None)]
+    single = single_by_dataset(spark.createDataFrame(rows, "point_id long, dataset string, features array<double>"))
+    plan = plan_of(single)
+    assert "Sort [point_id" in plan and plan.count("Exchange") == 1
+    assert sorted(r.point_id for r in single.collect()) == [1, 2, 3]
+
+
 def test_tree_datasets_reach_the_points_scan(spark, small):
     from infogrove.plans import scoring
     plan = plan_of(scoring.predict(spark, small))
