@@ -6,6 +6,7 @@ from collections import defaultdict
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from infogrove.operators import metrics, points as pts
 from infogrove.plans import explaining, holdout, scoring
@@ -184,6 +185,21 @@ def test_explain_predictions(spark, folder, clean):
     assert got == want
 
 
+def test_each_split_is_compared_once_per_point(spark):
+    nodes = spark.createDataFrame(
+        [("a", 1, 0, 2, 5.0, None, 9), ("a", 2, 1, 0, 1.0, None, 6), ("a", 3, 1, None, None, 1, 3),
+         ("a", 4, 2, None, None, 0, 4), ("a", 5, 2, None, None, 1, 2), ("leaf", 1, 0, None, None, 0, 7)],
+        "dataset string, node_id long, depth int, feature_index int, threshold double, value int, n_rows long")
+    paths = explaining.leaf_paths(nodes)
+    (row,) = paths.collect()
+    assert [(s.feature_index, s.threshold) for s in row.splits] == [(0, 1.0), (2, 5.0)]
+    points = spark.createDataFrame([(1, [0.0, 0.0, 0.0], 0), (2, [2.0, 0.0, 9.0], 1), (3, [0.0, 0.0, 9.0], 1), (4, [0.0] * 3, None)],
+                                   "id int, features array<double>, prediction int").crossJoin(paths)
+    flip = explaining.smallest_change(*map(F.col, ("features", "prediction", "leaves", "splits")))
+    got = points.withColumn("flip", flip).select("id", "flip.leaf_id", "flip.changes").collect()
+    assert sorted(map(tuple, got)) == [(1, 3, [2]), (2, 4, [0, 2]), (3, 4, [2]), (4, None, None)]
+
+
 def test_prune_trees(spark, folder, clean):
     got = {(r.dataset, r.node_id): tuple(r)[2:] for r in holdout.prune_trees(spark, folder).collect()}
     want = {}
